@@ -1,0 +1,48 @@
+"""Synthetic book ratings generated on the executors.
+
+``generate_books`` is a distributed job: ``spark.range`` splits the id space
+across tasks and every column is a hash of ``(seed, field, id)``, so exactly
+``n`` rows come out for any ``n`` and the rows do not depend on the number of
+partitions. Nothing is built on the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reportkit.functions import draws
+
+
+def generate_books(
+    spark: SparkSession,
+    n: int,
+    seed: int = 42,
+    as_of_year: int = 2024,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``n`` synthetic ratings: ``id, name, title, rating, year, lang``.
+
+    ``n`` of 0 gives an empty DataFrame with the same schema; a negative ``n``
+    is an error.
+    """
+    if n < 0:
+        raise ValueError(f"n must be non-negative, got {n}")
+    ids = spark.range(0, n, 1, num_partitions) if num_partitions else spark.range(0, n)
+    return ids.select(
+        F.col("id"),
+        draws.person_name("id", seed).alias("name"),
+        draws.book_title("id", seed).alias("title"),
+        draws.rating("id", seed).alias("rating"),
+        draws.recent_year("id", seed, as_of_year).alias("year"),
+        draws.language("id", seed).alias("lang"),
+    )
+
+
+def generate_ssns(spark: SparkSession, n: int, seed: int = 42,
+                  num_partitions: int | None = None) -> DataFrame:
+    """``n`` made-up identifiers shaped ``ddd-dd-dddd``: ``id, ssn``."""
+    if n < 0:
+        raise ValueError(f"n must be non-negative, got {n}")
+    ids = spark.range(0, n, 1, num_partitions) if num_partitions else spark.range(0, n)
+    return ids.select("id", draws.fake_ssn("id", seed).alias("ssn"))
