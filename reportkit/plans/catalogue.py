@@ -111,13 +111,15 @@ def language_code_summary(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Typed ingest with a quarantine.
 
-CATALOGUE_PARSERS: dict[str, Column] = {
-    "average_rating": plain_decimal("average_rating", "double"),
-    "num_pages": parse_unsigned_int("num_pages", "int"),
-    "ratings_count": parse_unsigned_int("ratings_count", "long"),
-    "text_reviews_count": parse_unsigned_int("text_reviews_count", "long"),
-    "publication_date": parse_month_day_year("publication_date"),
-}
+def catalogue_parsers() -> dict[str, Column]:
+    """The typed form of each text field that has one."""
+    return {
+        "average_rating": plain_decimal("average_rating", "double"),
+        "num_pages": parse_unsigned_int("num_pages", "int"),
+        "ratings_count": parse_unsigned_int("ratings_count", "long"),
+        "text_reviews_count": parse_unsigned_int("text_reviews_count", "long"),
+        "publication_date": parse_month_day_year("publication_date"),
+    }
 
 TYPED_CATALOGUE_COLUMNS = [
     "book_id", "title", "authors", "average_rating", "isbn", "isbn13", "language_code",
@@ -128,12 +130,13 @@ TYPED_CATALOGUE_COLUMNS = [
 def type_catalogue(catalogue: DataFrame) -> DataFrame:
     """One typed row per book plus ``rejects``: the non-blank values that did not parse."""
     books = distinct_books(catalogue)
+    parsers = catalogue_parsers()
     rejects = F.filter(F.array(*[
         F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"),
                  (~is_blank(F.col(name)) & parser.isNull()).alias("bad"))
-        for name, parser in CATALOGUE_PARSERS.items()
+        for name, parser in parsers.items()
     ]), lambda r: F.coalesce(r["bad"], F.lit(False)))
-    typed = {name: F.when(~is_blank(F.col(name)), parser) for name, parser in CATALOGUE_PARSERS.items()}
+    typed = {name: F.when(~is_blank(F.col(name)), parser) for name, parser in parsers.items()}
     return books.select(
         *[typed.get(c, F.col(c)).alias(c) for c in TYPED_CATALOGUE_COLUMNS],
         F.transform(rejects, lambda r: F.struct(r["column_name"].alias("column_name"),

@@ -55,6 +55,27 @@ def rating_breakdown_all_policies(spark: SparkSession, base: str) -> DataFrame:
     return across_policies(lambda policy: five_star_counts(ratings, policy))
 
 
+def rating_breakdown_without_reuse(spark: SparkSession, base: str) -> DataFrame:
+    return five_star_counts(book_ratings(spark, base), Reuse.NONE)
+
+
+def rating_breakdown_cached(spark: SparkSession, base: str) -> DataFrame:
+    return five_star_counts(book_ratings(spark, base), Reuse.CACHE)
+
+
+def rating_breakdown_checkpointed(spark: SparkSession, base: str) -> DataFrame:
+    return five_star_counts(book_ratings(spark, base), Reuse.CHECKPOINT)
+
+
+def rating_breakdown_lazily_checkpointed(spark: SparkSession, base: str) -> DataFrame:
+    return five_star_counts(book_ratings(spark, base), Reuse.LAZY_CHECKPOINT)
+
+
+def five_star_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Every first receipt whose rating is 5."""
+    return with_rating(first_receipts(book_ratings(spark, base)))
+
+
 def top_rated_count_by_lang(spark: SparkSession, base: str) -> DataFrame:
     kept = with_rating(first_receipts(book_ratings(spark, base), ["rating", "lang"]))
     return count_by(kept, "lang")
@@ -343,3 +364,5 @@ SELECT id,
   ['fr', 'en', 'es', 'de', 'it', 'pt'][la % 6 + 1] AS lang
 FROM d
 """
+
+FIVE_STAR_RATINGS_SQL = f"SELECT * FROM ({FIRST_RECEIPTS_SQL}) WHERE rating = 5"

@@ -445,3 +445,23 @@ WITH profile AS ({STATE_PROFILE_SQL}), policies AS (
   SELECT * FROM (VALUES ('none'), ('cache'), ('checkpoint'), ('lazy_checkpoint')) AS t(policy))
 SELECT policy, {", ".join(STATE_PROFILE_POLICY_COLUMNS)} FROM policies, profile
 """
+
+_REPORT_SQL = {
+    "population": (REPORT_POPULATION_SQL, "pop_2016"),
+    "area": (REPORT_AREA_SQL, "area"),
+    "mcdonalds_density": (REPORT_MCDONALDS_DENSITY_SQL, "mcd_1m_inh"),
+    "walmart_density": (REPORT_WALMART_DENSITY_SQL, "walmart_1m_inh"),
+    "gdp_per_capita": (REPORT_GDP_PER_CAPITA_SQL, "gdp_capita"),
+    "vehicles": (REPORT_VEHICLES_SQL, "veh_1k_inh"),
+    "agriculture": (REPORT_AGRICULTURE_SQL, "agr_area_pct"),
+    "post_offices_per_capita": (REPORT_POST_OFFICES_PER_CAPITA_SQL, "post_office_1m_inh"),
+    "post_offices_per_area": (REPORT_POST_OFFICES_PER_AREA_SQL, "post_office_100k_km2"),
+}
+REGION_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, rank, state, capital, CAST({metric} AS DOUBLE) AS metric FROM ({sql})"
+    for name, (sql, metric) in _REPORT_SQL.items())
+REGION_REPORTS_ALL_POLICIES_SQL = f"""
+WITH r AS ({REGION_REPORTS_SQL}),
+p AS (SELECT * FROM (VALUES ('none'), ('cache'), ('checkpoint'), ('lazy_checkpoint')) AS t(policy))
+SELECT policy, report, rank, state, capital, metric FROM p, r
+"""

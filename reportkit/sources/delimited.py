@@ -19,6 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# ISO 8601 with microseconds and the zone offset.
+MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def read_delimited(
     spark: SparkSession,
@@ -28,6 +31,7 @@ def read_delimited(
     infer: bool = False,
     schema: T.StructType | str | None = None,
     header: bool = True,
+    timestamp_format: str | None = None,
 ) -> DataFrame:
     """Scan delimited text with a header.
 
@@ -36,6 +40,8 @@ def read_delimited(
     the token read as NULL (an empty field is NULL in any case).
     """
     reader = spark.read.option("header", header).option("sep", sep)
+    if timestamp_format is not None:
+        reader = reader.option("timestampFormat", timestamp_format)
     if null is not None:
         reader = reader.option("nullValue", null)
     if schema is not None:
@@ -52,9 +58,16 @@ def write_delimited(
     null: str | None = None,
     header: bool = True,
     mode: str = "errorifexists",
+    timestamp_format: str = MICROSECOND_TIMESTAMPS,
 ) -> None:
-    """Write ``df`` as delimited text with a header, one file per partition."""
-    writer = df.write.mode(mode).option("header", header).option("sep", sep)
+    """Write ``df`` as delimited text with a header, one file per partition.
+
+    Text is written exactly (no white space is trimmed) and timestamps keep
+    their microseconds, so a scan with the same options reads the rows back.
+    """
+    writer = (df.write.mode(mode).option("header", header).option("sep", sep)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("timestampFormat", timestamp_format))
     if null is not None:
         writer = writer.option("nullValue", null)
     writer.csv(path)
