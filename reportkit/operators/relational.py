@@ -74,6 +74,29 @@ def top_k(df: DataFrame, metric: str, k: int, tiebreak: Sequence[str] = ("state"
     return ranked.filter(F.col(rank_col) <= k).select(rank_col, *df.columns)
 
 
+def top_k_each(df: DataFrame, metrics: Mapping[str, tuple[Column, int]], keep: Sequence[str],
+               tiebreak: Sequence[str] = ("state",)) -> DataFrame:
+    """Several rankings of the same rows in one pass, as ``report, rank, *keep, metric``.
+
+    ``metrics`` maps a report name to its metric (a double) and its ``k``.
+    Every row is expanded once per report and one window, partitioned by
+    report, numbers them; the largest ``k`` is also a literal limit, so Spark
+    cuts each map partition to that many rows per report before the shuffle.
+    """
+    if not metrics:
+        raise ValueError("top_k_each needs at least one metric")
+    entries = F.array(*[F.struct(F.lit(name).alias("report"), F.lit(k).alias("k"),
+                                 metric.cast("double").alias("metric"))
+                        for name, (metric, k) in metrics.items()])
+    rows = df.select(*keep, F.explode(entries).alias("_e")).select(
+        "_e.report", "_e.k", *keep, "_e.metric")
+    window = Window.partitionBy("report").orderBy(*ranking("metric", tiebreak))
+    ranked = rows.withColumn("rank", F.row_number().over(window))
+    largest = max(k for _, k in metrics.values())
+    return (ranked.filter(F.col("rank") <= largest).filter(F.col("rank") <= F.col("k"))
+            .select("report", F.col("rank").cast("int").alias("rank"), *keep, "metric"))
+
+
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group under ``order``, numbered from 1.

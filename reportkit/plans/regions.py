@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.functions.parsing import parse_decimal_comma, parse_grouped_number
 from reportkit.functions.rates import ratio, truncate, truncated_rate
 from reportkit.operators.dedup import current_city_rows
-from reportkit.operators.relational import leading_value, top_k, union_all
+from reportkit.operators.relational import leading_value, top_k, top_k_each, union_all
 from reportkit.operators.reuse import Reuse, across_policies, materialize, pin
 from reportkit.sources.tables import city_stats
 
@@ -86,30 +86,81 @@ def region_profile(cities: DataFrame, dtype: str = "decimal(18,2)") -> DataFrame
 # Reports over the profile. Each starts with rank, state, capital and sorts on
 # its metric descending, NULL last, ties by state ascending.
 
-def population_ranking(profile: DataFrame, k: int = 30) -> DataFrame:
-    return top_k(profile.select("state", "capital", "pop_2016"), "pop_2016", k)
-
+def profile_metrics() -> dict[str, tuple[Column, int]]:
+    """The ranked metric and the number of rows shown of every report over the profile."""
+    return {
+        "population": (F.col("pop_2016"), 30),
+        "area": (F.round("area", 2), 30),
+        "mcdonalds_density": (truncated_rate("mc_donalds_ct", "pop_2016", 1e6, 2), 5),
+        "walmart_density": (truncated_rate("wal_mart_ct", "pop_2016", 1e6, 2), 5),
+        "gdp_per_capita": (truncate("gdp_capita"), 5),
+        "vehicles": (truncated_rate(F.col("cars_ct") + F.col("moto_ct"), "pop_2016", 1e3, 2), 5),
+        # The share is taken of the full area; only the displayed area is truncated.
+        "agriculture": (truncated_rate("agr_area", "area", 100, 1), 5),
+        "hotel_beds": (truncated_rate("beds_ct", "pop_2016", 1e3, 2), 5),
+        "foreign_share": (truncated_rate("pop_foreign", F.col("pop_brazil") + F.col("pop_foreign"), 100, 2), 5),
+        "crop_value_per_ha": (truncated_rate("agr_prod", F.col("agr_area") * F.lit(100), 1, 2), 5),
+    }
+
+
+def rate_metrics() -> dict[str, tuple[Column, int]]:
+    """The ranked metric and rows shown of the two reports over the post-office rates."""
+    return {
+        "post_offices_per_capita": (F.col("post_office_1m_inh"), 5),
+        "post_offices_per_area": (F.col("post_office_100k_km2"), 5),
+    }
+
+
+# name -> (columns shown besides rank, state and capital; metric column name)
+REPORT_LAYOUTS: dict[str, tuple[list[Column | str], str]] = {
+    "population": ([], "pop_2016"),
+    "area": ([], "area"),
+    "mcdonalds_density": (["pop_2016", "mc_donalds_ct"], "mcd_1m_inh"),
+    "walmart_density": (["pop_2016", "wal_mart_ct"], "walmart_1m_inh"),
+    "gdp_per_capita": (["pop_2016", "gdp_2016"], "gdp_capita"),
+    "vehicles": (["pop_2016", "cars_ct", "moto_ct"], "veh_1k_inh"),
+    "agriculture": (["_area_whole", "agr_area"], "agr_area_pct"),
+    "hotel_beds": (["pop_2016", "hotels_ct", "beds_ct"], "beds_1k_inh"),
+    "foreign_share": (["pop_brazil", "pop_foreign"], "foreign_pct"),
+    "crop_value_per_ha": (["agr_prod", "agr_area"], "crop_value_per_ha"),
+    "post_offices_per_capita": (["pop_2016", "post_offices_ct"], "post_office_1m_inh"),
+    "post_offices_per_area": (["post_offices_ct", "area"], "post_office_100k_km2"),
+}
 
-def area_ranking(profile: DataFrame, k: int = 30) -> DataFrame:
-    return top_k(profile.select("state", "capital", F.round("area", 2).alias("area")), "area", k)
+# The nine published reports; the last two read the post-office rates.
+PUBLISHED_REPORTS = ["population", "area", "mcdonalds_density", "walmart_density", "gdp_per_capita",
+                     "vehicles", "agriculture", "post_offices_per_capita", "post_offices_per_area"]
+METRIC_TYPES = {"population": "long", "gdp_per_capita": "long"}
 
 
-def mcdonalds_density(profile: DataFrame, k: int = 5) -> DataFrame:
-    df = profile.select("state", "capital", "pop_2016", "mc_donalds_ct",
-                        truncated_rate("mc_donalds_ct", "pop_2016", 1e6, 2).alias("mcd_1m_inh"))
-    return top_k(df, "mcd_1m_inh", k)
+def ranked_report(source: DataFrame, name: str, metric: Column, k: int) -> DataFrame:
+    """One report in its own columns: rank, state, capital, shown columns, metric."""
+    shown, metric_name = REPORT_LAYOUTS[name]
+    extra = {"_area_whole": truncate("area").alias("area")}
+    cols = [extra.get(c, c) if isinstance(c, str) else c for c in shown]
+    typed = metric.cast(METRIC_TYPES.get(name, "double")).alias(metric_name)
+    return top_k(source.select("state", "capital", *cols, typed), metric_name, k)
 
 
-def walmart_density(profile: DataFrame, k: int = 5) -> DataFrame:
-    df = profile.select("state", "capital", "pop_2016", "wal_mart_ct",
-                        truncated_rate("wal_mart_ct", "pop_2016", 1e6, 2).alias("walmart_1m_inh"))
-    return top_k(df, "walmart_1m_inh", k)
+def _profile_report(name: str) -> Callable[[DataFrame], DataFrame]:
+    def report(profile: DataFrame, k: int | None = None) -> DataFrame:
+        metric, default_k = profile_metrics()[name]
+        return ranked_report(profile, name, metric, k or default_k)
+    report.__name__ = f"{name}_report"
+    report.__doc__ = f"The {name.replace('_', ' ')} report over the state profile."
+    return report
 
 
-def gdp_per_capita_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
-    df = profile.select("state", "capital", "pop_2016", "gdp_2016",
-                        truncate("gdp_capita").alias("gdp_capita"))
-    return top_k(df, "gdp_capita", k)
+population_ranking = _profile_report("population")
+area_ranking = _profile_report("area")
+mcdonalds_density = _profile_report("mcdonalds_density")
+walmart_density = _profile_report("walmart_density")
+gdp_per_capita_ranking = _profile_report("gdp_per_capita")
+vehicles_ranking = _profile_report("vehicles")
+agriculture_ranking = _profile_report("agriculture")
+hotel_beds_ranking = _profile_report("hotel_beds")
+foreign_share_ranking = _profile_report("foreign_share")
+crop_value_per_ha_ranking = _profile_report("crop_value_per_ha")
 
 
 def post_office_rates(profile: DataFrame) -> DataFrame:
@@ -122,47 +173,11 @@ def post_office_rates(profile: DataFrame) -> DataFrame:
 
 
 def post_offices_per_capita(rates: DataFrame, k: int = 5) -> DataFrame:
-    df = rates.select("state", "capital", "pop_2016", "post_offices_ct", "post_office_1m_inh")
-    return top_k(df, "post_office_1m_inh", k)
+    return ranked_report(rates, "post_offices_per_capita", F.col("post_office_1m_inh"), k)
 
 
 def post_offices_per_area(rates: DataFrame, k: int = 5) -> DataFrame:
-    df = rates.select("state", "capital", "post_offices_ct", "area", "post_office_100k_km2")
-    return top_k(df, "post_office_100k_km2", k)
-
-
-def vehicles_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
-    df = profile.select("state", "capital", "pop_2016", "cars_ct", "moto_ct",
-                        truncated_rate(F.col("cars_ct") + F.col("moto_ct"), "pop_2016", 1e3, 2)
-                        .alias("veh_1k_inh"))
-    return top_k(df, "veh_1k_inh", k)
-
-
-def agriculture_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
-    """Share of land planted; computed on the full area, which is then truncated for display."""
-    df = profile.select("state", "capital", truncate("area").alias("area"), "agr_area",
-                        truncated_rate("agr_area", "area", 100, 1).alias("agr_area_pct"))
-    return top_k(df, "agr_area_pct", k)
-
-
-def hotel_beds_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
-    df = profile.select("state", "capital", "pop_2016", "hotels_ct", "beds_ct",
-                        truncated_rate("beds_ct", "pop_2016", 1e3, 2).alias("beds_1k_inh"))
-    return top_k(df, "beds_1k_inh", k)
-
-
-def foreign_share_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
-    df = profile.select("state", "capital", "pop_brazil", "pop_foreign",
-                        truncated_rate("pop_foreign", F.col("pop_brazil") + F.col("pop_foreign"), 100, 2)
-                        .alias("foreign_pct"))
-    return top_k(df, "foreign_pct", k)
-
-
-def crop_value_per_ha_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
-    df = profile.select("state", "capital", "agr_prod", "agr_area",
-                        truncated_rate("agr_prod", F.col("agr_area") * F.lit(100), 1, 2)
-                        .alias("crop_value_per_ha"))
-    return top_k(df, "crop_value_per_ha", k)
+    return ranked_report(rates, "post_offices_per_area", F.col("post_office_100k_km2"), k)
 
 
 def gdp_share(profile: DataFrame) -> DataFrame:
@@ -178,54 +193,42 @@ def profile_preview(profile: DataFrame, n: int = 5) -> DataFrame:
             .orderBy(F.col("state").asc_nulls_first()).limit(n))
 
 
-# The nine published reports: name -> (report over the profile, metric column).
-PROFILE_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
-    "population": (population_ranking, "pop_2016"),
-    "area": (area_ranking, "area"),
-    "mcdonalds_density": (mcdonalds_density, "mcd_1m_inh"),
-    "walmart_density": (walmart_density, "walmart_1m_inh"),
-    "gdp_per_capita": (gdp_per_capita_ranking, "gdp_capita"),
-    "vehicles": (vehicles_ranking, "veh_1k_inh"),
-    "agriculture": (agriculture_ranking, "agr_area_pct"),
-}
-RATE_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
-    "post_offices_per_capita": (post_offices_per_capita, "post_office_1m_inh"),
-    "post_offices_per_area": (post_offices_per_area, "post_office_100k_km2"),
-}
-
-
-def _long_form(name: str, report: DataFrame, metric: str) -> DataFrame:
-    return report.select(F.lit(name).alias("report"), F.col("rank").cast("int").alias("rank"),
-                         "state", "capital", F.col(metric).cast("double").alias("metric"))
-
-
-def region_reports_long(cities: DataFrame, policy: Reuse | str = Reuse.CACHE) -> DataFrame:
-    """All nine reports as ``report, rank, state, capital, metric``.
+def region_reports_long(cities: DataFrame, policy: Reuse | str = Reuse.CACHE,
+                        reports: list[str] | None = None) -> DataFrame:
+    """The published reports as ``report, rank, state, capital, metric``.
 
-    The profile is materialized once under ``policy`` and read by every report;
-    the post-office rates are materialized again, from the profile, for their
-    two reports. The stacked result is pinned before the caches are released.
+    The profile is materialized once under ``policy``; every report over it is
+    ranked in a single pass. The post-office rates are derived from the
+    materialized profile and materialized again for their two reports. The
+    stacked result is pinned before any cache is released.
     """
+    reports = reports or PUBLISHED_REPORTS
+    on_profile = {n: m for n, m in profile_metrics().items() if n in reports}
+    on_rates = {n: m for n, m in rate_metrics().items() if n in reports}
+    keep = ["state", "capital"]
     with materialize(region_profile(cities), policy) as profile:
-        parts = [_long_form(name, fn(profile), metric) for name, (fn, metric) in PROFILE_REPORTS.items()]
+        parts = [top_k_each(profile, on_profile, keep)] if on_profile else []
         with materialize(post_office_rates(profile), policy) as rates:
-            parts += [_long_form(name, fn(rates), metric) for name, (fn, metric) in RATE_REPORTS.items()]
+            if on_rates:
+                parts.append(top_k_each(rates, on_rates, keep))
             return pin(union_all(*parts))
 
 
 def region_reports(cities: DataFrame, policy: Reuse | str = Reuse.CACHE) -> dict[str, DataFrame]:
-    """All nine reports by name, each in its own columns, from one materialized profile.
+    """The nine published reports by name, each in its own columns, from one materialized profile.
 
     Every report is pinned while the profile is materialized, so the returned
     DataFrames stay valid (and cheap) after the cache is released.
     """
     out: dict[str, DataFrame] = {}
+    metrics = profile_metrics()
     with materialize(region_profile(cities), policy) as profile:
-        for name, (fn, _) in PROFILE_REPORTS.items():
-            out[name] = pin(fn(profile))
+        for name in PUBLISHED_REPORTS[:-2]:
+            metric, k = metrics[name]
+            out[name] = pin(ranked_report(profile, name, metric, k))
         with materialize(post_office_rates(profile), policy) as rates:
-            for name, (fn, _) in RATE_REPORTS.items():
-                out[name] = pin(fn(rates))
+            out["post_offices_per_capita"] = pin(post_offices_per_capita(rates))
+            out["post_offices_per_area"] = pin(post_offices_per_area(rates))
     return out
 
 
