@@ -7,8 +7,9 @@ JVM expressions inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
@@ -87,3 +88,14 @@ def parse_month_day_year(c: ColumnOrName) -> Column:
 def title_match_form(c: ColumnOrName) -> Column:
     """Normalise a title for matching: trimmed, white-space runs made one space, lower case."""
     return F.lower(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
+
+
+def numeric_or_parsed(df: DataFrame, name: str, parser, dtype: str = "decimal(18,2)") -> Column:
+    """``name`` as ``dtype``: cast directly when the column is already numeric, else parsed.
+
+    A delimited scan with inferred types may deliver GDP as a double; the
+    double ``1.5E7`` then gives 15000000.00 instead of going through text.
+    """
+    if isinstance(df.schema[name].dataType, T.NumericType):
+        return F.col(name).try_cast(dtype)
+    return parser(name, dtype)

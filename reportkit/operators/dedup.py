@@ -23,13 +23,17 @@ def pick_per_key(
     order: Sequence[Column],
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per ``keys``: the row whose ``order`` struct is smallest.
+    """One row per ``keys``: the row whose ``order`` values are smallest.
 
     ``columns`` are carried from the chosen row (default: all others); the key
-    columns come first. Rows that tie on ``order`` are interchangeable.
+    columns come first. The aggregate is the minimum of one struct holding the
+    ordering values followed by the carried columns, so a single buffer is
+    kept per key and rows that tie on ``order`` are resolved by the carried
+    values themselves: the same input always gives the same rows.
     """
     keep = [c for c in (columns if columns is not None else df.columns) if c not in keys]
-    chosen = F.min_by(F.struct(*[F.col(c) for c in keep]), F.struct(*order)).alias(_ROW)
+    ordering = [o.alias(f"{_ROW}{i}") for i, o in enumerate(order)]
+    chosen = F.min(F.struct(*ordering, *[F.col(c) for c in keep])).alias(_ROW)
     return df.groupBy(*keys).agg(chosen).select(*keys, *[F.col(f"{_ROW}.{c}").alias(c) for c in keep])
 
 

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.functions.parsing import parse_decimal_comma, parse_grouped_number
+from reportkit.functions.parsing import numeric_or_parsed, parse_decimal_comma, parse_grouped_number
 from reportkit.functions.rates import ratio, truncate, truncated_rate
 from reportkit.operators.dedup import current_city_rows
 from reportkit.operators.relational import leading_value, top_k, top_k_each, union_all
@@ -46,8 +46,8 @@ def clean_cities(cities: DataFrame, dtype: str = "decimal(18,2)") -> DataFrame:
     Every other measure keeps its NULLs.
     """
     return cities.withColumns({
-        "gdp": parse_decimal_comma("gdp_text", dtype),
-        "area": parse_grouped_number("area_text", dtype),
+        "gdp": numeric_or_parsed(cities, "gdp_text", parse_decimal_comma, dtype),
+        "area": numeric_or_parsed(cities, "area_text", parse_grouped_number, dtype),
         "walmart": F.coalesce(F.col("walmart"), F.lit(0)),
         "mcdonalds": F.coalesce(F.col("mcdonalds"), F.lit(0)),
     })
