@@ -1,0 +1,59 @@
+"""The synthetic ratings generator: exact counts, independence of partitioning, domains."""
+
+from __future__ import annotations
+
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from reportkit.functions import draws
+from reportkit.sources.synthetic import generate_books, generate_ssns
+
+
+@pytest.mark.parametrize("n", [0, 1, 500_001])
+def test_exact_row_count(spark, n):
+    books = generate_books(spark, n, seed=42, as_of_year=2024)
+    assert books.count() == n
+    assert books.columns == ["id", "name", "title", "rating", "year", "lang"]
+
+
+def test_negative_count_is_rejected(spark):
+    with pytest.raises(ValueError):
+        generate_books(spark, -1)
+
+
+def test_rows_do_not_depend_on_partitioning(spark):
+    one = sorted(map(tuple, generate_books(spark, 5000, num_partitions=1).collect()))
+    seven = sorted(map(tuple, generate_books(spark, 5000, num_partitions=7).collect()))
+    assert one == seven
+
+
+def test_domains(spark):
+    books = generate_books(spark, 20000, seed=7, as_of_year=2024)
+    stats = books.agg(F.min("rating"), F.max("rating"), F.min("year"), F.max("year"),
+                      F.count_distinct("lang"), F.count_if(F.col("title").contains("  "))).first()
+    assert tuple(stats[:4]) == (3, 6, 1999, 2024)
+    assert stats[4] == len(set(draws.LANGUAGES))
+    assert stats[5] > 0
+    names = {r[0] for r in books.select("name").distinct().collect()}
+    assert names <= {f"{a} {b}" for a in draws.FIRST_NAMES for b in draws.LAST_NAMES}
+
+
+def test_rating_draw_matches_its_definition(spark):
+    import hashlib
+    got = {r.id: r.rating for r in generate_books(spark, 50, seed=42).collect()}
+    for i, rating in got.items():
+        digest = hashlib.md5(f"42:rating:{i}".encode()).hexdigest()
+        assert rating == 3 + int(digest[:8], 16) % 4
+
+
+def test_seed_changes_the_rows(spark):
+    a = [r.title for r in generate_books(spark, 200, seed=1).orderBy("id").collect()]
+    b = [r.title for r in generate_books(spark, 200, seed=2).orderBy("id").collect()]
+    assert a != b
+
+
+def test_ssn_shape(spark):
+    values = [r.ssn for r in generate_ssns(spark, 2000).collect()]
+    assert all(re.fullmatch(r"\d{3}-\d{2}-\d{4}", v) for v in values)
