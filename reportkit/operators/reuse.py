@@ -65,9 +65,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and cut its lineage; for small results that must outlive a scope."""
+    """Compute ``df`` now and cut its lineage; for small results that must outlive a scope.
+
+    The result is held in the block store while it is checkpointed, so writing
+    the checkpoint reads the computed rows instead of computing them again.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 @contextmanager

@@ -53,3 +53,15 @@ def test_job_matches_sql(spark, data_root, folder, module, name):
         pytest.skip("tied current rows differ in the columns this job reads")
     job = getattr(module, JOB_FUNCTIONS.get(name, name))
     assert_matches(job(spark, base), base, _sql(module, name), ordered=name in ORDERED)
+
+
+def test_city_ingest_splits_every_row(spark, data_root, scratch):
+    from reportkit.cli import main
+    src = os.path.join(data_root, "odd", "city_stats.parquet")
+    if not os.path.exists(src):
+        src = os.path.join(data_root, "sf0.01", "city_stats.parquet")
+    counts = main(["ingest-cities", "--input", src, "--output", scratch])
+    assert counts["clean"] + counts["quarantined"] == spark.read.parquet(src).count()
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert bad.filter("failing_column IS NULL").count() == 0
+    assert set(bad.columns) >= {"city_code", "gdp_text", "area_text", "failing_column"}
