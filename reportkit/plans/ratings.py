@@ -132,12 +132,19 @@ def reader_activity(spark: SparkSession, base: str) -> DataFrame:
         F.min("lo").alias("first_rated_at"), F.max("hi").alias("last_rated_at"))
 
 
-def approx_distinct_reader_titles(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
-    """Distinct (name, title) pairs per language by HyperLogLog++ (relative error ``rsd``)."""
+def approx_distinct_reader_titles(spark: SparkSession, base: str, lg_config_k: int = 16) -> DataFrame:
+    """Distinct (name, title) pairs per language from HyperLogLog sketches.
+
+    Each pair is hashed to 64 bits and fed to a DataSketches HLL sketch with
+    ``2**lg_config_k`` buckets (relative standard error about
+    ``1.04 / sqrt(2**lg_config_k)``, 0.4% at the default); sketches merge
+    map-side, so only one small sketch per language and task is shuffled.
+    """
     ratings = book_ratings(spark, base)
+    pair = F.xxhash64("name", "title")
     return ratings.groupBy("lang").agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct(F.struct("name", "title"), rsd).alias("pairs_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_config_k)).alias("pairs_approx"))
 
 
 def approx_title_counts(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
@@ -339,16 +346,13 @@ GROUP BY main_author
 
 GENERATED_BOOKS_SQL = """
 WITH ids AS (SELECT range AS id FROM range((SELECT count(*) FROM book_ratings))),
+h AS (SELECT id, md5('42:words:' || id) AS w, md5('42:facts:' || id) AS f FROM ids),
 d AS (SELECT id,
-  CAST('0x' || substr(md5('42:first_name:' || id), 1, 8) AS BIGINT) AS fn,
-  CAST('0x' || substr(md5('42:last_name:' || id), 1, 8) AS BIGINT) AS ln,
-  CAST('0x' || substr(md5('42:article:' || id), 1, 8) AS BIGINT) AS ar,
-  CAST('0x' || substr(md5('42:adjective:' || id), 1, 8) AS BIGINT) AS ad,
-  CAST('0x' || substr(md5('42:noun:' || id), 1, 8) AS BIGINT) AS nn,
-  CAST('0x' || substr(md5('42:rating:' || id), 1, 8) AS BIGINT) AS ra,
-  CAST('0x' || substr(md5('42:year:' || id), 1, 8) AS BIGINT) AS ye,
-  CAST('0x' || substr(md5('42:lang:' || id), 1, 8) AS BIGINT) AS la
-  FROM ids)
+  CAST('0x' || substr(w, 1, 8) AS BIGINT) AS fn, CAST('0x' || substr(w, 9, 8) AS BIGINT) AS ln,
+  CAST('0x' || substr(w, 17, 8) AS BIGINT) AS ar, CAST('0x' || substr(w, 25, 8) AS BIGINT) AS ad,
+  CAST('0x' || substr(f, 1, 8) AS BIGINT) AS nn, CAST('0x' || substr(f, 9, 8) AS BIGINT) AS ra,
+  CAST('0x' || substr(f, 17, 8) AS BIGINT) AS ye, CAST('0x' || substr(f, 25, 8) AS BIGINT) AS la
+  FROM h)
 SELECT id,
   ['Ada', 'Bruno', 'Clara', 'Dmitri', 'Elena', 'Farid', 'Greta', 'Hugo', 'Ines', 'Jonas', 'Kiri',
    'Luca', 'Mara', 'Nikolai', 'Olga', 'Pablo', 'Quinn', 'Rosa', 'Sven', 'Tomas', 'Ursula',

@@ -1,9 +1,10 @@
 """Synthetic book ratings generated on the executors.
 
 ``generate_books`` is a distributed job: ``spark.range`` splits the id space
-across tasks and every column is a hash of ``(seed, field, id)``, so exactly
+across tasks and every column is a hash of ``(seed, tag, id)``, so exactly
 ``n`` rows come out for any ``n`` and the rows do not depend on the number of
-partitions. Nothing is built on the driver.
+partitions. Two MD5 digests per row give all eight draws. Nothing is built on
+the driver.
 """
 
 from __future__ import annotations
@@ -29,13 +30,15 @@ def generate_books(
     if n < 0:
         raise ValueError(f"n must be non-negative, got {n}")
     ids = spark.range(0, n, 1, num_partitions) if num_partitions else spark.range(0, n)
-    return ids.select(
+    digests = ids.select("id", draws.digest("id", seed, draws.WORDS_TAG).alias("_words"),
+                         draws.digest("id", seed, draws.FACTS_TAG).alias("_facts"))
+    return digests.select(
         F.col("id"),
-        draws.person_name("id", seed).alias("name"),
-        draws.book_title("id", seed).alias("title"),
-        draws.rating("id", seed).alias("rating"),
-        draws.recent_year("id", seed, as_of_year).alias("year"),
-        draws.language("id", seed).alias("lang"),
+        draws.person_name("_words").alias("name"),
+        draws.book_title("_words", "_facts").alias("title"),
+        draws.rating("_facts").alias("rating"),
+        draws.recent_year("_facts", as_of_year).alias("year"),
+        draws.language("_facts").alias("lang"),
     )
 
 
@@ -45,4 +48,5 @@ def generate_ssns(spark: SparkSession, n: int, seed: int = 42,
     if n < 0:
         raise ValueError(f"n must be non-negative, got {n}")
     ids = spark.range(0, n, 1, num_partitions) if num_partitions else spark.range(0, n)
-    return ids.select("id", draws.fake_ssn("id", seed).alias("ssn"))
+    digests = ids.select("id", draws.digest("id", seed, draws.SSN_TAG).alias("_ssn"))
+    return digests.select("id", draws.fake_ssn("_ssn").alias("ssn"))

@@ -44,8 +44,8 @@ def test_rating_draw_matches_its_definition(spark):
     import hashlib
     got = {r.id: r.rating for r in generate_books(spark, 50, seed=42).collect()}
     for i, rating in got.items():
-        digest = hashlib.md5(f"42:rating:{i}".encode()).hexdigest()
-        assert rating == 3 + int(digest[:8], 16) % 4
+        digest = hashlib.md5(f"42:facts:{i}".encode()).hexdigest()
+        assert rating == 3 + int(digest[8:16], 16) % 4
 
 
 def test_seed_changes_the_rows(spark):
