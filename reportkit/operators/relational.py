@@ -32,11 +32,15 @@ def count_by(df: DataFrame, key: str, descending: bool = False) -> DataFrame:
     return df.groupBy(key).count().orderBy(order)
 
 
-def sum_by(df: DataFrame, keys: Sequence[str] | str, measures: Mapping[str, Column | str]) -> DataFrame:
-    """Sum every measure per key in one pass; sums skip NULLs (NULL if all are)."""
+def sum_by(df: DataFrame, keys: Sequence[str] | str, measures: Mapping[str, Column | str],
+           *extra: Column) -> DataFrame:
+    """Sum every measure per key in one pass; sums skip NULLs (NULL if all are).
+
+    ``extra`` aggregates (already aliased) are computed in the same pass.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
     aggs = [F.sum(F.col(m) if isinstance(m, str) else m).alias(a) for a, m in measures.items()]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*extra, *aggs)
 
 
 def flag_order(flag: Column | str, *tiebreak: Column | str) -> Column:

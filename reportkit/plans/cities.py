@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from reportkit.functions.parsing import is_blank, parse_decimal_comma, parse_grouped_number
 from reportkit.functions.rates import ratio
-from reportkit.operators.dedup import current_city_rows, pick_per_key
-from reportkit.operators.relational import flag_order, top_k_per_group
+from reportkit.operators.dedup import current_city_rows
+from reportkit.operators.relational import flag_order, top_k_per_group, zero_fill
 from reportkit.operators.reuse import Reuse, materialize, scratch_path
 from reportkit.sources.tables import CITY_STATS_SCHEMA, city_stats
 
@@ -74,9 +74,7 @@ def city_area_parsed(spark: SparkSession, base: str) -> DataFrame:
 
 def store_counts_zero_filled(spark: SparkSession, base: str) -> DataFrame:
     current = current_cities(spark, base, ["state", "mcdonalds", "walmart", "hotels"])
-    return current.select("city_code", "state",
-                          F.coalesce("mcdonalds", F.lit(0)).alias("mcdonalds"),
-                          F.coalesce("walmart", F.lit(0)).alias("walmart"), "hotels")
+    return zero_fill(current, ["mcdonalds", "walmart"]).select("city_code", "state", "mcdonalds", "walmart", "hotels")
 
 
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,

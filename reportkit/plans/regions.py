@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.functions.parsing import numeric_or_parsed, parse_decimal_comma, parse_grouped_number
-from reportkit.functions.rates import ratio, truncate, truncated_rate
+from reportkit.functions.rates import hectares_to_km2, ratio, truncate, truncated_rate
 from reportkit.operators.dedup import current_city_rows
-from reportkit.operators.relational import leading_value, top_k, top_k_each, union_all
+from reportkit.operators.relational import (
+    leading_value, preview, sum_by, top_k, top_k_each, union_all, zero_fill,
+)
 from reportkit.operators.reuse import Reuse, across_policies, materialize, pin
 from reportkit.sources.tables import city_stats
 
@@ -45,34 +47,34 @@ def clean_cities(cities: DataFrame, dtype: str = "decimal(18,2)") -> DataFrame:
     ``dtype="float"`` reproduces single-precision parsing; the default is exact.
     Every other measure keeps its NULLs.
     """
-    return cities.withColumns({
+    parsed = cities.withColumns({
         "gdp": numeric_or_parsed(cities, "gdp_text", parse_decimal_comma, dtype),
         "area": numeric_or_parsed(cities, "area_text", parse_grouped_number, dtype),
-        "walmart": F.coalesce(F.col("walmart"), F.lit(0)),
-        "mcdonalds": F.coalesce(F.col("mcdonalds"), F.lit(0)),
     })
+    return zero_fill(parsed, ["walmart", "mcdonalds"])
+
+
+# Profile sums: output column -> city column.
+PROFILE_SUMS = {
+    "pop_brazil": "pop_national", "pop_foreign": "pop_foreign", "pop_2016": "pop_gdp", "gdp_2016": "gdp",
+    "post_offices_ct": "post_offices", "wal_mart_ct": "walmart", "mc_donalds_ct": "mcdonalds",
+    "cars_ct": "cars", "moto_ct": "motorcycles", "area": "area", "agr_area": "planted_ha",
+    "agr_prod": "crop_value", "hotels_ct": "hotels", "beds_ct": "beds",
+}
 
 
 def aggregate_states(clean: DataFrame) -> DataFrame:
-    """One profile row per state from cleaned current city rows."""
-    summed = clean.groupBy("state").agg(
-        leading_value("city", "is_capital", "city_code").alias("capital"),
-        F.sum("pop_national").alias("pop_brazil"),
-        F.sum("pop_foreign").alias("pop_foreign"),
-        F.sum("pop_gdp").alias("pop_2016"),
-        F.sum("gdp").cast("double").alias("gdp_2016"),
-        F.sum("post_offices").alias("post_offices_ct"),
-        F.sum("walmart").alias("wal_mart_ct"),
-        F.sum("mcdonalds").alias("mc_donalds_ct"),
-        F.sum("cars").alias("cars_ct"),
-        F.sum("motorcycles").alias("moto_ct"),
-        F.sum("area").cast("double").alias("area"),
-        (F.sum("planted_ha") / F.lit(100)).alias("agr_area"),
-        F.sum("crop_value").alias("agr_prod"),
-        F.sum("hotels").alias("hotels_ct"),
-        F.sum("beds").alias("beds_ct"),
-    )
-    return summed.withColumn("gdp_capita", ratio("gdp_2016", "pop_2016", 1000.0)).select(*PROFILE_COLUMNS)
+    """One profile row per state from cleaned current city rows, in one aggregation."""
+    summed = sum_by(clean, "state", PROFILE_SUMS,
+                    leading_value("city", "is_capital", "city_code").alias("capital"))
+    return summed.select(
+        "state", "capital", "pop_brazil", "pop_foreign", "pop_2016",
+        F.col("gdp_2016").cast("double").alias("gdp_2016"),
+        "post_offices_ct", "wal_mart_ct", "mc_donalds_ct", "cars_ct", "moto_ct",
+        F.col("area").cast("double").alias("area"),
+        hectares_to_km2("agr_area").alias("agr_area"),
+        "agr_prod", "hotels_ct", "beds_ct",
+        ratio(F.col("gdp_2016").cast("double"), "pop_2016", 1000.0).alias("gdp_capita"))
 
 
 def region_profile(cities: DataFrame, dtype: str = "decimal(18,2)") -> DataFrame:
@@ -189,8 +191,8 @@ def gdp_share(profile: DataFrame) -> DataFrame:
 
 def profile_preview(profile: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` profile rows with the smallest state values, in state order."""
-    return (profile.select("state", "capital", "pop_2016", "gdp_2016", "area", "gdp_capita")
-            .orderBy(F.col("state").asc_nulls_first()).limit(n))
+    shown = profile.select("state", "capital", "pop_2016", "gdp_2016", "area", "gdp_capita")
+    return preview(shown, n, [F.col("state").asc_nulls_first()])
 
 
 def region_reports_long(cities: DataFrame, policy: Reuse | str = Reuse.CACHE,
