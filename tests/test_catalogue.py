@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from reportkit.plans import catalogue
 from reportkit.sources.tables import BOOK_CATALOGUE_SCHEMA
