@@ -232,8 +232,12 @@ def generated_ssns(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     return generate_ssns(spark, n, seed)
 
 
-def generated_books_breakdown(spark: SparkSession, base: str) -> DataFrame:
-    """The ratings job over synthetic ratings sized like the feed."""
+def generated_rating_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """The ratings job over synthetic ratings, as many as the feed holds rows.
+
+    Generated ids are unique, so every generated rating is its own first
+    receipt.
+    """
     books = generated_books(spark, base).withColumnRenamed("id", "rating_id")
     books = books.withColumn("received_at", F.timestamp_seconds(F.lit(0)))
     return five_star_counts(books, Reuse.CACHE)
@@ -370,3 +374,13 @@ FROM d
 """
 
 FIVE_STAR_RATINGS_SQL = f"SELECT * FROM ({FIRST_RECEIPTS_SQL}) WHERE rating = 5"
+
+GENERATED_RATING_BREAKDOWN_SQL = f"""
+WITH top AS (SELECT * FROM ({GENERATED_BOOKS_SQL}) WHERE rating = 5)
+SELECT dimension, value, count FROM (
+  SELECT 'lang' AS dimension, lang AS value, count(*) AS count, 0 AS part, lang AS lk, NULL::INT AS yk
+  FROM top GROUP BY lang
+  UNION ALL
+  SELECT 'year', CAST(year AS VARCHAR), count(*), 1, NULL, year FROM top GROUP BY year)
+ORDER BY part, lk ASC NULLS FIRST, yk DESC NULLS LAST
+"""
