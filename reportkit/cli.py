@@ -1,6 +1,6 @@
 """Command-line entry points for the typed ingests.
 
-    spark-submit reportkit/cli.py ingest-cities --input IN --output OUT
+    python -m reportkit.cli ingest-cities --input IN --output OUT
     python -m reportkit.cli ingest-catalogue --input IN --output OUT
 
 ``OUT/table`` receives the clean rows and ``OUT/quarantine`` the rows or

@@ -38,8 +38,16 @@ CURRENT_COLUMNS = ["city_code", "city", "state", "reference_year", "delivered_at
 
 
 def city_stats_current(spark: SparkSession, base: str) -> DataFrame:
-    """One row per city from its current delivery: newest reference year, then latest delivery."""
-    return current_cities(spark, base, CURRENT_COLUMNS)
+    """Merge the deliveries into a persistent current table; one row per city.
+
+    The table (under the checkpoint folder) keeps the newest reference year,
+    then the latest delivery, of every city; merging the same deliveries
+    again, or in other batches, gives the same table.
+    """
+    from reportkit.streaming.city_feed import merge_deliveries
+
+    table = merge_deliveries(spark, scratch_path(spark, "city_stats_current"), city_stats(spark, base), 0)
+    return table.select(*CURRENT_COLUMNS)
 
 
 def capitals(current: DataFrame, carry: list[str] | None = None) -> DataFrame:

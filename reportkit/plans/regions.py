@@ -129,8 +129,8 @@ REPORT_LAYOUTS: dict[str, tuple[list[Column | str], str]] = {
     "post_offices_per_area": (["post_offices_ct", "area"], "post_office_100k_km2"),
 }
 
-# The nine published reports; the last two read the post-office rates.
-PUBLISHED_REPORTS = ["population", "area", "mcdonalds_density", "walmart_density", "gdp_per_capita",
+# The nine standard reports; the last two read the post-office rates.
+STANDARD_REPORTS = ["population", "area", "mcdonalds_density", "walmart_density", "gdp_per_capita",
                      "vehicles", "agriculture", "post_offices_per_capita", "post_offices_per_area"]
 METRIC_TYPES = {"population": "long", "gdp_per_capita": "long"}
 
@@ -197,14 +197,14 @@ def profile_preview(profile: DataFrame, n: int = 5) -> DataFrame:
 
 def region_reports_long(cities: DataFrame, policy: Reuse | str = Reuse.CACHE,
                         reports: list[str] | None = None) -> DataFrame:
-    """The published reports as ``report, rank, state, capital, metric``.
+    """The standard reports as ``report, rank, state, capital, metric``.
 
     The profile is materialized once under ``policy``; every report over it is
     ranked in a single pass. The post-office rates are derived from the
     materialized profile and materialized again for their two reports. The
     stacked result is pinned before any cache is released.
     """
-    reports = reports or PUBLISHED_REPORTS
+    reports = reports or STANDARD_REPORTS
     on_profile = {n: m for n, m in profile_metrics().items() if n in reports}
     on_rates = {n: m for n, m in rate_metrics().items() if n in reports}
     keep = ["state", "capital"]
@@ -217,7 +217,7 @@ def region_reports_long(cities: DataFrame, policy: Reuse | str = Reuse.CACHE,
 
 
 def region_reports(cities: DataFrame, policy: Reuse | str = Reuse.CACHE) -> dict[str, DataFrame]:
-    """The nine published reports by name, each in its own columns, from one materialized profile.
+    """The nine standard reports by name, each in its own columns, from one materialized profile.
 
     Every report is pinned while the profile is materialized, so the returned
     DataFrames stay valid (and cheap) after the cache is released.
@@ -225,7 +225,7 @@ def region_reports(cities: DataFrame, policy: Reuse | str = Reuse.CACHE) -> dict
     out: dict[str, DataFrame] = {}
     metrics = profile_metrics()
     with materialize(region_profile(cities), policy) as profile:
-        for name in PUBLISHED_REPORTS[:-2]:
+        for name in STANDARD_REPORTS[:-2]:
             metric, k = metrics[name]
             out[name] = pin(ranked_report(profile, name, metric, k))
         with materialize(post_office_rates(profile), policy) as rates:

@@ -1,4 +1,4 @@
-"""The regional reports against the recorded report values, and the reuse policies."""
+"""The regional reports against values worked out by hand, and the reuse policies."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def _metric(df, col):
     return [(r.state, r[col]) for r in df.orderBy("rank").collect()]
 
 
-def test_mcdonalds_density_recorded(spark):
+def test_mcdonalds_density_known_values(spark):
     rows = [dict(state="DF", pop_2016=2977216, mc_donalds_ct=28), dict(state="SP", pop_2016=44749699, mc_donalds_ct=315),
             dict(state="RJ", pop_2016=16635996, mc_donalds_ct=103), dict(state="SC", pop_2016=6910553, mc_donalds_ct=26),
             dict(state="RS", pop_2016=11286500, mc_donalds_ct=40), dict(state="AC", pop_2016=816687, mc_donalds_ct=0)]
@@ -35,7 +35,7 @@ def test_mcdonalds_density_recorded(spark):
     assert got == [("DF", 9.4), ("SP", 7.03), ("RJ", 6.19), ("SC", 3.76), ("RS", 3.54)]
 
 
-def test_walmart_density_recorded(spark):
+def test_walmart_density_known_values(spark):
     rows = [dict(state="RS", pop_2016=11286500, wal_mart_ct=52), dict(state="PE", pop_2016=9410336, wal_mart_ct=22),
             dict(state="SE", pop_2016=2265779, wal_mart_ct=5), dict(state="BA", pop_2016=15276566, wal_mart_ct=32),
             dict(state="AL", pop_2016=3358963, wal_mart_ct=6)]
@@ -43,7 +43,7 @@ def test_walmart_density_recorded(spark):
     assert got == [("RS", 4.6), ("PE", 2.33), ("SE", 2.2), ("BA", 2.09), ("AL", 1.78)]
 
 
-def test_gdp_per_capita_recorded(spark):
+def test_gdp_per_capita_known_values(spark):
     rows = [dict(state=s, pop_2016=p, gdp_2016=g, gdp_capita=g / p * 1000) for s, p, g in [
         ("DF", 2977216, 2.35497104e8), ("SP", 44749699, 1.7657257060075645e9), ("RJ", 16635996, 6.148317895841064e8),
         ("SC", 6910553, 2.0441083797054672e8), ("MS", 2682386, 7.90870977463913e7)]]
@@ -51,7 +51,7 @@ def test_gdp_per_capita_recorded(spark):
     assert got == [("DF", 79099), ("SP", 39457), ("RJ", 36957), ("SC", 29579), ("MS", 29483)]
 
 
-def test_post_office_reports_recorded(spark):
+def test_post_office_reports_known_values(spark):
     rows = [dict(state="TO", pop_2016=1532902, post_offices_ct=151), dict(state="MG", pop_2016=20997560, post_offices_ct=1925),
             dict(state="RS", pop_2016=11286500, post_offices_ct=972), dict(state="CE", pop_2016=8963663, post_offices_ct=745),
             dict(state="MT", pop_2016=3305531, post_offices_ct=274)]
@@ -66,7 +66,7 @@ def test_post_office_reports_recorded(spark):
     assert got == [("RJ", 1243.41), ("DF", 1041.52), ("ES", 668.48), ("SP", 582.95), ("SC", 534.83)]
 
 
-def test_vehicles_recorded(spark):
+def test_vehicles_known_values(spark):
     rows = [dict(state=s, pop_2016=p, cars_ct=c, moto_ct=m) for s, p, c, m in [
         ("SC", 6910553, 2942198, 1151969), ("SP", 44749699, 18274046, 5617982), ("PR", 11242720, 4435871, 1471749),
         ("DF", 2977216, 1288107, 211392), ("RS", 11286500, 4319444, 1281229), ("XX", 100, None, 5)]]
@@ -74,7 +74,7 @@ def test_vehicles_recorded(spark):
     assert got == [("SC", 592.45), ("SP", 533.9), ("PR", 525.46), ("DF", 503.65), ("RS", 496.22)]
 
 
-def test_agriculture_recorded(spark):
+def test_agriculture_known_values(spark):
     rows = [dict(state=s, area=a, agr_area=g) for s, a, g in [
         ("PR", 199305.5, 105806.85), ("SP", 248219.94022870064, 88242.08), ("RS", 278848.5, 90721.48),
         ("DF", 5760.77978515625, 1628.94), ("GO", 340125.5, 64331.29)]]
