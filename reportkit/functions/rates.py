@@ -1,8 +1,8 @@
 """Arithmetic used by the regional reports.
 
-Rates are *truncated*, never rounded, and keep the order of operations of the
-published reports: divide first, multiply by one constant, truncate toward
-zero, then divide by the power of ten. ``int(29 / 100 * 100)`` is 28 while
+Rates are *truncated*, never rounded, with a fixed order of operations:
+divide first, multiply by one constant, truncate toward zero, then divide by
+the power of ten. ``int(29 / 100 * 100)`` is 28 while
 ``int(29 * 100 / 100)`` is 29, so the order is part of the answer.
 
 Divisions use ``try_divide``: a NULL or zero divisor gives NULL, never an
