@@ -23,13 +23,16 @@ def zero_fill(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in cols})
 
 
-def count_by(df: DataFrame, key: str, descending: bool = False) -> DataFrame:
+def count_by(df: DataFrame, key: str, descending: bool = False, ordered: bool = True) -> DataFrame:
     """``key, count`` per value of ``key``, NULL its own group.
 
-    Ascending puts NULL first; descending puts it last.
+    Ascending puts NULL first; descending puts it last. ``ordered=False``
+    skips the sort, for callers that order a combined result once.
     """
-    order = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_first()
-    return df.groupBy(key).count().orderBy(order)
+    counts = df.groupBy(key).count()
+    if not ordered:
+        return counts
+    return counts.orderBy(F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_first())
 
 
 def sum_by(df: DataFrame, keys: Sequence[str] | str, measures: Mapping[str, Column | str],

@@ -35,9 +35,9 @@ def five_star_counts(ratings: DataFrame, policy: Reuse | str = Reuse.CACHE) -> D
     """
     kept = with_rating(first_receipts(ratings, ["rating", "lang", "year"])).select("lang", "year")
     with materialize(kept, policy) as top:
-        by_lang = count_by(top, "lang").select(
+        by_lang = count_by(top, "lang", ordered=False).select(
             F.lit("lang").alias("dimension"), F.col("lang").alias("value"), "count")
-        by_year = count_by(top, "year", descending=True).select(
+        by_year = count_by(top, "year", descending=True, ordered=False).select(
             F.lit("year").alias("dimension"), F.col("year").cast("string").alias("value"), "count")
         ordered = union_all(by_lang, by_year).orderBy(
             "dimension",
