@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reportkit.operators.dedup import first_receipts
 from reportkit.operators.reuse import Reuse, materialize
 from reportkit.sources.tables import BOOK_RATINGS_SCHEMA
-from reportkit.streaming.storage import BatchPartitionedTable
+from reportkit.streaming.storage import BatchPartitionedTable, RunningTotals
 
 
 def read_feed(spark: SparkSession, landing: str, schema: T.StructType = BOOK_RATINGS_SCHEMA,
@@ -99,20 +99,20 @@ def running_five_star_counts(spark: SparkSession, landing: str, root: str,
                              files_per_batch: int = 1) -> DataFrame:
     """Five-star counts per language, updated after every micro-batch.
 
-    Each batch stores the count changes of its newly seen ratings; the
-    running totals are the sum of the stored changes. Returns the totals
-    after the whole stream.
+    Each batch stores the count changes of its newly seen ratings and emits
+    the updated totals of the languages it touched. Returns the totals after
+    the whole stream.
     """
     receipts = FirstReceipts(spark, f"{root}/receipts")
-    changes = BatchPartitionedTable(spark, f"{root}/changes", LANG_COUNT_SCHEMA)
+    counts = RunningTotals(spark, f"{root}/counts", ["lang"], LANG_COUNT_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = receipts.add(batch, batch_id)
-        changes.write(new.filter(F.col("rating") == 5).groupBy("lang").count(), batch_id)
+        counts.add(new.filter(F.col("rating") == 5).groupBy("lang").count(), batch_id)
 
     run_until_caught_up(_start(read_feed(spark, landing, files_per_batch=files_per_batch),
                                process, f"{root}/_checkpoint"))
-    return changes.read().groupBy("lang").agg(F.sum("count").alias("count"))
+    return counts.totals()
 
 
 WINDOW_SCHEMA = T.StructType([
@@ -134,22 +134,21 @@ def _hourly(rows: DataFrame) -> DataFrame:
 def hourly_windows(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Ratings per UTC hour of ``rated_at``, updated per micro-batch, late rows included.
 
-    Each batch stores the window changes of its newly seen ratings, so a rating
-    arriving days late still lands in its own hour. Returns the windows after
-    the whole stream.
+    Each batch stores the window changes of its newly seen ratings and emits
+    the updated windows it touched, so a rating arriving days late still lands
+    in its own hour. Returns the windows after the whole stream.
     """
     receipts = FirstReceipts(spark, f"{root}/receipts")
-    changes = BatchPartitionedTable(spark, f"{root}/changes", WINDOW_SCHEMA)
+    windows = RunningTotals(spark, f"{root}/windows", ["window_start", "window_end"], WINDOW_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changes.write(_hourly(receipts.add(batch, batch_id)), batch_id)
+        windows.add(_hourly(receipts.add(batch, batch_id)), batch_id)
 
     run_until_caught_up(_start(read_feed(spark, landing, files_per_batch=files_per_batch),
                                process, f"{root}/_checkpoint"))
-    return (changes.read().groupBy("window_start", "window_end")
-            .agg(F.sum("ratings").alias("ratings"),
-                 (F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"),
-                 F.sum("five_star").alias("five_star")))
+    return windows.totals().select(
+        "window_start", "window_end", "ratings",
+        (F.col("rating_sum") / F.col("rated")).alias("avg_rating"), "five_star")
 
 
 def watermarked_hourly_counts(spark: SparkSession, landing: str, root: str, delay: str = "2 hours",

@@ -1,7 +1,7 @@
 """Idempotent storage for micro-batch outputs.
 
-Two layouts make a Structured Streaming job exactly-once with ``foreachBatch``
-on plain Parquet:
+These layouts make a Structured Streaming job exactly-once with
+``foreachBatch`` on plain Parquet:
 
 * ``BatchPartitionedTable`` -- each micro-batch writes its rows into its own
   ``batch_id=N`` folder in overwrite mode. When a batch is replayed after a
@@ -11,8 +11,10 @@ on plain Parquet:
   versions. Version ``N`` is built from the latest committed version before
   ``N`` plus the batch, written in overwrite mode, then recorded in a small
   commit log. A replayed batch rebuilds the same version from the same input.
+* ``RunningTotals`` -- additive totals per key on top of two batch-partitioned
+  tables: the changes of each batch and the updated totals it emitted.
 
-Both live in folders the caller names (under the shared checkpoint folder on a
+All live in folders the caller names (under the shared checkpoint folder on a
 cluster), never on one machine's local disk.
 """
 
@@ -81,3 +83,37 @@ class VersionedTable:
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version}")
         self.spark.createDataFrame([(version,)], self._log_schema).write.mode("append").parquet(
             f"{self.path}/_log")
+
+
+class RunningTotals:
+    """Additive totals per key, updated by micro-batches and emitted after each one.
+
+    Each batch writes its changes (per key, additive measures) and the updated
+    totals of the keys it touched, both into ``batch_id=N`` folders, so a
+    replayed batch rewrites rather than adds. ``totals()`` gives the totals
+    after every batch so far.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
+        self.keys = keys
+        self.changes = BatchPartitionedTable(spark, f"{path}/changes", schema)
+        self.updates = BatchPartitionedTable(spark, f"{path}/updates", schema)
+        self.measures = [f for f in schema.fieldNames() if f not in keys]
+
+    def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store this batch's changes; emit and return the updated totals of the keys it touched."""
+        self.changes.write(changes, batch_id)
+        stored = self.changes.read(with_batch=True)
+        touched = stored.filter(F.col(BATCH_COLUMN) == batch_id).select(*self.keys).distinct().alias("t")
+        so_far = stored.filter(F.col(BATCH_COLUMN) <= batch_id).alias("s")
+        # Keys match null-safely: a NULL key is a group of its own.
+        same_key = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in self.keys]
+        updated = self._sum(so_far.join(touched, same_key, "left_semi"))
+        self.updates.write(updated, batch_id)
+        return updated
+
+    def totals(self) -> DataFrame:
+        return self._sum(self.changes.read())
+
+    def _sum(self, df: DataFrame) -> DataFrame:
+        return df.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])

@@ -124,3 +124,17 @@ def test_profile_refresh_equals_full_profile(spark, base, scratch):
     _deliver(parts[2:], landing, start=2)
     got = city_feed.refresh_profile_stream(spark, landing, root)
     assert _rows(got) == _rows(regions.region_profile(city_stats(spark, base)).select(*got.columns))
+
+
+def test_running_totals_emit_updates_including_null_keys(spark, scratch):
+    from pyspark.sql import types as T
+
+    from reportkit.streaming.storage import RunningTotals
+
+    schema = T.StructType([T.StructField("lang", T.StringType()), T.StructField("count", T.LongType())])
+    totals = RunningTotals(spark, f"{scratch}/rt", ["lang"], schema)
+    totals.add(spark.createDataFrame([("en", 2), (None, 1)], schema), 0)
+    updated = totals.add(spark.createDataFrame([(None, 4)], schema), 1)
+    assert [tuple(r) for r in updated.collect()] == [(None, 5)]
+    totals.add(spark.createDataFrame([(None, 4)], schema), 1)  # the same batch replayed
+    assert sorted(map(tuple, totals.totals().collect()), key=repr) == [("en", 2), (None, 5)]
