@@ -13,8 +13,6 @@ doubles, so the sums do not depend on partitioning or summation order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,15 +111,20 @@ def rate_metrics() -> dict[str, tuple[Column, int]]:
     }
 
 
+def _whole_area() -> Column:
+    """The area truncated to whole square kilometres, as the agriculture report shows it."""
+    return truncate("area").alias("area")
+
+
 # name -> (columns shown besides rank, state and capital; metric column name)
-REPORT_LAYOUTS: dict[str, tuple[list[Column | str], str]] = {
+REPORT_LAYOUTS: dict[str, tuple[list, str]] = {
     "population": ([], "pop_2016"),
     "area": ([], "area"),
     "mcdonalds_density": (["pop_2016", "mc_donalds_ct"], "mcd_1m_inh"),
     "walmart_density": (["pop_2016", "wal_mart_ct"], "walmart_1m_inh"),
     "gdp_per_capita": (["pop_2016", "gdp_2016"], "gdp_capita"),
     "vehicles": (["pop_2016", "cars_ct", "moto_ct"], "veh_1k_inh"),
-    "agriculture": (["_area_whole", "agr_area"], "agr_area_pct"),
+    "agriculture": ([_whole_area, "agr_area"], "agr_area_pct"),
     "hotel_beds": (["pop_2016", "hotels_ct", "beds_ct"], "beds_1k_inh"),
     "foreign_share": (["pop_brazil", "pop_foreign"], "foreign_pct"),
     "crop_value_per_ha": (["agr_prod", "agr_area"], "crop_value_per_ha"),
@@ -131,38 +134,62 @@ REPORT_LAYOUTS: dict[str, tuple[list[Column | str], str]] = {
 
 # The nine standard reports; the last two read the post-office rates.
 STANDARD_REPORTS = ["population", "area", "mcdonalds_density", "walmart_density", "gdp_per_capita",
-                     "vehicles", "agriculture", "post_offices_per_capita", "post_offices_per_area"]
+                    "vehicles", "agriculture", "post_offices_per_capita", "post_offices_per_area"]
 METRIC_TYPES = {"population": "long", "gdp_per_capita": "long"}
 
 
 def ranked_report(source: DataFrame, name: str, metric: Column, k: int) -> DataFrame:
     """One report in its own columns: rank, state, capital, shown columns, metric."""
     shown, metric_name = REPORT_LAYOUTS[name]
-    extra = {"_area_whole": truncate("area").alias("area")}
-    cols = [extra.get(c, c) if isinstance(c, str) else c for c in shown]
+    cols = [c() if callable(c) else c for c in shown]
     typed = metric.cast(METRIC_TYPES.get(name, "double")).alias(metric_name)
     return top_k(source.select("state", "capital", *cols, typed), metric_name, k)
 
 
-def _profile_report(name: str) -> Callable[[DataFrame], DataFrame]:
-    def report(profile: DataFrame, k: int | None = None) -> DataFrame:
-        metric, default_k = profile_metrics()[name]
-        return ranked_report(profile, name, metric, k or default_k)
-    report.__name__ = f"{name}_report"
-    report.__doc__ = f"The {name.replace('_', ' ')} report over the state profile."
-    return report
-
-
-population_ranking = _profile_report("population")
-area_ranking = _profile_report("area")
-mcdonalds_density = _profile_report("mcdonalds_density")
-walmart_density = _profile_report("walmart_density")
-gdp_per_capita_ranking = _profile_report("gdp_per_capita")
-vehicles_ranking = _profile_report("vehicles")
-agriculture_ranking = _profile_report("agriculture")
-hotel_beds_ranking = _profile_report("hotel_beds")
-foreign_share_ranking = _profile_report("foreign_share")
-crop_value_per_ha_ranking = _profile_report("crop_value_per_ha")
+def profile_report(profile: DataFrame, name: str, k: int | None = None) -> DataFrame:
+    """Report ``name`` over the state profile, with its usual number of rows unless ``k``."""
+    metric, default_k = profile_metrics()[name]
+    return ranked_report(profile, name, metric, k or default_k)
+
+
+def population_ranking(profile: DataFrame, k: int = 30) -> DataFrame:
+    return profile_report(profile, "population", k)
+
+
+def area_ranking(profile: DataFrame, k: int = 30) -> DataFrame:
+    return profile_report(profile, "area", k)
+
+
+def mcdonalds_density(profile: DataFrame, k: int = 5) -> DataFrame:
+    return profile_report(profile, "mcdonalds_density", k)
+
+
+def walmart_density(profile: DataFrame, k: int = 5) -> DataFrame:
+    return profile_report(profile, "walmart_density", k)
+
+
+def gdp_per_capita_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
+    return profile_report(profile, "gdp_per_capita", k)
+
+
+def vehicles_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
+    return profile_report(profile, "vehicles", k)
+
+
+def agriculture_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
+    return profile_report(profile, "agriculture", k)
+
+
+def hotel_beds_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
+    return profile_report(profile, "hotel_beds", k)
+
+
+def foreign_share_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
+    return profile_report(profile, "foreign_share", k)
+
+
+def crop_value_per_ha_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
+    return profile_report(profile, "crop_value_per_ha", k)
 
 
 def post_office_rates(profile: DataFrame) -> DataFrame:
