@@ -2,9 +2,10 @@
 
 Delivery files land in ``delivered_at`` order. Each micro-batch is merged into
 a current table with one row per ``city_code`` (highest reference year, then
-latest delivery, then smallest file name). The merge is order-free and
-idempotent -- merging the same rows again picks the same rows -- so replays,
-restarts and any split into batches give the same table.
+latest delivery, then smallest file name), rewriting only the table partitions
+the batch touches. The merge is order-free and idempotent -- merging the same
+rows again picks the same rows -- so replays, restarts and any split into
+batches give the same table.
 
 ``ProfileRefresh`` also keeps the state profile as a table and recomputes
 only the states a batch touched: the states of its rows and the states those
@@ -14,18 +15,25 @@ cities had before.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reportkit.operators.dedup import current_city_rows
 from reportkit.operators.reuse import Reuse, materialize
 from reportkit.plans.regions import aggregate_states, clean_cities
 from reportkit.sources.tables import CITY_STATS_SCHEMA
 from reportkit.streaming.ratings_feed import read_feed, run_until_caught_up
-from reportkit.streaming.storage import VersionedTable
+from reportkit.streaming.storage import PartitionedVersionedTable, VersionedTable
 
 
-def current_city_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The persistent current-city table at ``path``, keyed by ``city_code``."""
-    return VersionedTable(spark, path, CITY_STATS_SCHEMA, current_city_rows)
+def current_city_table(spark: SparkSession, path: str, partitions: int = 256) -> PartitionedVersionedTable:
+    """The persistent current-city table at ``path``, keyed by ``city_code``.
+
+    Rows are spread over hash partitions of ``state``: deliveries come per
+    state, so a batch rewrites the partitions of its states (and of the states
+    its cities leave), not the whole table.
+    """
+    return PartitionedVersionedTable(spark, path, CITY_STATS_SCHEMA, "city_code",
+                                     lambda: F.col("state"), current_city_rows, partitions)
 
 
 def merge_deliveries(spark: SparkSession, path: str, deliveries: DataFrame, version: int) -> DataFrame:
@@ -61,7 +69,7 @@ class ProfileRefresh:
 
     def refresh(self, deliveries: DataFrame, version: int) -> None:
         with materialize(deliveries.select(*CITY_STATS_SCHEMA.fieldNames()), Reuse.CACHE) as batch:
-            before = self.cities.read(self.cities.latest_version(before=version))
+            before = self.cities.read_before(version)
             moved_from = before.join(batch.select("city_code"), "city_code", "left_semi").select("state")
             touched = batch.select("state").union(moved_from).distinct()
             with materialize(touched, Reuse.CACHE) as states:

@@ -11,6 +11,8 @@ These layouts make a Structured Streaming job exactly-once with
   versions. Version ``N`` is built from the latest committed version before
   ``N`` plus the batch, written in overwrite mode, then recorded in a small
   commit log. A replayed batch rebuilds the same version from the same input.
+* ``PartitionedVersionedTable`` -- the same, split into hash partitions with a
+  versioned manifest, so a batch rewrites only the partitions it touches.
 * ``RunningTotals`` -- additive totals per key on top of two batch-partitioned
   tables: the changes of each batch and the updated totals it emitted.
 
@@ -22,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,3 +119,65 @@ class RunningTotals:
 
     def _sum(self, df: DataFrame) -> DataFrame:
         return df.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+
+
+class PartitionedVersionedTable:
+    """A keyed table split into hash partitions, rewritten only where a batch lands.
+
+    Rows live in ``v=N/part=P`` folders; a manifest (one row per partition:
+    ``part, version``) says which version holds each partition's current
+    rows, and is itself versioned with a commit log. ``merge`` reads the
+    partitions a batch touches, combines them with the batch, writes only
+    those partitions as version ``N`` and commits a new manifest; untouched
+    partitions keep their files. A replayed batch rebuilds the same version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str,
+                 partition_of: Callable[[], Column], combine: Callable[[DataFrame], DataFrame],
+                 partitions: int = 256):
+        self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, key
+        self.partition_of, self.combine, self.partitions = partition_of, combine, partitions
+        self._manifest_schema = T.StructType([T.StructField("part", T.IntegerType()),
+                                              T.StructField("version", T.LongType())])
+        self._log = VersionedTable(spark, f"{self.path}/_manifest", self._manifest_schema, lambda df: df)
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(self.partition_of()), F.lit(self.partitions)).cast("int")
+
+    def _manifest(self, before: int | None = None) -> dict[int, int]:
+        version = self._log.latest_version(before=before)
+        if version is None:
+            return {}
+        return {r.part: r.version for r in self._log.read(version).collect()}
+
+    def _read(self, manifest: dict[int, int], parts: set[int] | None = None) -> DataFrame:
+        paths = [f"{self.path}/v={v}/part={p}" for p, v in sorted(manifest.items())
+                 if parts is None or p in parts]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        return self._read(self._manifest())
+
+    def read_before(self, version: int) -> DataFrame:
+        """The table as committed before ``version``."""
+        return self._read(self._manifest(before=version))
+
+    def merge(self, rows: DataFrame, version: int) -> DataFrame:
+        """Combine ``rows`` into the table as ``version``, rewriting only touched partitions."""
+        manifest = self._manifest(before=version)
+        previous = self._read(manifest)
+        batch = rows.select(*self.schema.fieldNames())
+        moved = previous.join(batch.select(self.key).distinct(), self.key, "left_semi")
+        touched = {r[0] for r in batch.select(self._part()).union(moved.select(self._part()))
+                   .distinct().collect()}
+        merged = self.combine(self._read(manifest, touched).unionByName(batch))
+        out = merged.withColumn("part", self._part())
+        out.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/v={version}")
+        written = {r[0] for r in self.spark.read.parquet(f"{self.path}/v={version}")
+                   .select("part").distinct().collect()} if touched else set()
+        kept = {p: v for p, v in manifest.items() if p not in touched}
+        kept.update({p: version for p in written})
+        self._log.replace(self.spark.createDataFrame(sorted(kept.items()), self._manifest_schema), version)
+        return self.read()

@@ -138,3 +138,28 @@ def test_running_totals_emit_updates_including_null_keys(spark, scratch):
     assert [tuple(r) for r in updated.collect()] == [(None, 5)]
     totals.add(spark.createDataFrame([(None, 4)], schema), 1)  # the same batch replayed
     assert sorted(map(tuple, totals.totals().collect()), key=repr) == [("en", 2), (None, 5)]
+
+
+def test_merge_rewrites_only_touched_partitions(spark, scratch):
+    import datetime as dt
+
+    from reportkit.sources.tables import CITY_STATS_SCHEMA
+
+    def city(code, state, when, pop):
+        row = {f.name: None for f in CITY_STATS_SCHEMA.fields}
+        row.update(city_code=code, city=f"c{code}", state=state, reference_year=2016,
+                   delivered_at=dt.datetime(2026, 1, when), source_file=f"{state}.csv", pop_gdp=pop)
+        return tuple(row[f.name] for f in CITY_STATS_SCHEMA.fields)
+
+    table = city_feed.current_city_table(spark, f"{scratch}/current", partitions=64)
+    first = [city(i, s, 1, 100 + i) for i, s in enumerate(["AA", "BB", "CC", "DD", "EE"] * 4)]
+    table.merge(spark.createDataFrame(first, CITY_STATS_SCHEMA), 0)
+    before = table._manifest()
+    table.merge(spark.createDataFrame([city(0, "AA", 2, 999)], CITY_STATS_SCHEMA), 1)
+    after = table._manifest()
+    changed = {p for p in after if after[p] != before.get(p)}
+    part_of_aa = spark.createDataFrame([("AA",)], "state string").select(table._part()).first()[0]
+    assert changed == {part_of_aa}
+    table.merge(spark.createDataFrame([city(1, "CC", 3, 5)], CITY_STATS_SCHEMA), 2)  # city 1 moves BB -> CC
+    rows = {r.city_code: (r.state, r.pop_gdp) for r in table.read().collect()}
+    assert len(rows) == 20 and rows[0] == ("AA", 999) and rows[1] == ("CC", 5)
