@@ -143,6 +143,21 @@ def type_catalogue(catalogue: DataFrame) -> DataFrame:
                                                 r["value"].alias("value"))).alias("rejects"))
 
 
+def catalogue_parse_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per typed catalogue field: distinct books, non-blank values and values that do not parse."""
+    books = distinct_books(book_catalogue(spark, base))
+    parsers = catalogue_parsers()
+    aggs = [F.count("*").alias("books")]
+    for name, parser in parsers.items():
+        present = ~is_blank(F.col(name))
+        aggs += [F.count_if(present).alias(f"n_{name}"),
+                 F.count_if(present & parser.isNull()).alias(f"r_{name}")]
+    entries = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(f"n_{name}").alias("non_blank"),
+                                 F.col(f"r_{name}").alias("rejected")) for name in parsers])
+    return (books.agg(*aggs).select("books", F.explode(entries).alias("e"))
+            .select("e.column_name", "books", "e.non_blank", "e.rejected"))
+
+
 def ingest_catalogue(spark: SparkSession, source: str, table: str, quarantine: str) -> dict[str, int]:
     """Type the catalogue at ``source`` into ``table``; unparseable values go to ``quarantine``.
 
@@ -252,3 +267,16 @@ SELECT book_id, title, authors, {_decimal_sql("average_rating")} AS average_rati
   {_mdy_sql("publication_date")} AS publication_date, publisher
 FROM ({DISTINCT_BOOKS_SQL})
 """
+
+CATALOGUE_PARSE_QUALITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, count(*) AS books, "
+    f"count(*) FILTER (WHERE {name} IS NOT NULL AND NOT regexp_matches({name}, '^\\s*$')) AS non_blank, "
+    f"count(*) FILTER (WHERE {name} IS NOT NULL AND NOT regexp_matches({name}, '^\\s*$') AND ({parsed}) IS NULL) AS rejected "
+    f"FROM ({DISTINCT_BOOKS_SQL})"
+    for name, parsed in [
+        ("average_rating", _decimal_sql("average_rating")),
+        ("num_pages", _uint_sql("num_pages", "INTEGER")),
+        ("ratings_count", _uint_sql("ratings_count", "BIGINT")),
+        ("text_reviews_count", _uint_sql("text_reviews_count", "BIGINT")),
+        ("publication_date", _mdy_sql("publication_date")),
+    ])

@@ -291,6 +291,17 @@ def city_stats_ingest(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/table").select(*INGEST_COLUMNS)
 
 
+def city_ingest_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivery file: rows, rows the typed ingest keeps, and rows failing on GDP or area."""
+    split = split_parseable(city_stats(spark, base).select("source_file", "gdp_text", "area_text"))
+    failing = F.coalesce(F.col("failing"), F.lit(""))
+    return split.groupBy("source_file").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("failing").isNull()).alias("clean"),
+        F.count_if(failing.contains("gdp_text")).alias("bad_gdp"),
+        F.count_if(failing.contains("area_text")).alias("bad_area"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the jobs above return.
 
@@ -425,3 +436,13 @@ CITY_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
        if isinstance(f.dataType, T.StringType) else "CAST(0 AS BIGINT) AS blanks")
     + " FROM city_stats"
     for f in CITY_STATS_SCHEMA.fields)
+
+CITY_INGEST_QUALITY_SQL = f"""
+WITH t AS (SELECT source_file,
+  gdp_text IS NOT NULL AND NOT regexp_matches(gdp_text, {_BLANK}) AND {GDP_SQL} IS NULL AS bad_gdp,
+  area_text IS NOT NULL AND NOT regexp_matches(area_text, {_BLANK}) AND {AREA_SQL} IS NULL AS bad_area
+  FROM city_stats)
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE NOT bad_gdp AND NOT bad_area) AS clean,
+  count(*) FILTER (WHERE bad_gdp) AS bad_gdp, count(*) FILTER (WHERE bad_area) AS bad_area
+FROM t GROUP BY source_file
+"""

@@ -194,6 +194,26 @@ def late_ratings_report(spark: SparkSession, base: str) -> DataFrame:
                           F.expr(f"max_delay div {1_000_000}").alias("max_delay_seconds"))
 
 
+def ratings_feed_health(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day of receipt: rows, exact repeats and re-sent ratings in the feed.
+
+    An exact repeat is a row beyond the first of identical (rating_id,
+    received_at) copies; a re-send is a distinct receipt of a rating after its
+    first one. Copies are collapsed first, and each rating's first receipt
+    comes from an aggregate joined back, so a rating delivered many times is
+    never gathered into one task.
+    """
+    feed = book_ratings(spark, base).select("rating_id", "received_at")
+    receipts = feed.groupBy("rating_id", "received_at").agg(F.count("*").alias("copies"))
+    firsts = receipts.groupBy("rating_id").agg(F.min("received_at").alias("first_at"))
+    marked = receipts.join(firsts, "rating_id")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(MICROS_PER_DAY)).cast("int"))
+    return marked.groupBy(day.alias("day")).agg(
+        F.sum("copies").alias("rows"),
+        F.sum(F.col("copies") - 1).alias("exact_repeats"),
+        F.count_if(F.col("received_at") > F.col("first_at")).alias("resent"))
+
+
 def ratings_per_main_author(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Mean reader rating per main author, matching titles by their normalised form.
 
@@ -384,3 +404,11 @@ SELECT dimension, value, count FROM (
   SELECT 'year', CAST(year AS VARCHAR), count(*), 1, NULL, year FROM top GROUP BY year)
 ORDER BY part, lk ASC NULLS FIRST, yk DESC NULLS LAST
 """
+
+RATINGS_FEED_HEALTH_SQL = """
+WITH r AS (SELECT rating_id, received_at, count(*) AS copies FROM book_ratings GROUP BY 1, 2),
+f AS (SELECT rating_id, min(received_at) AS first_at FROM r GROUP BY 1)
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, CAST(sum(copies) AS BIGINT) AS rows,
+  CAST(sum(copies - 1) AS BIGINT) AS exact_repeats, count(*) FILTER (WHERE received_at > first_at) AS resent
+FROM r JOIN f USING (rating_id) GROUP BY 1
+"""

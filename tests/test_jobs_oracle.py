@@ -20,15 +20,16 @@ JOBS = {
              "store_counts_zero_filled", "capital_distance", "top_cities_per_state",
              "gdp_scale_anomalies", "city_null_profile", "duplicate_city_rows", "national_rollup",
              "state_sector_mix", "rural_urban_breakdown", "tourism_region_summary",
-             "idhm_weighted_by_state", "banks_per_100k", "restatement_impact", "city_stats_ingest"],
+             "idhm_weighted_by_state", "banks_per_100k", "restatement_impact", "city_stats_ingest",
+             "city_ingest_quality"],
     ratings: ["rating_breakdown", "rating_breakdown_all_policies", "top_rated_count_by_lang",
               "top_rated_count_by_year", "top_rated_share_by_lang", "rating_distribution_by_lang",
               "title_average_rating", "top_titles_by_ratings", "reader_activity",
               "ratings_by_year_lang_cube", "book_ratings_row_count", "late_ratings_report",
-              "ratings_by_main_author", "five_star_ratings"],
+              "ratings_by_main_author", "five_star_ratings", "ratings_feed_health"],
     catalogue: ["main_author", "books_per_main_author", "author_book_counts", "coauthor_pairs",
                 "catalogue_duplicate_isbns", "books_by_publication_year", "publisher_rating_summary",
-                "language_code_summary", "book_catalogue_ingest"],
+                "language_code_summary", "book_catalogue_ingest", "catalogue_parse_quality"],
 }
 JOB_FUNCTIONS = {"post_office_rates": "post_office_rates_job", "region_reports_all_policies": "region_reports_all_policies"}
 ORDERED = {"rating_breakdown", "top_rated_count_by_lang", "top_rated_count_by_year", "state_profile_preview"}

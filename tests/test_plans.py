@@ -21,15 +21,15 @@ LAZY_JOBS = {
              "gdp_scale_anomalies", "city_null_profile", "duplicate_city_rows", "national_rollup",
              "state_sector_mix", "rural_urban_breakdown", "tourism_region_summary",
              "idhm_weighted_by_state", "banks_per_100k", "restatement_impact",
-             "gdp_capita_quantiles_approx"],
+             "gdp_capita_quantiles_approx", "city_ingest_quality"],
     ratings: ["top_rated_count_by_lang", "top_rated_count_by_year", "top_rated_share_by_lang",
               "rating_distribution_by_lang", "title_average_rating", "top_titles_by_ratings",
               "reader_activity", "approx_distinct_reader_titles", "approx_title_counts",
               "ratings_by_year_lang_cube", "book_ratings_row_count", "late_ratings_report",
-              "ratings_by_main_author", "five_star_ratings"],
+              "ratings_by_main_author", "five_star_ratings", "ratings_feed_health"],
     catalogue: ["main_author", "books_per_main_author", "author_book_counts", "coauthor_pairs",
                 "catalogue_duplicate_isbns", "books_by_publication_year", "publisher_rating_summary",
-                "language_code_summary"],
+                "language_code_summary", "catalogue_parse_quality"],
 }
 CASES = [(m, n) for m, names in LAZY_JOBS.items() for n in names]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
