@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROW = "__row"
+_ORDER = "__order"
 
 
 def pick_per_key(
@@ -32,9 +33,9 @@ def pick_per_key(
     values themselves: the same input always gives the same rows.
     """
     keep = [c for c in (columns if columns is not None else df.columns) if c not in keys]
-    ordering = [o.alias(f"{_ROW}{i}") for i, o in enumerate(order)]
-    chosen = F.min(F.struct(*ordering, *[F.col(c) for c in keep])).alias(_ROW)
-    return df.groupBy(*keys).agg(chosen).select(*keys, *[F.col(f"{_ROW}.{c}").alias(c) for c in keep])
+    ordering = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]).alias(_ORDER)
+    chosen = F.min(F.struct(ordering, *keep)).alias(_ROW)
+    return df.groupBy(*keys).agg(chosen).select(*keys, f"{_ROW}.*").drop(_ORDER)
 
 
 def current_city_rows(cities: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
