@@ -4,7 +4,8 @@
     python -m reportkit.cli ingest-catalogue --input IN --output OUT
 
 ``OUT/table`` receives the clean rows and ``OUT/quarantine`` the rows or
-values that did not parse; the row counts are printed as JSON.
+values that did not parse (neither may exist yet); the row counts are printed
+as JSON.
 """
 
 from __future__ import annotations

@@ -161,15 +161,15 @@ def catalogue_parse_quality(spark: SparkSession, base: str) -> DataFrame:
 def ingest_catalogue(spark: SparkSession, source: str, table: str, quarantine: str) -> dict[str, int]:
     """Type the catalogue at ``source`` into ``table``; unparseable values go to ``quarantine``.
 
-    Both outputs come from one cached pass over the distinct books. Returns the
-    number of books written and of values quarantined.
+    Both outputs come from one cached pass over the distinct books and must not
+    exist yet. Returns the number of books written and of values quarantined.
     """
     raw = spark.read.schema(BOOK_CATALOGUE_SCHEMA).parquet(source)
     with materialize(type_catalogue(raw), Reuse.CACHE) as typed:
-        typed.drop("rejects").write.mode("overwrite").parquet(table)
+        typed.drop("rejects").write.parquet(table)
         (typed.select("book_id", F.explode("rejects").alias("r"))
          .select("book_id", "r.column_name", "r.value")
-         .write.mode("overwrite").parquet(quarantine))
+         .write.parquet(quarantine))
     return {"books": spark.read.parquet(table).count(),
             "quarantined": spark.read.parquet(quarantine).count()}
 

@@ -272,14 +272,14 @@ def ingest_cities(spark: SparkSession, source: str, table: str, quarantine: str)
 
     Clean rows keep every delivered column unchanged plus ``gdp`` and
     ``area_km2``; quarantined rows keep every delivered column plus
-    ``failing_column``. Both outputs come from one cached pass. Returns both
-    row counts; together they equal the input rows.
+    ``failing_column``. Both outputs come from one cached pass and must not
+    exist yet. Returns both row counts; together they equal the input rows.
     """
     raw = spark.read.schema(CITY_STATS_SCHEMA).parquet(source)
     with materialize(split_parseable(raw), Reuse.CACHE) as split:
-        split.filter(F.col("failing").isNull()).drop("failing").write.mode("overwrite").parquet(table)
+        split.filter(F.col("failing").isNull()).drop("failing").write.parquet(table)
         (split.filter(F.col("failing").isNotNull()).drop("gdp", "area_km2")
-         .withColumnRenamed("failing", "failing_column").write.mode("overwrite").parquet(quarantine))
+         .withColumnRenamed("failing", "failing_column").write.parquet(quarantine))
     return {"clean": spark.read.parquet(table).count(),
             "quarantined": spark.read.parquet(quarantine).count()}
 

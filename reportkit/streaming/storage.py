@@ -1,20 +1,22 @@
-"""Idempotent storage for micro-batch outputs.
-
-These layouts make a Structured Streaming job exactly-once with
-``foreachBatch`` on plain Parquet:
-
-* ``BatchPartitionedTable`` -- each micro-batch writes its rows into its own
-  ``batch_id=N`` folder in overwrite mode. When a batch is replayed after a
-  stop (same ``batch_id``), it replaces its own folder, so nothing is doubled.
-  Readers see every batch, or only batches before ``N``.
-* ``VersionedTable`` -- a table with one row per key, kept as numbered
-  versions. Version ``N`` is built from the latest committed version before
-  ``N`` plus the batch, written in overwrite mode, then recorded in a small
-  commit log. A replayed batch rebuilds the same version from the same input.
-* ``PartitionedVersionedTable`` -- the same, split into hash partitions with a
+"""Append-only, replay-safe storage for micro-batch outputs.
+
+Every write goes to a fresh ``attempt=<id>`` folder and becomes visible only
+once its row is appended to a small commit log; readers take, per batch or
+version, the latest committed attempt. A batch replayed after a stop writes a
+new attempt that supersedes the old one, so nothing is doubled and no folder
+is ever deleted or overwritten. Three layouts make a Structured Streaming job
+exactly-once with ``foreachBatch`` on plain Parquet:
+
+* ``BatchPartitionedTable`` -- the rows of micro-batch ``N`` under
+  ``batch_id=N``; readers see every batch, or only batches before ``N``.
+* ``VersionedTable`` -- a table with one row per key kept as numbered
+  versions; version ``N`` is built from the latest committed version before
+  ``N`` plus the batch.
+* ``PartitionedVersionedTable`` -- the same split into hash partitions with a
   versioned manifest, so a batch rewrites only the partitions it touches.
-* ``RunningTotals`` -- additive totals per key on top of two batch-partitioned
-  tables: the changes of each batch and the updated totals it emitted.
+
+``RunningTotals`` keeps additive totals per key on top of two batch-partitioned
+tables: the changes of each batch and the updated totals it emitted.
 
 All live in folders the caller names (under the shared checkpoint folder on a
 cluster), never on one machine's local disk.
@@ -22,6 +24,7 @@ cluster), never on one machine's local disk.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,26 +32,70 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 _INIT_BATCH = -1
 
 
+class CommitLog:
+    """Which attempt of each batch or version is the live one."""
+
+    SCHEMA = T.StructType([T.StructField("entry", T.LongType()), T.StructField("attempt", T.StringType()),
+                           T.StructField("committed_at", T.TimestampType())])
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        spark.createDataFrame([], self.SCHEMA).write.mode("ignore").parquet(path)
+
+    def commit(self, entry: int, attempt: str) -> None:
+        row = self.spark.range(1).select(F.lit(entry).cast("long").alias("entry"), F.lit(attempt).alias("attempt"),
+                                         F.current_timestamp().alias("committed_at"))
+        row.write.mode("append").parquet(self.path)
+
+    def live(self) -> DataFrame:
+        """``entry, attempt``: the latest committed attempt of every entry."""
+        log = self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        latest = F.max_by("attempt", F.struct("committed_at", "attempt"))
+        return log.groupBy("entry").agg(latest.alias("attempt"))
+
+    def attempt_of(self, entry: int) -> str | None:
+        row = self.live().filter(F.col("entry") == entry).first()
+        return row.attempt if row else None
+
+    def latest_entry(self, before: int | None = None) -> int | None:
+        log = self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        if before is not None:
+            log = log.filter(F.col("entry") < before)
+        return log.agg(F.max("entry")).first()[0]
+
+
+def _new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
 class BatchPartitionedTable:
-    """Rows appended per micro-batch into ``batch_id=N`` folders, replay-safe."""
+    """Rows appended per micro-batch under ``batch_id=N/attempt=A``, replay-safe."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        # An empty marker partition lets readers open the table before the first batch.
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.path}/{BATCH_COLUMN}={_INIT_BATCH}")
+        self.log = CommitLog(spark, f"{self.path}/_commits")
+        # An uncommitted, empty marker lets readers open the table before the first batch.
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(
+            f"{self.path}/{BATCH_COLUMN}={_INIT_BATCH}/{ATTEMPT_COLUMN}=none")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        attempt = _new_attempt()
+        rows.select(*self.schema.fieldNames()).write.parquet(
+            f"{self.path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+        self.log.commit(batch_id, attempt)
 
     def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
-        schema = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+        schema = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType()),
+                                                    T.StructField(ATTEMPT_COLUMN, T.StringType())])
         df = self.spark.read.schema(schema).parquet(self.path).filter(F.col(BATCH_COLUMN) > _INIT_BATCH)
         if before is not None:
             df = df.filter(F.col(BATCH_COLUMN) < before)
+        live = self.log.live().select(F.col("entry").alias(BATCH_COLUMN), ATTEMPT_COLUMN)
+        df = df.join(live, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
         return df if with_batch else df.drop(BATCH_COLUMN)
 
 
@@ -58,20 +105,17 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  combine: Callable[[DataFrame], DataFrame]):
         self.spark, self.path, self.schema, self.combine = spark, path.rstrip("/"), schema, combine
-        self._log_schema = T.StructType([T.StructField("version", T.LongType())])
-        spark.createDataFrame([], self._log_schema).write.mode("ignore").parquet(f"{self.path}/_log")
+        self.log = CommitLog(spark, f"{self.path}/_log")
 
     def latest_version(self, before: int | None = None) -> int | None:
-        log = self.spark.read.schema(self._log_schema).parquet(f"{self.path}/_log")
-        if before is not None:
-            log = log.filter(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
+        return self.log.latest_entry(before)
 
     def read(self, version: int | None = None) -> DataFrame:
         version = self.latest_version() if version is None else version
-        if version is None:
+        attempt = None if version is None else self.log.attempt_of(version)
+        if attempt is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}/{ATTEMPT_COLUMN}={attempt}")
 
     def merge(self, rows: DataFrame, version: int) -> DataFrame:
         """Write version ``version`` = ``combine(previous version ∪ rows)``; return it."""
@@ -81,55 +125,21 @@ class VersionedTable:
         return self.read(version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        """Write ``rows`` as version ``version`` and commit it."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        self.spark.createDataFrame([(version,)], self._log_schema).write.mode("append").parquet(
-            f"{self.path}/_log")
-
-
-class RunningTotals:
-    """Additive totals per key, updated by micro-batches and emitted after each one.
-
-    Each batch writes its changes (per key, additive measures) and the updated
-    totals of the keys it touched, both into ``batch_id=N`` folders, so a
-    replayed batch rewrites rather than adds. ``totals()`` gives the totals
-    after every batch so far.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
-        self.keys = keys
-        self.changes = BatchPartitionedTable(spark, f"{path}/changes", schema)
-        self.updates = BatchPartitionedTable(spark, f"{path}/updates", schema)
-        self.measures = [f for f in schema.fieldNames() if f not in keys]
-
-    def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store this batch's changes; emit and return the updated totals of the keys it touched."""
-        self.changes.write(changes, batch_id)
-        stored = self.changes.read(with_batch=True)
-        touched = stored.filter(F.col(BATCH_COLUMN) == batch_id).select(*self.keys).distinct().alias("t")
-        so_far = stored.filter(F.col(BATCH_COLUMN) <= batch_id).alias("s")
-        # Keys match null-safely: a NULL key is a group of its own.
-        same_key = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in self.keys]
-        updated = self._sum(so_far.join(touched, same_key, "left_semi"))
-        self.updates.write(updated, batch_id)
-        return updated
-
-    def totals(self) -> DataFrame:
-        return self._sum(self.changes.read())
-
-    def _sum(self, df: DataFrame) -> DataFrame:
-        return df.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+        """Write ``rows`` as a new attempt of version ``version`` and commit it."""
+        attempt = _new_attempt()
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/v={version}/{ATTEMPT_COLUMN}={attempt}")
+        self.log.commit(version, attempt)
 
 
 class PartitionedVersionedTable:
     """A keyed table split into hash partitions, rewritten only where a batch lands.
 
-    Rows live in ``v=N/part=P`` folders; a manifest (one row per partition:
-    ``part, version``) says which version holds each partition's current
-    rows, and is itself versioned with a commit log. ``merge`` reads the
+    Rows live in ``v=N/attempt=A/part=P`` folders; a manifest (one row per
+    partition: ``part, folder``) says which folder holds each partition's
+    current rows, and is itself a versioned table. ``merge`` reads the
     partitions a batch touches, combines them with the batch, writes only
-    those partitions as version ``N`` and commits a new manifest; untouched
-    partitions keep their files. A replayed batch rebuilds the same version.
+    those partitions and commits a new manifest; untouched partitions keep
+    their files.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str,
@@ -138,21 +148,20 @@ class PartitionedVersionedTable:
         self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, key
         self.partition_of, self.combine, self.partitions = partition_of, combine, partitions
         self._manifest_schema = T.StructType([T.StructField("part", T.IntegerType()),
-                                              T.StructField("version", T.LongType())])
-        self._log = VersionedTable(spark, f"{self.path}/_manifest", self._manifest_schema, lambda df: df)
+                                              T.StructField("folder", T.StringType())])
+        self._manifests = VersionedTable(spark, f"{self.path}/_manifest", self._manifest_schema, lambda df: df)
 
     def _part(self) -> Column:
         return F.pmod(F.xxhash64(self.partition_of()), F.lit(self.partitions)).cast("int")
 
-    def _manifest(self, before: int | None = None) -> dict[int, int]:
-        version = self._log.latest_version(before=before)
+    def _manifest(self, before: int | None = None) -> dict[int, str]:
+        version = self._manifests.latest_version(before=before)
         if version is None:
             return {}
-        return {r.part: r.version for r in self._log.read(version).collect()}
+        return {r.part: r.folder for r in self._manifests.read(version).collect()}
 
-    def _read(self, manifest: dict[int, int], parts: set[int] | None = None) -> DataFrame:
-        paths = [f"{self.path}/v={v}/part={p}" for p, v in sorted(manifest.items())
-                 if parts is None or p in parts]
+    def _read(self, manifest: dict[int, str], parts: set[int] | None = None) -> DataFrame:
+        paths = [f"{folder}/part={p}" for p, folder in sorted(manifest.items()) if parts is None or p in parts]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -173,11 +182,44 @@ class PartitionedVersionedTable:
         touched = {r[0] for r in batch.select(self._part()).union(moved.select(self._part()))
                    .distinct().collect()}
         merged = self.combine(self._read(manifest, touched).unionByName(batch))
-        out = merged.withColumn("part", self._part())
-        out.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/v={version}")
-        written = {r[0] for r in self.spark.read.parquet(f"{self.path}/v={version}")
-                   .select("part").distinct().collect()} if touched else set()
-        kept = {p: v for p, v in manifest.items() if p not in touched}
-        kept.update({p: version for p in written})
-        self._log.replace(self.spark.createDataFrame(sorted(kept.items()), self._manifest_schema), version)
+        folder = f"{self.path}/v={version}/{ATTEMPT_COLUMN}={_new_attempt()}"
+        merged.withColumn("part", self._part()).write.partitionBy("part").parquet(folder)
+        written = {r[0] for r in self.spark.read.parquet(folder).select("part").distinct().collect()}
+        kept = {p: f for p, f in manifest.items() if p not in touched}
+        kept.update({p: folder for p in written})
+        self._manifests.replace(self.spark.createDataFrame(sorted(kept.items()), self._manifest_schema), version)
         return self.read()
+
+
+class RunningTotals:
+    """Additive totals per key, updated by micro-batches and emitted after each one.
+
+    Each batch writes its changes (per key, additive measures) and the updated
+    totals of the keys it touched; a replayed batch supersedes its earlier
+    attempt rather than adding to it. ``totals()`` gives the totals after every
+    batch so far.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
+        self.keys = keys
+        self.changes = BatchPartitionedTable(spark, f"{path}/changes", schema)
+        self.updates = BatchPartitionedTable(spark, f"{path}/updates", schema)
+        self.measures = [f for f in schema.fieldNames() if f not in keys]
+
+    def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store this batch's changes; emit and return the updated totals of the keys it touched."""
+        self.changes.write(changes, batch_id)
+        stored = self.changes.read(with_batch=True)
+        touched = stored.filter(F.col(BATCH_COLUMN) == batch_id).select(*self.keys).distinct().alias("t")
+        so_far = stored.filter(F.col(BATCH_COLUMN) <= batch_id).alias("s")
+        # Keys match null-safely: a NULL key is a group of its own.
+        same_key = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in self.keys]
+        updated = self._sum(so_far.join(touched, same_key, "left_semi"))
+        self.updates.write(updated, batch_id)
+        return updated
+
+    def totals(self) -> DataFrame:
+        return self._sum(self.changes.read())
+
+    def _sum(self, df: DataFrame) -> DataFrame:
+        return df.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])

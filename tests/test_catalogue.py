@@ -18,7 +18,7 @@ def _books(spark, base):
     rows = [(i, f"T{i}", a) + (None,) * 9 for i, a in enumerate(AUTHORS)]
     rows.append(rows[0])  # an exported-twice record
     df = spark.createDataFrame(rows, BOOK_CATALOGUE_SCHEMA)
-    df.write.mode("overwrite").parquet(f"{base}/book_catalogue.parquet")
+    df.write.parquet(f"{base}/book_catalogue.parquet")
 
 
 def _names(authors):
