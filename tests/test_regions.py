@@ -17,7 +17,11 @@ PROFILE_TYPES = {"state": "string", "capital": "string", "gdp_2016": "double", "
 
 
 def _profile(spark, rows):
-    """A state profile holding the given measures; every other column is NULL."""
+    """A state profile holding the given measures; every other column is NULL.
+
+    The measures below are made-up state totals chosen so the expected rates
+    can be worked out by hand.
+    """
     schema = ", ".join(f"{c} {PROFILE_TYPES.get(c, 'long')}" for c in regions.PROFILE_COLUMNS)
     full = [tuple(r.get(c) for c in regions.PROFILE_COLUMNS) for r in rows]
     return spark.createDataFrame(full, schema)
@@ -90,6 +94,7 @@ def test_ties_go_to_the_smaller_state(spark):
 
 
 def _city(**values):
+    """A made-up city delivery with the given values and every other column NULL."""
     base = {f.name: None for f in CITY_STATS_SCHEMA.fields}
     base.update(reference_year=2016, delivered_at=dt.datetime(2026, 1, 1), source_file="f.csv")
     base.update(values)

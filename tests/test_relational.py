@@ -11,17 +11,19 @@ from reportkit.operators.relational import count_by, leading_value, top_k, top_k
 
 
 def test_capital_rule(spark):
-    rows = [("S1", "Zeta", 1, 1), ("S1", "Alpha", 0, 2), ("S1", "Beta", None, 3),   # one flagged city
-            ("S2", "Omega", 1, 4), ("S2", "Delta", 1, 5),                             # two flagged cities
-            ("S3", "Kappa", None, 6), ("S3", "Iota", 0, 7),                           # NULL below 0
-            ("S4", "Nu", None, 8), ("S4", "Mu", None, 9)]                             # only NULL flags
+    # Made-up cities of four made-up states.
+    rows = [("AA", "Zeta", 1, 1), ("AA", "Alpha", 0, 2), ("AA", "Beta", None, 3),   # one flagged city
+            ("BB", "Omega", 1, 4), ("BB", "Delta", 1, 5),                             # two flagged cities
+            ("CC", "Kappa", None, 6), ("CC", "Iota", 0, 7),                           # NULL below 0
+            ("DD", "Nu", None, 8), ("DD", "Mu", None, 9)]                             # only NULL flags
     df = spark.createDataFrame(rows, "state string, city string, is_capital int, city_code long")
     got = dict(df.groupBy("state").agg(leading_value("city", "is_capital", "city_code").alias("c")).collect())
-    assert got == {"S1": "Zeta", "S2": "Delta", "S3": "Iota", "S4": "Mu"}
+    assert got == {"AA": "Zeta", "BB": "Delta", "CC": "Iota", "DD": "Mu"}
 
 
 def test_current_row_rule(spark):
     t = dt.datetime
+    # Made-up deliveries of three cities.
     rows = [(1, 2016, t(2026, 1, 1), "a.csv", 10), (1, 2016, t(2026, 2, 1), "b.csv", 11),  # later wins
             (1, 2015, t(2026, 3, 1), "c.csv", 12),                                       # stale year loses
             (2, 2016, t(2026, 1, 1), "z.csv", 20), (2, 2016, t(2026, 1, 1), "y.csv", 21),  # smaller file
@@ -34,6 +36,7 @@ def test_current_row_rule(spark):
 
 def test_first_receipt(spark):
     t = dt.datetime
+    # Made-up receipts of two ratings.
     rows = [(7, 5, t(2026, 1, 2)), (7, 4, t(2026, 1, 1)), (8, 3, t(2026, 1, 1)), (8, 3, t(2026, 1, 1))]
     df = spark.createDataFrame(rows, "rating_id long, rating int, received_at timestamp")
     got = {r.rating_id: r.rating for r in first_receipts(df, ["rating"]).collect()}
