@@ -19,8 +19,8 @@ PROFILE_TYPES = {"state": "string", "capital": "string", "gdp_2016": "double", "
 def _profile(spark, rows):
     """A state profile holding the given measures; every other column is NULL.
 
-    The measures below are made-up state totals chosen so the expected rates
-    can be worked out by hand.
+    The measures below are state totals whose truncated rates can be worked
+    out by hand.
     """
     schema = ", ".join(f"{c} {PROFILE_TYPES.get(c, 'long')}" for c in regions.PROFILE_COLUMNS)
     full = [tuple(r.get(c) for c in regions.PROFILE_COLUMNS) for r in rows]
