@@ -9,7 +9,7 @@ jobs receive their inputs:
 * ``schema=...`` -- a declared schema, the one to use at scale because it skips
   the inference pass and cannot drift with the data.
 
-Headers keep awkward names (``WAL-MART``, ``IBGE_60+``, `` GVA_TOTAL ``) as
+Headers keep awkward names (``SHOP-COUNT``, ``AGE_60+``, `` VALUE_TOTAL ``) as
 they are; rename them straight after the scan, because such names do not parse
 inside SQL text.
 """

@@ -10,7 +10,7 @@ from reportkit.functions.parsing import parse_grouped_number
 from reportkit.sources.delimited import read_delimited, write_delimited
 
 # A made-up extract in the regional layout: ';' separated, 'null' for missing values.
-EXTRACT = """CITY;STATE;CAPITAL;IBGE_60+;WAL-MART; GVA_TOTAL ;AREA
+EXTRACT = """CITY;STATE;CAPITAL;AGE_60+;SHOP-COUNT; VALUE_TOTAL ;AREA
 Abadia;GO;0;12;null;1.5;147.26
 Abadiania;GO;null;7;;2.25;1,045.13
 """
@@ -21,11 +21,11 @@ def test_inferred_scan_keeps_names_and_nulls(spark, scratch):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(EXTRACT)
     df = read_delimited(spark, path, sep=";", null="null", infer=True)
-    assert df.columns == ["CITY", "STATE", "CAPITAL", "IBGE_60+", "WAL-MART", " GVA_TOTAL ", "AREA"]
+    assert df.columns == ["CITY", "STATE", "CAPITAL", "AGE_60+", "SHOP-COUNT", " VALUE_TOTAL ", "AREA"]
     types = dict(df.dtypes)
-    assert types["CAPITAL"] == "int" and types[" GVA_TOTAL "] == "double" and types["AREA"] == "string"
+    assert types["CAPITAL"] == "int" and types[" VALUE_TOTAL "] == "double" and types["AREA"] == "string"
     rows = df.orderBy("CITY").collect()
-    assert rows[0]["WAL-MART"] is None and rows[1]["WAL-MART"] is None and rows[1]["CAPITAL"] is None
+    assert rows[0]["SHOP-COUNT"] is None and rows[1]["SHOP-COUNT"] is None and rows[1]["CAPITAL"] is None
     area = df.select(parse_grouped_number(F.col("AREA")).alias("a")).orderBy("a").collect()
     assert [r.a for r in area] == [Decimal("147.26"), Decimal("1045.13")]
 
