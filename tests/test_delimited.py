@@ -11,8 +11,8 @@ from reportkit.sources.delimited import read_delimited, write_delimited
 
 # A made-up extract in the regional layout: ';' separated, 'null' for missing values.
 EXTRACT = """CITY;STATE;CAPITAL;AGE_60+;SHOP-COUNT; VALUE_TOTAL ;AREA
-Abadia;GO;0;12;null;1.5;147.26
-Abadiania;GO;null;7;;2.25;1,045.13
+Alder;XA;0;12;null;1.5;147.26
+Birchfield;XA;null;7;;2.25;1,045.13
 """
 
 
