@@ -1,7 +1,7 @@
 """Pick one row per key by an ordering, as a single aggregation.
 
 Picking "the newest delivery of each city" or "the first receipt of each
-rating" is written as ``groupBy(key).agg(min_by(struct(row), struct(order)))``
+rating" is written as ``groupBy(key).agg(min(struct(order..., row...)))``
 rather than a window: the aggregate runs map-side first (partial aggregation),
 so a key that holds a large share of all rows is reduced inside each map task
 before the shuffle and never lands whole in one task.

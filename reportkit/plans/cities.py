@@ -227,11 +227,12 @@ def restatement_impact(spark: SparkSession, base: str) -> DataFrame:
     on ``city_code``.
     """
     cities = city_stats(spark, base).select("city_code", "state", "pop_gdp", *CURRENT_ORDER_COLUMNS)
-    current_order = F.struct(-F.col("reference_year").cast("long"), -F.unix_micros("delivered_at"),
-                             F.col("source_file"))
+    current = F.struct((-F.col("reference_year").cast("long")).alias("o1"),
+                       (-F.unix_micros("delivered_at")).alias("o2"), F.col("source_file").alias("o3"),
+                       "state", "delivered_at", "pop_gdp")
     per_city = cities.groupBy("city_code").agg(
-        F.min_by(F.struct("delivered_at", "pop_gdp"), F.col("delivered_at")).alias("first"),
-        F.min_by(F.struct("state", "delivered_at", "pop_gdp"), current_order).alias("cur"))
+        F.min(F.struct("delivered_at", "pop_gdp")).alias("first"),
+        F.min(current).alias("cur"))
     per_state = per_city.groupBy(F.col("cur.state").alias("state")).agg(
         F.count("*").alias("cities"),
         F.count_if(F.col("cur.delivered_at") != F.col("first.delivered_at")).alias("restated"),

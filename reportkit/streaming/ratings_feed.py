@@ -7,9 +7,10 @@ micro-batches with ``foreachBatch``:
 * within a batch, each ``rating_id`` keeps its earliest ``received_at`` row;
 * a left anti join against the ids stored by earlier batches drops repeats
   delivered again later, so each rating counts once across the whole stream;
-* every output of batch ``N`` is written into its own ``batch_id=N`` folder in
-  overwrite mode, so a batch replayed after a stop replaces its own output and
-  the stream checkpoint makes the whole job exactly-once.
+* every output of batch ``N`` is written as a new attempt under
+  ``batch_id=N`` and committed in a log, so a batch replayed after a stop
+  supersedes its own earlier output and the stream checkpoint makes the whole
+  job exactly-once.
 
 ``watermarked_hourly_counts`` is the one job that uses Spark's own streaming
 state instead: a watermark on ``rated_at`` finalises hourly windows and drops
