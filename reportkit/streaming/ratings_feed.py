@@ -5,8 +5,9 @@ landing folder as a stream with the declared schema and processes it in
 micro-batches with ``foreachBatch``:
 
 * within a batch, each ``rating_id`` keeps its earliest ``received_at`` row;
-* a left anti join against the ids stored by earlier batches drops repeats
-  delivered again later, so each rating counts once across the whole stream;
+* ids already stored by earlier batches are found with a semi join of the
+  stored ids against the batch's ids and dropped, so each rating counts once
+  across the whole stream;
 * every output of batch ``N`` is written as a new attempt under
   ``batch_id=N`` and committed in a log, so a batch replayed after a stop
   supersedes its own earlier output and the stream checkpoint makes the whole
@@ -59,10 +60,17 @@ class FirstReceipts:
         self.table = BatchPartitionedTable(spark, path, BOOK_RATINGS_SCHEMA)
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's first receipts of ids not seen before; return what was stored."""
-        earliest = first_receipts(batch)
-        seen = self.table.read(before=batch_id).select("rating_id")
-        self.table.write(earliest.join(seen, "rating_id", "left_anti"), batch_id)
+        """Store the batch's first receipts of ids not seen before; return what was stored.
+
+        The stored ids are semi-joined with the batch's ids first: that side is
+        batch-sized, so adaptive execution can broadcast it and the stored ids
+        are only scanned, never shuffled. The anti join that follows is
+        between two batch-sized sides.
+        """
+        with materialize(first_receipts(batch), Reuse.CACHE) as earliest:
+            stored = self.table.read(before=batch_id).select("rating_id")
+            seen = stored.join(earliest.select("rating_id"), "rating_id", "left_semi")
+            self.table.write(earliest.join(seen, "rating_id", "left_anti"), batch_id)
         return self.table.read(with_batch=True).filter(F.col("batch_id") == batch_id).drop("batch_id")
 
     def read(self) -> DataFrame:
