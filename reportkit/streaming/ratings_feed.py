@@ -70,8 +70,7 @@ class FirstReceipts:
         with materialize(first_receipts(batch), Reuse.CACHE) as earliest:
             stored = self.table.read(before=batch_id).select("rating_id")
             seen = stored.join(earliest.select("rating_id"), "rating_id", "left_semi")
-            self.table.write(earliest.join(seen, "rating_id", "left_anti"), batch_id)
-        return self.table.read(with_batch=True).filter(F.col("batch_id") == batch_id).drop("batch_id")
+            return self.table.write(earliest.join(seen, "rating_id", "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -82,11 +82,13 @@ class BatchPartitionedTable:
         spark.createDataFrame([], schema).write.mode("ignore").parquet(
             f"{self.path}/{BATCH_COLUMN}={_INIT_BATCH}/{ATTEMPT_COLUMN}=none")
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write ``rows`` as a new attempt of batch ``batch_id``, commit it and return what was written."""
         attempt = _new_attempt()
-        rows.select(*self.schema.fieldNames()).write.parquet(
-            f"{self.path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+        folder = f"{self.path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}"
+        rows.select(*self.schema.fieldNames()).write.parquet(folder)
         self.log.commit(batch_id, attempt)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
         schema = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType()),
@@ -208,10 +210,9 @@ class RunningTotals:
 
     def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store this batch's changes; emit and return the updated totals of the keys it touched."""
-        self.changes.write(changes, batch_id)
-        stored = self.changes.read(with_batch=True)
-        touched = stored.filter(F.col(BATCH_COLUMN) == batch_id).select(*self.keys).distinct().alias("t")
-        so_far = stored.filter(F.col(BATCH_COLUMN) <= batch_id).alias("s")
+        written = self.changes.write(changes, batch_id)
+        touched = written.select(*self.keys).distinct().alias("t")
+        so_far = self.changes.read(with_batch=True).filter(F.col(BATCH_COLUMN) <= batch_id).alias("s")
         # Keys match null-safely: a NULL key is a group of its own.
         same_key = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in self.keys]
         updated = self._sum(so_far.join(touched, same_key, "left_semi"))
