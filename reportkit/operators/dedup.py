@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _ROW = "__row"
 _ORDER = "__order"
@@ -55,12 +56,24 @@ def first_city_rows(cities: DataFrame, columns: Sequence[str] | None = None) ->
     return pick_per_key(cities, ["city_code"], [F.unix_micros("delivered_at")], columns)
 
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
+
+
 def first_receipts(ratings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each ``rating_id`` once, from its earliest ``received_at`` row.
 
     Pass only the ``columns`` a consumer needs: they are all that is shuffled.
+    Rows that share ``rating_id`` and ``received_at`` are copies, so when every
+    carried column is fixed-width each one is taken with its own
+    ``min_by(column, received_at)``: the buffers stay fixed-width and Spark
+    keeps a hash aggregation instead of sorting every map partition.
     """
-    return pick_per_key(ratings, ["rating_id"], [F.col("received_at")], columns)
+    keep = [c for c in (columns if columns is not None else ratings.columns) if c != "rating_id"]
+    types = {f.name: f.dataType for f in ratings.schema.fields}
+    if keep and all(isinstance(types[c], _FIXED_WIDTH) for c in keep):
+        picks = [F.min_by(c, "received_at").alias(c) if c != "received_at" else F.min(c).alias(c) for c in keep]
+        return ratings.groupBy("rating_id").agg(*picks)
+    return pick_per_key(ratings, ["rating_id"], [F.col("received_at")], keep)
 
 
 def distinct_books(catalogue: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
