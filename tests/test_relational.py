@@ -70,3 +70,20 @@ def test_count_by_orders_nulls(spark):
 def test_union_all_keeps_duplicates(spark):
     df = spark.createDataFrame([(1,)], "x int")
     assert union_all(df, df, df).count() == 3
+
+
+def test_fixed_width_first_receipts_equal_the_struct_pick(spark, data_root):
+    import os
+
+    from reportkit.operators.dedup import pick_per_key
+    from reportkit.sources.tables import book_ratings
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_root, "sf0.01")
+    feed = book_ratings(spark, folder)
+    cols = ["rating", "year", "rated_at"]
+    fast = first_receipts(feed, cols)
+    general = pick_per_key(feed, ["rating_id"], [F.col("received_at")], cols)
+    assert "HashAggregate" in fast._jdf.queryExecution().executedPlan().toString()
+    assert fast.exceptAll(general).count() == 0 and general.exceptAll(fast).count() == 0
