@@ -22,6 +22,7 @@ COMMANDS = {"ingest-cities": ingest_cities, "ingest-catalogue": ingest_catalogue
 
 
 def main(argv: list[str] | None = None) -> dict[str, int]:
+    """Run one ingest command; return and print its row counts."""
     parser = argparse.ArgumentParser(prog="reportkit", description=__doc__.splitlines()[0])
     parser.add_argument("command", choices=sorted(COMMANDS))
     parser.add_argument("--input", required=True, help="Parquet deliveries to read")

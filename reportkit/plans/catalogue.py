@@ -39,6 +39,7 @@ def main_author(spark: SparkSession, base: str) -> DataFrame:
 
 
 def books_per_main_author(spark: SparkSession, base: str) -> DataFrame:
+    """Books per main author (authors up to the first hyphen), each book_id once."""
     books = with_main_author(distinct_books(book_catalogue(spark, base), ["authors"]))
     return books.groupBy("main_author").agg(F.count("*").alias("books"))
 
@@ -71,6 +72,7 @@ def coauthor_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalogue_duplicate_isbns(spark: SparkSession, base: str) -> DataFrame:
+    """ISBN-13 values (trimmed) shared by two or more books, with how many and the id range."""
     books = distinct_books(book_catalogue(spark, base), ["isbn13"])
     isbn = F.regexp_replace("isbn13", r"^\s+|\s+$", "")
     keyed = books.select("book_id", isbn.alias("isbn13")).filter(F.col("isbn13") != "")
@@ -81,12 +83,14 @@ def catalogue_duplicate_isbns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def books_by_publication_year(spark: SparkSession, base: str) -> DataFrame:
+    """Books per year of a valid M/D/YYYY publication date; NULL year for missing or invalid dates."""
     books = distinct_books(book_catalogue(spark, base), ["publication_date"])
     years = books.select(F.year(parse_month_day_year("publication_date")).alias("year"))
     return years.groupBy("year").agg(F.count("*").alias("books"))
 
 
 def publisher_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per publisher: books, total ratings and the ratings-weighted average rating."""
     books = distinct_books(book_catalogue(spark, base), ["publisher", "average_rating", "ratings_count"])
     typed = books.select(
         "publisher",
@@ -101,6 +105,7 @@ def publisher_rating_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def language_code_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per language code as stored: books and the mean of positive page counts."""
     books = distinct_books(book_catalogue(spark, base), ["language_code", "num_pages"])
     pages = parse_unsigned_int("num_pages")
     return books.groupBy("language_code").agg(

@@ -65,22 +65,26 @@ def capitals(current: DataFrame, carry: list[str] | None = None) -> DataFrame:
 
 
 def state_capital(spark: SparkSession, base: str) -> DataFrame:
+    """Each state's capital by the flag rule, its flag, and how many current cities are flagged."""
     current = current_cities(spark, base, ["city", "state", "is_capital"])
     return capitals(current)
 
 
 def city_gdp_parsed(spark: SparkSession, base: str) -> DataFrame:
+    """Every delivered row with its GDP text parsed as a decimal-comma or decimal-dot number."""
     cities = city_stats(spark, base)
     return cities.select("city_code", "delivered_at", "gdp_text", parse_decimal_comma("gdp_text").alias("gdp"))
 
 
 def city_area_parsed(spark: SparkSession, base: str) -> DataFrame:
+    """Every delivered row with its area text parsed after dropping thousands commas."""
     cities = city_stats(spark, base)
     return cities.select("city_code", "delivered_at", "area_text",
                          parse_grouped_number("area_text").alias("area_km2"))
 
 
 def store_counts_zero_filled(spark: SparkSession, base: str) -> DataFrame:
+    """Current cities with missing restaurant and supermarket counts read as zero."""
     current = current_cities(spark, base, ["state", "mcdonalds", "walmart", "hotels"])
     return zero_fill(current, ["mcdonalds", "walmart"]).select("city_code", "state", "mcdonalds", "walmart", "hotels")
 
@@ -113,6 +117,7 @@ def capital_distance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_cities_per_state(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """The three most populous current cities of each state, ties by city code."""
     current = current_cities(spark, base, ["city", "state", "pop_gdp"]).filter(F.col("pop_gdp").isNotNull())
     ranked = top_k_per_group(current, ["state"], [F.col("pop_gdp").desc(), F.col("city_code").asc()], k)
     return ranked.select("state", F.col("rank").cast("int").alias("rank"), "city_code", "city", "pop_gdp")
@@ -151,6 +156,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def city_null_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, NULLs and blank texts for every column of the raw deliveries."""
     return null_profile(city_stats(spark, base))
 
 
@@ -174,6 +180,7 @@ def national_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def state_sector_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per state and main economic sector: current cities and their share of the state."""
     current = current_cities(spark, base, ["state", "gva_main"])
     pairs = current.groupBy("state", "gva_main").agg(F.count("*").alias("cities"))
     state_total = F.sum("cities").over(Window.partitionBy("state"))
@@ -181,12 +188,14 @@ def state_sector_mix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rural_urban_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Per state and rural-urban typology: current cities and population."""
     current = current_cities(spark, base, ["state", "rural_urban", "pop_gdp"])
     return current.groupBy("state", "rural_urban").agg(
         F.count("*").alias("cities"), F.sum("pop_gdp").alias("pop_2016"))
 
 
 def tourism_region_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per state and tourism region: cities, hotels, beds and the best category."""
     current = current_cities(spark, base, ["state", "tourism_region", "tourism_category", "hotels", "beds"])
     return (current.filter(F.col("tourism_region").isNotNull())
             .groupBy("state", "tourism_region")
@@ -213,6 +222,7 @@ def idhm_weighted_by_state(spark: SparkSession, base: str) -> DataFrame:
 
 
 def banks_per_100k(spark: SparkSession, base: str) -> DataFrame:
+    """Private and public bank branches per 100,000 inhabitants in each state."""
     current = current_cities(spark, base, ["state", "bank_private", "bank_public", "pop_gdp"])
     per_state = current.groupBy("state").agg(
         F.sum(F.coalesce("bank_private", F.lit(0)) + F.coalesce("bank_public", F.lit(0))).alias("banks"),

@@ -47,27 +47,33 @@ def five_star_counts(ratings: DataFrame, policy: Reuse | str = Reuse.CACHE) -> D
 
 
 def rating_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """The ratings job with the five-star ratings cached for both counts."""
     return five_star_counts(book_ratings(spark, base), Reuse.CACHE)
 
 
 def rating_breakdown_all_policies(spark: SparkSession, base: str) -> DataFrame:
+    """The ratings job once per reuse policy, tagged ``policy``; the counts never differ."""
     ratings = book_ratings(spark, base)
     return across_policies(lambda policy: five_star_counts(ratings, policy))
 
 
 def rating_breakdown_without_reuse(spark: SparkSession, base: str) -> DataFrame:
+    """The ratings job with each count recomputing the five-star ratings."""
     return five_star_counts(book_ratings(spark, base), Reuse.NONE)
 
 
 def rating_breakdown_cached(spark: SparkSession, base: str) -> DataFrame:
+    """The ratings job with the five-star ratings cached."""
     return five_star_counts(book_ratings(spark, base), Reuse.CACHE)
 
 
 def rating_breakdown_checkpointed(spark: SparkSession, base: str) -> DataFrame:
+    """The ratings job with the five-star ratings checkpointed at once."""
     return five_star_counts(book_ratings(spark, base), Reuse.CHECKPOINT)
 
 
 def rating_breakdown_lazily_checkpointed(spark: SparkSession, base: str) -> DataFrame:
+    """The ratings job with the five-star ratings checkpointed by their first use."""
     return five_star_counts(book_ratings(spark, base), Reuse.LAZY_CHECKPOINT)
 
 
@@ -77,16 +83,19 @@ def five_star_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_rated_count_by_lang(spark: SparkSession, base: str) -> DataFrame:
+    """Five-star ratings per language, in language order."""
     kept = with_rating(first_receipts(book_ratings(spark, base), ["rating", "lang"]))
     return count_by(kept, "lang")
 
 
 def top_rated_count_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Five-star ratings per publication year, newest first."""
     kept = with_rating(first_receipts(book_ratings(spark, base), ["rating", "year"]))
     return count_by(kept, "year", descending=True)
 
 
 def top_rated_share_by_lang(spark: SparkSession, base: str) -> DataFrame:
+    """Per language: ratings, five-star ratings and their share."""
     firsts = first_receipts(book_ratings(spark, base), ["rating", "lang"])
     return (firsts.groupBy("lang")
             .agg(F.count("*").alias("ratings"), F.count_if(F.col("rating") == 5).alias("five_star"))
@@ -104,6 +113,7 @@ def rating_distribution_by_lang(spark: SparkSession, base: str) -> DataFrame:
 
 
 def title_average_rating(spark: SparkSession, base: str) -> DataFrame:
+    """Per title and language: ratings, mean rating and five-star ratings."""
     firsts = first_receipts(book_ratings(spark, base), ["title", "lang", "rating"])
     return firsts.groupBy("title", "lang").agg(
         F.count("*").alias("ratings"), F.avg("rating").alias("avg_rating"),
@@ -111,6 +121,7 @@ def title_average_rating(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_titles_by_ratings(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` most rated titles with their mean rating, ties by title."""
     firsts = first_receipts(book_ratings(spark, base), ["title", "rating"])
     per_title = firsts.groupBy("title").agg(F.count("*").alias("ratings"), F.avg("rating").alias("avg_rating"))
     return top_k(per_title, "ratings", k, tiebreak=("title",))
@@ -177,6 +188,7 @@ def ratings_by_year_lang_cube(spark: SparkSession, base: str) -> DataFrame:
 
 
 def book_ratings_row_count(spark: SparkSession, base: str) -> DataFrame:
+    """Rows in the feed and distinct rating ids."""
     ratings = book_ratings(spark, base)
     return ratings.agg(F.count("*").alias("rows"), F.count_distinct("rating_id").alias("ratings"))
 
@@ -237,6 +249,7 @@ def ratings_per_main_author(ratings: DataFrame, catalogue: DataFrame) -> DataFra
 
 
 def ratings_by_main_author(spark: SparkSession, base: str) -> DataFrame:
+    """Mean reader rating per main author of the catalogue books whose titles match."""
     return ratings_per_main_author(book_ratings(spark, base), book_catalogue(spark, base))
 
 

@@ -153,42 +153,52 @@ def profile_report(profile: DataFrame, name: str, k: int | None = None) -> DataF
 
 
 def population_ranking(profile: DataFrame, k: int = 30) -> DataFrame:
+    """States by population, the first ``k``."""
     return profile_report(profile, "population", k)
 
 
 def area_ranking(profile: DataFrame, k: int = 30) -> DataFrame:
+    """States by land area rounded to two decimals, the first ``k``."""
     return profile_report(profile, "area", k)
 
 
 def mcdonalds_density(profile: DataFrame, k: int = 5) -> DataFrame:
+    """States by fast-food restaurants per million inhabitants, the first ``k``."""
     return profile_report(profile, "mcdonalds_density", k)
 
 
 def walmart_density(profile: DataFrame, k: int = 5) -> DataFrame:
+    """States by supermarket stores per million inhabitants, the first ``k``."""
     return profile_report(profile, "walmart_density", k)
 
 
 def gdp_per_capita_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
+    """States by GDP per inhabitant truncated to whole units, the first ``k``."""
     return profile_report(profile, "gdp_per_capita", k)
 
 
 def vehicles_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
+    """States by cars and motorcycles per thousand inhabitants, the first ``k``."""
     return profile_report(profile, "vehicles", k)
 
 
 def agriculture_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
+    """States by share of land planted, the first ``k``."""
     return profile_report(profile, "agriculture", k)
 
 
 def hotel_beds_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
+    """States by hotel beds per thousand inhabitants, the first ``k``."""
     return profile_report(profile, "hotel_beds", k)
 
 
 def foreign_share_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
+    """States by percentage of foreign residents, the first ``k``."""
     return profile_report(profile, "foreign_share", k)
 
 
 def crop_value_per_ha_ranking(profile: DataFrame, k: int = 5) -> DataFrame:
+    """States by crop value per planted hectare, the first ``k``."""
     return profile_report(profile, "crop_value_per_ha", k)
 
 
@@ -202,10 +212,12 @@ def post_office_rates(profile: DataFrame) -> DataFrame:
 
 
 def post_offices_per_capita(rates: DataFrame, k: int = 5) -> DataFrame:
+    """States by post offices per million inhabitants, from the rates, the first ``k``."""
     return ranked_report(rates, "post_offices_per_capita", F.col("post_office_1m_inh"), k)
 
 
 def post_offices_per_area(rates: DataFrame, k: int = 5) -> DataFrame:
+    """States by post offices per 100,000 square kilometres, from the rates, the first ``k``."""
     return ranked_report(rates, "post_offices_per_area", F.col("post_office_100k_km2"), k)
 
 
@@ -270,54 +282,67 @@ def _pinned_profile(cities: DataFrame, policy: Reuse) -> DataFrame:
 # Jobs over a folder of tables.
 
 def state_profile(spark: SparkSession, base: str) -> DataFrame:
+    """The state profile of the city deliveries in ``base``."""
     return region_profile(city_stats(spark, base))
 
 
 def report_population(spark: SparkSession, base: str) -> DataFrame:
+    """The population report over the state profile of ``base``."""
     return population_ranking(state_profile(spark, base))
 
 
 def report_area(spark: SparkSession, base: str) -> DataFrame:
+    """The area report over the state profile of ``base``."""
     return area_ranking(state_profile(spark, base))
 
 
 def report_mcdonalds_density(spark: SparkSession, base: str) -> DataFrame:
+    """The fast-food density report over the state profile of ``base``."""
     return mcdonalds_density(state_profile(spark, base))
 
 
 def report_walmart_density(spark: SparkSession, base: str) -> DataFrame:
+    """The supermarket density report over the state profile of ``base``."""
     return walmart_density(state_profile(spark, base))
 
 
 def report_gdp_per_capita(spark: SparkSession, base: str) -> DataFrame:
+    """The GDP-per-inhabitant report over the state profile of ``base``."""
     return gdp_per_capita_ranking(state_profile(spark, base))
 
 
 def report_vehicles(spark: SparkSession, base: str) -> DataFrame:
+    """The vehicles report over the state profile of ``base``."""
     return vehicles_ranking(state_profile(spark, base))
 
 
 def report_agriculture(spark: SparkSession, base: str) -> DataFrame:
+    """The planted-share report over the state profile of ``base``."""
     return agriculture_ranking(state_profile(spark, base))
 
 
 def report_hotel_beds(spark: SparkSession, base: str) -> DataFrame:
+    """The hotel-beds report over the state profile of ``base``."""
     return hotel_beds_ranking(state_profile(spark, base))
 
 
 def report_foreign_share(spark: SparkSession, base: str) -> DataFrame:
+    """The foreign-residents report over the state profile of ``base``."""
     return foreign_share_ranking(state_profile(spark, base))
 
 
 def report_crop_value_per_ha(spark: SparkSession, base: str) -> DataFrame:
+    """The crop-value report over the state profile of ``base``."""
     return crop_value_per_ha_ranking(state_profile(spark, base))
 
 
 def state_gdp_share(spark: SparkSession, base: str) -> DataFrame:
+    """Each state's share of the national GDP, over the state profile of ``base``."""
     return gdp_share(state_profile(spark, base))
 
 
 def state_profile_preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """The first ``n`` profile rows in state order."""
     return profile_preview(state_profile(spark, base), n)
 
 
@@ -328,10 +353,12 @@ def post_office_rates_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_post_offices_per_capita(spark: SparkSession, base: str) -> DataFrame:
+    """The post-offices-per-inhabitant report over the rates of ``base``."""
     return post_offices_per_capita(post_office_rates(state_profile(spark, base)))
 
 
 def report_post_offices_per_area(spark: SparkSession, base: str) -> DataFrame:
+    """The post-offices-per-area report over the rates of ``base``."""
     return post_offices_per_area(post_office_rates(state_profile(spark, base)))
 
 

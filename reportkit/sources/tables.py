@@ -67,12 +67,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def city_stats(spark: SparkSession, base: str) -> DataFrame:
+    """The city deliveries in ``base``."""
     return read_table(spark, base, "city_stats")
 
 
 def book_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """The ratings feed in ``base``."""
     return read_table(spark, base, "book_ratings")
 
 
 def book_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """The book catalogue export in ``base``."""
     return read_table(spark, base, "book_catalogue")
