@@ -1,0 +1,37 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reportkit.llm.storage import stored
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, its smallest reachable node, for every node of ``links`` (``a``, ``b``).
+
+    Alternates two steps until the links form stars: each node passes its smallest neighbour
+    on to its larger neighbours, then to its smaller ones. The number of rounds grows with
+    the logarithm of the graph's size, and a node of many neighbours is reduced map-side.
+    """
+    edges = stored(links.where("a != b").select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(), "links")
+    before, state = None, _state(edges)
+    while state != before and state[0]:
+        both = edges.select(F.col("high").alias("u"), F.col("low").alias("v")).unionByName(
+            edges.select(F.col("low").alias("u"), F.col("high").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("high"), F.col("m").alias("low")).distinct()
+        lowest = large.groupBy("high").agg(F.min("low").alias("m"))
+        small = large.join(lowest, "high").select(F.explode(F.array(
+            F.struct("high", F.col("m").alias("low")), F.struct(F.col("low").alias("high"), F.col("m").alias("low"))
+        )).alias("e")).select("e.*").where("high != low").distinct()
+        edges = stored(small, "stars")
+        before, state = state, _state(edges)
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
+        edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
