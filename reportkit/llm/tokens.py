@@ -1,4 +1,4 @@
-"""Fast, exact token ids: every distinct word of a task is encoded once.
+"""Fast, exact token ids: every distinct word is encoded once.
 
 A tokenizer that splits text at white space before it merges gives a text the
 ids of its words in order. ``WordEncoder`` uses this: it splits a text in front
@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 ROWS_AT_ONCE = 256
-WORDS_KEPT = 600_000
+WORDS_KEPT = 1_500_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -57,10 +58,16 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder that all tasks of one Python worker share."""
+    return WordEncoder(path)
+
+
 def encoded_rows(batches: Iterable[pa.RecordBatch], path: str,
                  end_id: int) -> Iterator[tuple[object, np.ndarray]]:
     """Each row's document id and its token ids with ``end_id`` behind them."""
-    encoder, end = WordEncoder(path), np.array([end_id], dtype="<u4").tobytes()
+    encoder, end = word_encoder(path), np.array([end_id], dtype="<u4").tobytes()
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
             rows = batch.slice(at, ROWS_AT_ONCE)
