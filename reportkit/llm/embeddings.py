@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reportkit.llm.components import components
 from reportkit.llm.storage import stored, table
+from reportkit.llm.tiles import tile_pairs
 
 THRESHOLD = 0.93
 TILE = 1024
@@ -100,12 +101,9 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tile: int
     classes = stored(rows.where("usable").groupBy("label", "embedding").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies")), "vector-classes")
     kinds = ["label", "length"]
-    sized = classes.withColumn("length", F.size("embedding"))
-    tiles = sized.groupBy(kinds).agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    dealt = sized.join(tiles, kinds).withColumn("tile", F.pmod(F.xxhash64("rep"), F.col("tiles")))
-    paired = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    compared = stored(paired.groupBy(*kinds, F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"))
-                      .applyInArrow(compare_tiles(threshold), "rep long, links long, root long"), "vector-links")
+    paired = tile_pairs(classes.withColumn("length", F.size("embedding")), kinds, "rep", tile)
+    compared = stored(paired.groupBy(*kinds, "low", "high").applyInArrow(
+        compare_tiles(threshold), "rep long, links long, root long"), "vector-links")
     groups = components(compared.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("rep").agg(F.sum("links").alias("links"))
     found = classes.join(links, "rep", "left").join(groups, F.col("rep") == F.col("node"), "left").select(
