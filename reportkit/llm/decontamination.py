@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.llm.storage import stored, table
+from reportkit.llm.storage import row_key, stored, table
 
 WINDOW = 10
 WINDOWS_AT_ONCE = 100_000
@@ -90,9 +90,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no window of any item, with their columns."""
-    hit = benchmark_hits(docs, benchmark).where("n_hit > 0").select("doc_id", "text_hash").distinct()
-    same = docs["doc_id"].eqNullSafe(hit["doc_id"]) & (F.xxhash64(docs["text"]) == hit["text_hash"])
-    return docs.join(hit, same, "left_anti")
+    hit = stored(benchmark_hits(docs, benchmark).where("n_hit > 0").select(*row_key()).distinct(), "contaminated")
+    return docs.withColumns({"_text": F.xxhash64("text"), "_id": F.xxhash64("doc_id")}).join(
+        hit, ["_text", "_id"], "left_anti").select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

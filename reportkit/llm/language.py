@@ -124,6 +124,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The language of each text and the share of likelihood that it holds."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         counts, letters = self.phrases(texts)
         bits = counts * np.array(self.cost)
         share = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
@@ -142,7 +144,7 @@ def fit_languages(labelled: DataFrame, documents: int = DOCUMENTS_PER_LANGUAGE,
     rows = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel.fit({})
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, documents / n))])
     luck = F.pmod(F.xxhash64("doc_id", F.lit("pick")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     room = F.greatest(F.length("text") - letters, F.lit(0)) + 1
@@ -156,8 +158,10 @@ def fit_languages(labelled: DataFrame, documents: int = DOCUMENTS_PER_LANGUAGE,
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs``, from ``text`` alone.
 
-    Null texts and texts without a letter are ``und`` with score 0.
+    Null texts, texts without a letter, and all texts if no label was there to learn from, are
+    ``und`` with score 0. Columns of these names are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
 
@@ -173,6 +177,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(predict, schema)
 
 
+def with_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the labelled languages, with their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit_languages(docs))
+
+    def known(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                rows = batch.slice(at, 512)
+                names, _ = shared.value.predict([t or "" for t in rows.column("text").to_pylist()])
+                yield rows.filter(pa.array([n != UNDETERMINED for n in names], pa.bool_()))
+
+    return docs.mapInArrow(known, docs.schema)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document; a fifth of the labels is held out of the fit."""
     docs = table(spark, folder, "documents")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reportkit.llm.storage import shuffle_width, stored, table
 
 ORDER = 5
-CONTEXTS = 80_000
+CONTEXTS = 40_000
 LANE = 512
 ESCAPE = 0.6  # taken from the count of each byte seen, for those not seen
 END = b"\n"
@@ -88,6 +88,8 @@ class ByteModel:
     @classmethod
     def fit(cls, counts: pd.DataFrame) -> ByteModel:
         """``counts``: ``order``, ``gram`` (a context and the next byte) and ``n`` for all contexts of the trie."""
+        if counts.empty:  # every byte is as likely as any other
+            return cls(np.zeros(256, np.int32), np.full(1, -np.log10(256), np.float32), np.zeros(1, np.int32), 1)
         seen = np.unique(counts["gram"].to_numpy() & 255)
         width, unseen = len(seen) + 1, 256 - len(seen)
         classes = np.full(256, width - 1, dtype=np.int32)  # the last class is any byte that training lacks
@@ -96,15 +98,16 @@ class ByteModel:
         contexts = [np.unique(own["gram"].to_numpy() >> 8) for own in levels]
         first = np.cumsum([0, *map(len, contexts)])
 
-        lower = np.append(np.ones(width - 1), max(unseen, 1e-9))[None, :] / 256
+        lower = np.append(np.ones(width - 1), max(unseen, 1e-9))[None, :].astype(np.float32) / 256
         chances, steps, to = [], [], np.zeros((1, width), dtype=np.int32)
         for order, (own, keys) in enumerate(zip(levels, contexts, strict=True)):
             shorter = np.zeros(len(keys), dtype=np.int64)
             if order:
                 shorter = np.searchsorted(contexts[order - 1], keys & ((1 << 8 * (order - 1)) - 1))
-            n = np.zeros((len(keys), width))
+            n = np.zeros((len(keys), width), dtype=np.float32)
             n[np.searchsorted(keys, own["gram"].to_numpy() >> 8), classes[own["gram"].to_numpy() & 255]] = own["n"]
-            kinds, free = (n > 0).sum(axis=1, keepdims=True), np.where(n > 0, 0, lower[shorter])
+            kinds = (n > 0).sum(axis=1, keepdims=True).astype(np.float32)
+            free = np.where(n > 0, 0, lower[shorter])
             lower = np.where(n > 0, n - ESCAPE, ESCAPE * kinds * free / free.sum(axis=1, keepdims=True))
             lower /= n.sum(axis=1, keepdims=True)
             to = to[shorter]
@@ -115,7 +118,7 @@ class ByteModel:
             steps.append(to)
         cost = np.log10(np.concatenate(chances))
         cost[:, -1] -= np.log10(max(unseen, 1))
-        return cls(classes, cost.astype(np.float32).ravel(), np.concatenate(steps).ravel() * width, width)
+        return cls(classes, cost.ravel(), np.concatenate(steps).ravel() * np.int32(width), width)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """The log10 probability of each text, in lanes that begin with the ``ORDER`` bytes before them."""
@@ -176,8 +179,6 @@ def score_documents(docs: DataFrame, train: Column) -> DataFrame:
     known = stored(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("count")), "words")
     total, kinds = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     grams = counted.where("gram is not null").select("gram", "n")
-    if not total:
-        raise ValueError("no training text")
     model = docs.sparkSession.sparkContext.broadcast(fit_bytes(grams))
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.llm.components import components
-from reportkit.llm.storage import shuffle_width, stored, table
+from reportkit.llm.storage import row_key, shuffle_width, stored, table
 from reportkit.llm.tiles import tile_pairs
 
 SHINGLE = 5
@@ -254,6 +254,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The kept document of each group of near duplicates, with the columns of ``docs``; repeated rows stay once."""
+    kept = stored(near_duplicate_groups(docs).where("kept").select(*row_key()).distinct(), "kept")
+    return docs.withColumns({"_text": F.xxhash64("text"), "_id": F.xxhash64("doc_id")}).join(
+        kept, ["_text", "_id"], "left_semi").dropDuplicates(["_text", "_id"]).select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the near-duplicate documents of the documents table."""
     return near_duplicate_groups(table(spark, folder, "documents")).drop("text_hash")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reportkit.operators.reuse import scratch_path
 from reportkit.sources.tables import table_path
@@ -26,3 +27,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def shuffle_width(df: DataFrame) -> int:
     """The session's number of shuffle partitions, which follows the size of the input."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def row_key() -> tuple[Column, Column]:
+    """Hashes of text and id that tell rows apart and are never null."""
+    return F.col("text_hash").alias("_text"), F.xxhash64("doc_id").alias("_id")

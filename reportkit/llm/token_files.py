@@ -110,7 +110,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     manifest = ordered.mapInArrow(write, "shard long, file string, documents long, tokens long")
     manifest.write.parquet(f"{folder}/manifest.parquet")
-    return docs.sparkSession.read.parquet(f"{folder}/manifest.parquet")
+    return docs.sparkSession.read.schema(manifest.schema).parquet(f"{folder}/manifest.parquet")
 
 
 def _id_type(tokenizer: str) -> pa.DataType:
