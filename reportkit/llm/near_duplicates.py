@@ -40,7 +40,7 @@ SKETCH = 256
 DEVIATIONS = 4.1
 TILE = 1024
 CENTRE_ROUNDS = 2
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 300_000
 _RANDOM = np.random.default_rng(20)
 PLACES = _RANDOM.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
 ORDERS = _RANDOM.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)

@@ -34,7 +34,7 @@ DENSE = 40  # one such word in so many is as telling as more of them
 TOXIC_FROM = 0.3
 RIDGE = 0.05
 NEWTON_STEPS = 25
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 WORD = re.compile(r"\w+")
 
 
