@@ -68,11 +68,14 @@ def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage; for small results that must outlive a scope.
 
     The result is held in the block store while it is checkpointed, so writing
-    the checkpoint reads the computed rows instead of computing them again.
+    the checkpoint reads the computed rows instead of computing them again. The count
+    before it is an ordinary action: it writes the lazy checkpoints that ``df`` builds on,
+    which Spark skips below a result that is itself being checkpointed.
     """
     checkpoint_dir(df.sparkSession)
     held = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        held.count()
         return held.checkpoint(eager=True)
     finally:
         held.unpersist()

@@ -46,7 +46,7 @@ def city_stats_current(spark: SparkSession, base: str) -> DataFrame:
     """
     from reportkit.streaming.city_feed import merge_deliveries
 
-    table = merge_deliveries(spark, scratch_path(spark, "city_stats_current"), city_stats(spark, base), 0)
+    table = merge_deliveries(spark, scratch_path(spark, "city_stats_current"), city_stats(spark, base))
     return table.select(*CURRENT_COLUMNS)
 
 

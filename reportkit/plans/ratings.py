@@ -18,7 +18,6 @@ from reportkit.functions.rates import first_token
 from reportkit.operators.dedup import distinct_books, first_receipts
 from reportkit.operators.relational import count_by, top_k, union_all, with_rating
 from reportkit.operators.reuse import Reuse, across_policies, materialize, pin
-from reportkit.sources.synthetic import generate_books, generate_ssns
 from reportkit.sources.tables import book_catalogue, book_ratings
 
 MICROS_PER_DAY = 86_400_000_000
@@ -253,29 +252,6 @@ def ratings_by_main_author(spark: SparkSession, base: str) -> DataFrame:
     return ratings_per_main_author(book_ratings(spark, base), book_catalogue(spark, base))
 
 
-def generated_books(spark: SparkSession, base: str, seed: int = 42, as_of_year: int = 2026) -> DataFrame:
-    """As many synthetic ratings as the feed holds rows, generated on the executors."""
-    n = book_ratings(spark, base).count()
-    return generate_books(spark, n, seed, as_of_year)
-
-
-def generated_ssns(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    """One made-up identifier per distinct reader name in the feed."""
-    n = book_ratings(spark, base).select("name").distinct().count()
-    return generate_ssns(spark, n, seed)
-
-
-def generated_rating_breakdown(spark: SparkSession, base: str) -> DataFrame:
-    """The ratings job over synthetic ratings, as many as the feed holds rows.
-
-    Generated ids are unique, so every generated rating is its own first
-    receipt.
-    """
-    books = generated_books(spark, base).withColumnRenamed("id", "rating_id")
-    books = books.withColumn("received_at", F.timestamp_seconds(F.lit(0)))
-    return five_star_counts(books, Reuse.CACHE)
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the jobs above return.
 
@@ -381,43 +357,8 @@ FROM bf JOIN rf ON bf.form = rf.form
 GROUP BY main_author
 """
 
-GENERATED_BOOKS_SQL = """
-WITH ids AS (SELECT range AS id FROM range((SELECT count(*) FROM book_ratings))),
-h AS (SELECT id, md5('42:words:' || id) AS w, md5('42:facts:' || id) AS f FROM ids),
-d AS (SELECT id,
-  CAST('0x' || substr(w, 1, 8) AS BIGINT) AS fn, CAST('0x' || substr(w, 9, 8) AS BIGINT) AS ln,
-  CAST('0x' || substr(w, 17, 8) AS BIGINT) AS ar, CAST('0x' || substr(w, 25, 8) AS BIGINT) AS ad,
-  CAST('0x' || substr(f, 1, 8) AS BIGINT) AS nn, CAST('0x' || substr(f, 9, 8) AS BIGINT) AS ra,
-  CAST('0x' || substr(f, 17, 8) AS BIGINT) AS ye, CAST('0x' || substr(f, 25, 8) AS BIGINT) AS la
-  FROM h)
-SELECT id,
-  ['Ada', 'Bruno', 'Clara', 'Dmitri', 'Elena', 'Farid', 'Greta', 'Hugo', 'Ines', 'Jonas', 'Kiri',
-   'Luca', 'Mara', 'Nikolai', 'Olga', 'Pablo', 'Quinn', 'Rosa', 'Sven', 'Tomas', 'Ursula',
-   'Viktor', 'Wanda', 'Yusuf', 'Clara'][fn % 25 + 1]
-  || ' ' || ['Albrecht', 'Borges', 'Castell', 'Dumont', 'Eriksen', 'Ferreira', 'Gallo',
-   'Hartmann', 'Ivanova', 'Jansen', 'Kowalski', 'Lindgren', 'Moreau', 'Novak'][ln % 14 + 1] AS name,
-  ['The', 'A', 'Our', 'My', 'Your'][ar % 5 + 1] || ' '
-  || ['Silent', 'Golden', '', 'Hidden', 'Broken', 'Endless', 'Crimson', 'Quiet', 'Wandering',
-      'Last'][ad % 10 + 1] || ' '
-  || ['River', 'Garden', 'Compass', 'Letter', 'Harbor', 'Promise'][nn % 6 + 1] AS title,
-  CAST(3 + ra % 4 AS INTEGER) AS rating,
-  CAST(2026 - ye % 26 AS INTEGER) AS year,
-  ['fr', 'en', 'es', 'de', 'it', 'pt'][la % 6 + 1] AS lang
-FROM d
-"""
-
 FIVE_STAR_RATINGS_SQL = f"SELECT * FROM ({FIRST_RECEIPTS_SQL}) WHERE rating = 5"
 
-GENERATED_RATING_BREAKDOWN_SQL = f"""
-WITH top AS (SELECT * FROM ({GENERATED_BOOKS_SQL}) WHERE rating = 5)
-SELECT dimension, value, count FROM (
-  SELECT 'lang' AS dimension, lang AS value, count(*) AS count, 0 AS part, lang AS lk, NULL::INT AS yk
-  FROM top GROUP BY lang
-  UNION ALL
-  SELECT 'year', CAST(year AS VARCHAR), count(*), 1, NULL, year FROM top GROUP BY year)
-ORDER BY part, lk ASC NULLS FIRST, yk DESC NULLS LAST
-"""
-
 RATINGS_FEED_HEALTH_SQL = """
 WITH r AS (SELECT rating_id, received_at, count(*) AS copies FROM book_ratings GROUP BY 1, 2),
 f AS (SELECT rating_id, min(received_at) AS first_at FROM r GROUP BY 1)

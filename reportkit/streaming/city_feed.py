@@ -15,7 +15,6 @@ cities had before.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reportkit.operators.dedup import current_city_rows
 from reportkit.operators.reuse import Reuse, materialize
@@ -28,16 +27,16 @@ from reportkit.streaming.storage import PartitionedVersionedTable, VersionedTabl
 def current_city_table(spark: SparkSession, path: str, partitions: int = 256) -> PartitionedVersionedTable:
     """The persistent current-city table at ``path``, keyed by ``city_code``.
 
-    Rows are spread over hash partitions of ``state``: deliveries come per
-    state, so a batch rewrites the partitions of its states (and of the states
-    its cities leave), not the whole table.
+    Rows are spread over hash partitions of ``city_code``, evenly whatever the states'
+    sizes, and a batch rewrites only the partitions of its cities.
     """
     return PartitionedVersionedTable(spark, path, CITY_STATS_SCHEMA, "city_code",
-                                     lambda: F.col("state"), current_city_rows, partitions)
+                                     current_city_rows, partitions)
 
 
-def merge_deliveries(spark: SparkSession, path: str, deliveries: DataFrame, version: int) -> DataFrame:
-    """Upsert ``deliveries`` into the current table at ``path`` as ``version``."""
+def merge_deliveries(spark: SparkSession, path: str, deliveries: DataFrame,
+                     version: int | None = None) -> DataFrame:
+    """Upsert ``deliveries`` into the current table at ``path``, by default as its next version."""
     return current_city_table(spark, path).merge(deliveries, version)
 
 

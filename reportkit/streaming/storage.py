@@ -136,7 +136,7 @@ class VersionedTable:
 class PartitionedVersionedTable:
     """A keyed table split into hash partitions, rewritten only where a batch lands.
 
-    Rows live in ``v=N/attempt=A/part=P`` folders; a manifest (one row per
+    A row's partition is a hash of its key, so it never moves. Rows live in ``v=N/attempt=A/part=P`` folders; a manifest (one row per
     partition: ``part, folder``) says which folder holds each partition's
     current rows, and is itself a versioned table. ``merge`` reads the
     partitions a batch touches, combines them with the batch, writes only
@@ -145,16 +145,15 @@ class PartitionedVersionedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str,
-                 partition_of: Callable[[], Column], combine: Callable[[DataFrame], DataFrame],
-                 partitions: int = 256):
+                 combine: Callable[[DataFrame], DataFrame], partitions: int = 256):
         self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, key
-        self.partition_of, self.combine, self.partitions = partition_of, combine, partitions
+        self.combine, self.partitions = combine, partitions
         self._manifest_schema = T.StructType([T.StructField("part", T.IntegerType()),
                                               T.StructField("folder", T.StringType())])
         self._manifests = VersionedTable(spark, f"{self.path}/_manifest", self._manifest_schema, lambda df: df)
 
     def _part(self) -> Column:
-        return F.pmod(F.xxhash64(self.partition_of()), F.lit(self.partitions)).cast("int")
+        return F.pmod(F.xxhash64(self.key), F.lit(self.partitions)).cast("int")
 
     def _manifest(self, before: int | None = None) -> dict[int, str]:
         version = self._manifests.latest_version(before=before)
@@ -175,17 +174,21 @@ class PartitionedVersionedTable:
         """The table as committed before ``version``."""
         return self._read(self._manifest(before=version))
 
-    def merge(self, rows: DataFrame, version: int) -> DataFrame:
-        """Combine ``rows`` into the table as ``version``, rewriting only touched partitions."""
+    def merge(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Combine ``rows`` into the table, rewriting only touched partitions.
+
+        Without a ``version`` the rows become the next one. A version that is given again
+        replaces what it wrote before, so a replayed batch changes nothing.
+        """
+        if version is None:
+            latest = self._manifests.latest_version()
+            version = 0 if latest is None else latest + 1
         manifest = self._manifest(before=version)
-        previous = self._read(manifest)
         batch = rows.select(*self.schema.fieldNames())
-        moved = previous.join(batch.select(self.key).distinct(), self.key, "left_semi")
-        touched = {r[0] for r in batch.select(self._part()).union(moved.select(self._part()))
-                   .distinct().collect()}
+        touched = {r[0] for r in batch.select(self._part()).distinct().collect()}
         merged = self.combine(self._read(manifest, touched).unionByName(batch))
         folder = f"{self.path}/v={version}/{ATTEMPT_COLUMN}={_new_attempt()}"
-        merged.withColumn("part", self._part()).write.partitionBy("part").parquet(folder)
+        merged.withColumn("part", self._part()).repartition("part").write.partitionBy("part").parquet(folder)
         written = {r[0] for r in self.spark.read.parquet(folder).select("part").distinct().collect()}
         kept = {p: f for p, f in manifest.items() if p not in touched}
         kept.update({p: folder for p in written})

@@ -9,37 +9,31 @@ from pyspark.sql import functions as F
 from reportkit.functions.parsing import parse_grouped_number
 from reportkit.sources.delimited import MICROSECOND_TIMESTAMPS, read_delimited, write_delimited
 
-# A made-up extract in the regional layout: ';' separated, 'null' for missing values.
-EXTRACT = """CITY;STATE;CAPITAL;AGE_60+;SHOP-COUNT; VALUE_TOTAL ;AREA
-Alder;XA;0;12;null;1.5;147.26
-Birchfield;XA;null;7;;2.25;1,045.13
-"""
+# Made up for these tests: a header with spaces and signs, the null token, an empty field, a grouped number.
+LINES = "plot no;+/-;noted on; size \n7;null;x;3,200.5\n8;-4;;12.25\n"
 
 
-def test_inferred_scan_keeps_names_and_nulls(spark, scratch):
-    path = f"{scratch}/extract.csv"
+def _scan(spark, scratch, **options):
+    path = f"{scratch}/plots.csv"
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write(EXTRACT)
-    df = read_delimited(spark, path, sep=";", null="null", infer=True)
-    assert df.columns == ["CITY", "STATE", "CAPITAL", "AGE_60+", "SHOP-COUNT", " VALUE_TOTAL ", "AREA"]
-    types = dict(df.dtypes)
-    assert types["CAPITAL"] == "int" and types[" VALUE_TOTAL "] == "double" and types["AREA"] == "string"
-    rows = df.orderBy("CITY").collect()
-    assert rows[0]["SHOP-COUNT"] is None and rows[1]["SHOP-COUNT"] is None and rows[1]["CAPITAL"] is None
-    area = df.select(parse_grouped_number(F.col("AREA")).alias("a")).orderBy("a").collect()
-    assert [r.a for r in area] == [Decimal("147.26"), Decimal("1045.13")]
+        fh.write(LINES)
+    return read_delimited(spark, path, sep=";", **options)
+
+
+def test_inferred_scan_keeps_names_and_nulls(spark, scratch):
+    df = _scan(spark, scratch, null="null", infer=True)
+    assert df.columns == ["plot no", "+/-", "noted on", " size "]
+    assert dict(df.dtypes)["+/-"] == "int" and dict(df.dtypes)[" size "] == "string"
+    rows = df.orderBy("plot no").collect()
+    assert [r["+/-"] for r in rows] == [None, -4] and rows[1]["noted on"] is None
+    sizes = df.select(parse_grouped_number(F.col(" size ")).alias("s")).orderBy("s").collect()
+    assert [r.s for r in sizes] == [Decimal("12.25"), Decimal("3200.5")]
 
 
 def test_string_scan_and_declared_scan(spark, scratch):
-    path = f"{scratch}/extract.csv"
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write(EXTRACT)
-    text = read_delimited(spark, path, sep=";")
-    assert set(dict(text.dtypes).values()) == {"string"}
-    declared = read_delimited(spark, path, sep=";", null="null",
-                              schema="city string, state string, capital int, old int, walmart int, "
-                                     "gva double, area string")
-    assert declared.columns[-1] == "area" and declared.count() == 2
+    assert set(dict(_scan(spark, scratch).dtypes).values()) == {"string"}
+    declared = _scan(spark, scratch, null="null", schema="plot int, change int, noted string, size string")
+    assert declared.columns[-1] == "size" and declared.count() == 2
 
 
 def test_round_trip_keeps_text_and_timestamps(spark, scratch):

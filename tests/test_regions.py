@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reportkit.operators.reuse import POLICIES, Reuse, materialize
+from reportkit.operators.reuse import POLICIES, Reuse, materialize, pin
 from reportkit.plans import regions
 from reportkit.sources.tables import CITY_STATS_SCHEMA, city_stats
 
@@ -141,15 +141,19 @@ def test_cache_is_used_and_released(spark, cities):
     assert "InMemoryTableScan" not in _plan(regions.population_ranking(regions.region_profile(cities)))
 
 
-def test_checkpoints_cut_lineage_and_write_files(spark, cities):
-    folder = spark.sparkContext.getCheckpointDir()
-    local = folder.removeprefix("file:")
-    before = sum(len(files) for _, _, files in os.walk(local))
-    for policy in (Reuse.CHECKPOINT, Reuse.LAZY_CHECKPOINT):
-        with materialize(regions.region_profile(cities), policy) as profile:
-            assert "Scan ExistingRDD" in _plan(profile) or "ExistingRDD" in _plan(profile)
-            profile.count()
-    assert sum(len(files) for _, _, files in os.walk(local)) > before
+def _checkpointed_results(spark) -> int:
+    local = "/" + spark.sparkContext.getCheckpointDir().removeprefix("file:").lstrip("/")
+    return sum(name.startswith("rdd-") for _, folders, _ in os.walk(local) for name in folders)
+
+
+@pytest.mark.parametrize(("policy", "written"), [
+    (Reuse.NONE, 1), (Reuse.CHECKPOINT, 2), (Reuse.LAZY_CHECKPOINT, 2)])
+def test_each_policy_writes_its_own_checkpoint(spark, cities, policy, written):
+    """The pinned result is one; a checkpointed profile below it is another."""
+    before = _checkpointed_results(spark)
+    with materialize(regions.region_profile(cities), policy) as profile:
+        pin(regions.population_ranking(profile))
+    assert _checkpointed_results(spark) - before == written
 
 
 def test_report_dict_matches_long_form(spark, cities):

@@ -158,8 +158,18 @@ def test_merge_rewrites_only_touched_partitions(spark, scratch):
     table.merge(spark.createDataFrame([city(0, "AA", 2, 999)], CITY_STATS_SCHEMA), 1)
     after = table._manifest()
     changed = {p for p in after if after[p] != before.get(p)}
-    part_of_aa = spark.createDataFrame([("AA",)], "state string").select(table._part()).first()[0]
-    assert changed == {part_of_aa}
-    table.merge(spark.createDataFrame([city(1, "CC", 3, 5)], CITY_STATS_SCHEMA), 2)  # city 1 moves BB -> CC
+    part = spark.createDataFrame([(0,)], "city_code long").select(table._part()).first()[0]
+    assert changed == {part}
+    table.merge(spark.createDataFrame([city(1, "CC", 3, 5)], CITY_STATS_SCHEMA), 2)  # city 1 changes its state
     rows = {r.city_code: (r.state, r.pop_gdp) for r in table.read().collect()}
     assert len(rows) == 20 and rows[0] == ("AA", 999) and rows[1] == ("CC", 5)
+
+
+def test_merged_deliveries_all_survive_and_replays_change_nothing(spark, sf001, scratch):
+    rows = city_stats(spark, sf001)
+    first, second = (rows.filter(F.col("city_code") % 2 == k) for k in (0, 1))
+    city_feed.merge_deliveries(spark, f"{scratch}/cities", first)
+    both = city_feed.merge_deliveries(spark, f"{scratch}/cities", second)
+    codes = rows.select("city_code").distinct().count()
+    assert both.count() == codes
+    assert city_feed.merge_deliveries(spark, f"{scratch}/cities", second, version=1).count() == codes
