@@ -16,7 +16,8 @@ from reportkit.functions.parsing import (
 )
 from reportkit.functions.rates import first_token
 from reportkit.operators.dedup import distinct_books
-from reportkit.operators.reuse import Reuse, materialize, scratch_path
+from reportkit.operators.graph import components
+from reportkit.operators.reuse import Reuse, materialize, scratch_path, stored
 from reportkit.sources.tables import BOOK_CATALOGUE_SCHEMA, book_catalogue
 
 
@@ -58,17 +59,46 @@ def author_book_counts(spark: SparkSession, base: str) -> DataFrame:
 def coauthor_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Books per unordered pair of different authors, ``author_a < author_b``.
 
-    Each book emits the pairs of its own (distinct, sorted) author list, so
-    the work per row is bounded by that row's list.
+    Each author of a book's (distinct, sorted) list is emitted with the rest of
+    the list behind it, which then gives the pairs: no row ever holds all pairs of a book.
     """
     books = distinct_books(book_catalogue(spark, base), ["authors"])
     names = books.select(F.array_sort(F.array_distinct(author_list("authors"))).alias("l"))
-    pairs = names.filter(F.size("l") >= 2).select(F.explode(F.expr(
-        "flatten(transform(sequence(0, size(l) - 2), "
-        "i -> transform(slice(l, i + 2, size(l)), b -> named_struct('a', l[i], 'b', b))))"
-    )).alias("p"))
-    return (pairs.groupBy(F.col("p.a").alias("author_a"), F.col("p.b").alias("author_b"))
-            .agg(F.count("*").alias("books")))
+    first = names.select("l", F.posexplode("l").alias("at", "author_a"))
+    pairs = first.select("author_a", F.explode(F.slice("l", F.col("at") + 2, F.size("l"))).alias("author_b"))
+    return pairs.groupBy("author_a", "author_b").agg(F.count("*").alias("books"))
+
+
+def one_spaced(text: Column | str) -> Column:
+    """``text`` trimmed, lower-cased and with every run of white space as one space; null if nothing is left."""
+    return F.nullif(F.trim(F.lower(F.regexp_replace(text, r"\s+", " "))), F.lit(""))
+
+
+def group_editions(books: DataFrame) -> DataFrame:
+    """Add ``work_id``, the smallest ``book_id`` of a book's work, and ``editions``, its number of books.
+
+    Books that share a 13-digit ISBN, or both title and main author, are editions of one work, as
+    are books joined by a chain of such links. Each book is linked with the smallest id that shares
+    its key, so a key that many books share gives one link a book.
+    """
+    isbn = F.regexp_replace("isbn13", r"^\s+|\s+$", "")
+    title, author = one_spaced("title"), one_spaced(first_token("authors", "-"))
+    keys = F.array_compact(F.array(
+        F.when(isbn.rlike(r"^[0-9]{13}\z"), F.struct(isbn.alias("a"), F.lit("").alias("b"))),
+        F.when(title.isNotNull() & author.isNotNull(), F.struct(title.alias("a"), author.alias("b")))))
+    keyed = books.select("book_id", F.explode(keys).alias("k")).select("book_id", "k.*")
+    smallest = keyed.groupBy("a", "b").agg(F.min("book_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    links = keyed.join(smallest, ["a", "b"]).select(F.col("book_id").alias("a"), F.col("first").alias("b"))
+    works = components(links).select(F.col("node").alias("book_id"), F.col("component").alias("work_id"))
+    sizes = works.groupBy("work_id").agg(F.count("*").alias("editions"))
+    return books.join(works.join(sizes, "work_id"), "book_id", "left").withColumns({
+        "work_id": F.coalesce("work_id", "book_id"), "editions": F.coalesce("editions", F.lit(1).cast("long"))})
+
+
+def catalogue_works(spark: SparkSession, base: str) -> DataFrame:
+    """Which books of the catalogue are editions of the same work."""
+    books = distinct_books(book_catalogue(spark, base), ["title", "authors", "isbn13"])
+    return group_editions(stored(books, "books")).select("book_id", "title", "work_id", "editions")
 
 
 def catalogue_duplicate_isbns(spark: SparkSession, base: str) -> DataFrame:

@@ -10,15 +10,17 @@ over the already-aggregated rows, never over the raw feed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reportkit.functions.parsing import is_blank, parse_decimal_comma, parse_grouped_number
 from reportkit.functions.rates import ratio
-from reportkit.operators.dedup import current_city_rows
+from reportkit.operators.dedup import current_city_rows, pick_per_key
 from reportkit.operators.relational import flag_order, top_k_per_group, zero_fill
-from reportkit.operators.reuse import Reuse, materialize, scratch_path
+from reportkit.operators.reuse import Reuse, materialize, scratch_path, stored
 from reportkit.sources.tables import CITY_STATS_SCHEMA, city_stats
 
 EARTH_RADIUS_KM = 6371.0088
@@ -91,11 +93,11 @@ def store_counts_zero_filled(spark: SparkSession, base: str) -> DataFrame:
 
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
                     radius: float = EARTH_RADIUS_KM) -> Column:
-    """Haversine distance in km between two points given in degrees."""
+    """Haversine distance in km between two points given in degrees; null if a coordinate is."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = F.radians(lat2 - lat1), F.radians(lon2 - lon1)
     h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+    return F.lit(2 * radius) * F.asin(F.sqrt(F.when(h > 1, F.lit(1.0)).otherwise(h)))
 
 
 def capital_distance(spark: SparkSession, base: str) -> DataFrame:
@@ -135,6 +137,97 @@ def gdp_scale_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return flagged.filter((F.col("ratio") >= 100) | (F.col("ratio") <= 0.01))
 
 
+def state_gdp_repaired(spark: SparkSession, base: str) -> DataFrame:
+    """State GDP with the source's thousandfold scale errors repaired, beside the GDP as delivered.
+
+    A city's own GDP per person tells whether its GDP is about a thousand times off.
+    """
+    current = current_cities(spark, base, ["state", "gdp_text", "pop_gdp", "gdp_capita"])
+    gdp, pop, capita = F.col("gdp"), F.col("pop_gdp"), F.col("gdp_capita")
+    usable = (gdp > 0) & (pop > 0) & (capita > 0)
+    stated = F.when(usable, capita / (gdp.cast("double") * F.lit(1000.0) / pop.cast("double")))
+    typed = current.withColumn("gdp", parse_decimal_comma("gdp_text")).withColumn("ratio", stated)
+    wide = gdp.cast("decimal(28,5)")
+    fixed = (F.when(F.col("ratio") >= 100, wide * F.lit(1000)).when(F.col("ratio") <= 0.01, wide / F.lit(1000))
+             .otherwise(wide).cast("decimal(28,5)"))
+    sums = typed.groupBy("state").agg(
+        F.count_if((F.col("ratio") >= 100) | (F.col("ratio") <= 0.01)).alias("repaired"),
+        F.sum("pop_gdp").alias("pop_2016"), F.sum("gdp").cast("double").alias("gdp_2016"),
+        F.sum(fixed).cast("double").alias("gdp_repaired"))
+    return sums.withColumn("gdp_capita", ratio("gdp_repaired", "pop_2016", 1000.0))
+
+
+HISTORY_COLUMNS = ["reference_year", "city", "state", "pop_gdp", "post_offices", "source_file"]
+
+
+def city_versions(cities: DataFrame) -> DataFrame:
+    """Every row that was ever a city's current one, with the period in which it was.
+
+    A row becomes current when it is delivered, unless a newer reference year came before it,
+    and stays so until the city's next such row. ``valid_to`` is null for the last one.
+    """
+    best = pick_per_key(cities, ["city_code", "delivered_at"],
+                        [-F.col("reference_year").cast("long"), F.col("source_file")], HISTORY_COLUMNS)
+    by_time = Window.partitionBy("city_code").orderBy("delivered_at")
+    newest = F.max("reference_year").over(by_time)
+    versions = best.withColumn("_newest", newest).where("reference_year = _newest")
+    return versions.select("city_code", F.col("delivered_at").alias("valid_from"),
+                           F.lead("delivered_at").over(by_time).alias("valid_to"), *HISTORY_COLUMNS)
+
+
+def city_stats_history(spark: SparkSession, base: str) -> DataFrame:
+    """The published versions of every city's figures with their periods of validity."""
+    return city_versions(city_stats(spark, base)).select(
+        "city_code", "valid_from", "valid_to", "reference_year", "city", "state", "pop_gdp", "post_offices",
+        "source_file")
+
+
+# Sides of the cubes in which neighbours are sought, on a sphere of radius 1; the last holds any pair.
+SEARCH_SIDES = (1 / 128, 1 / 32, 1 / 8, 1 / 2, 2)
+
+
+def nearest_places(places: DataFrame, targets: DataFrame, key: str) -> DataFrame:
+    """For each of ``places`` the nearest of ``targets``: ``key``, ``target`` and ``distance_km``.
+
+    Both have ``key``, ``latitude`` and ``longitude``, none of them null. Points on the sphere are
+    put into cubes, and a place meets the targets of its own and the 26 cubes around it. A target
+    no further than a cube's side is surely the nearest; places without one go on to larger cubes.
+    Targets at one point are compared once, as the smallest ``key``.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    points = targets.groupBy("latitude", "longitude").agg(F.min(key).alias("target")).withColumns(axes).select(
+        "target", F.col("latitude").alias("to_lat"), F.col("longitude").alias("to_lon"), *axes)
+    left, found = places.select(key, "latitude", "longitude").withColumns(axes), None
+    for side in SEARCH_SIDES:
+        cube = [F.floor(F.col(a) / side).alias(f"c{a}") for a in axes]
+        around = left
+        for a in axes:
+            around = around.withColumn(f"c{a}", F.explode(F.sequence(
+                F.floor(F.col(a) / side) - 1, F.floor(F.col(a) / side) + 1)))
+        km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("to_lat"), F.col("to_lon"))
+        met = around.join(points.select("target", "to_lat", "to_lon", *cube), ["cx", "cy", "cz"]).select(
+            key, F.struct(km.alias("distance_km"), "target").alias("near"))
+        # A chord of length s spans 2 asin(s / 2); the margin covers rounding at a cube's edge.
+        reach = 2 * EARTH_RADIUS_KM * math.asin(side / 2) * (1 - 1e-9) if side < 2 else math.inf
+        nearest = stored(met.groupBy(key).agg(F.min("near").alias("near")).select(key, "near.*")
+                         .where(F.col("distance_km") <= reach), "nearest")
+        found = nearest if found is None else found.unionByName(nearest)
+        left = left.join(nearest, key, "left_anti")
+    return found
+
+
+def nearest_bank_branch(spark: SparkSession, base: str) -> DataFrame:
+    """For every city without a bank branch, the nearest city that has one."""
+    current = stored(current_cities(spark, base, ["state", "city", "bank_private", "bank_public",
+                                                  "latitude", "longitude"]), "cities")
+    banks = F.greatest(F.coalesce("bank_private", F.lit(0)), F.coalesce("bank_public", F.lit(0)))
+    placed = current.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    nearest = nearest_places(placed.where(banks <= 0), placed.where(banks > 0), "city_code")
+    return current.where(banks <= 0).join(nearest, "city_code", "left").select(
+        "city_code", "state", "city", F.col("target").alias("bank_city_code"), "distance_km")
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """Nulls and blank texts per column of ``df`` in one aggregation pass.
 
@@ -361,9 +454,9 @@ cap AS (SELECT state,
 capc AS (SELECT cap.state, capital_code, latitude AS clat, longitude AS clon
   FROM cap JOIN cur ON cur.city_code = cap.capital_code)
 SELECT cur.city_code, cur.state, cur.city, capc.capital_code,
-  2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0,
+  CASE WHEN latitude + longitude + clat + clon IS NOT NULL THEN 2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0,
     pow(sin(radians(clat - latitude) / 2), 2)
-    + cos(radians(latitude)) * cos(radians(clat)) * pow(sin(radians(clon - longitude) / 2), 2)))) AS distance_km
+    + cos(radians(latitude)) * cos(radians(clat)) * pow(sin(radians(clon - longitude) / 2), 2)))) END AS distance_km
 FROM cur JOIN capc ON cur.state = capc.state
 """
 
@@ -382,6 +475,42 @@ u AS (SELECT *, gdp_capita / (gdp * 1000.0 / CAST(pop_gdp AS DOUBLE)) AS ratio
 SELECT * FROM u WHERE ratio >= 100 OR ratio <= 0.01
 """
 
+STATE_GDP_REPAIRED_SQL = f"""
+WITH t AS (SELECT state, {GDP_SQL} AS gdp, pop_gdp, gdp_capita FROM ({CURRENT_CITIES_SQL})),
+r AS (SELECT *, CASE WHEN gdp > 0 AND pop_gdp > 0 AND gdp_capita > 0
+    THEN gdp_capita / (CAST(gdp AS DOUBLE) * 1000 / pop_gdp) END AS ratio FROM t),
+s AS (SELECT state, count(*) FILTER (ratio >= 100 OR ratio <= 0.01) AS repaired,
+    CAST(sum(pop_gdp) AS BIGINT) AS pop_2016, CAST(sum(gdp) AS DOUBLE) AS gdp_2016,
+    sum(CAST(gdp AS DOUBLE) * CASE WHEN ratio >= 100 THEN 1000 WHEN ratio <= 0.01 THEN 0.001 ELSE 1 END) AS gdp_repaired
+  FROM r GROUP BY state)
+SELECT *, gdp_repaired / nullif(pop_2016, 0) * 1000 AS gdp_capita FROM s
+"""
+
+CITY_STATS_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT city_code, delivered_at, reference_year, city, state, pop_gdp, post_offices, source_file
+  FROM city_stats),
+v AS (SELECT * FROM d WHERE NOT EXISTS (SELECT 1 FROM d AS o
+  WHERE o.city_code = d.city_code AND o.delivered_at <= d.delivered_at AND (o.reference_year > d.reference_year
+    OR (o.reference_year = d.reference_year AND o.delivered_at = d.delivered_at AND o.source_file < d.source_file))))
+SELECT city_code, delivered_at AS valid_from,
+  lead(delivered_at) OVER (PARTITION BY city_code ORDER BY delivered_at) AS valid_to,
+  reference_year, city, state, pop_gdp, post_offices, source_file
+FROM v
+"""
+
+NEAREST_BANK_BRANCH_SQL = f"""
+WITH c AS (SELECT *, greatest(coalesce(bank_private, 0), coalesce(bank_public, 0)) > 0 AS bank
+  FROM ({CURRENT_CITIES_SQL})),
+p AS (SELECT a.city_code, b.city_code AS other, 2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0,
+    pow(sin(radians(b.latitude - a.latitude) / 2), 2) + cos(radians(a.latitude)) * cos(radians(b.latitude))
+    * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS km
+  FROM c AS a, c AS b WHERE NOT a.bank AND b.bank
+    AND a.latitude + a.longitude + b.latitude + b.longitude IS NOT NULL),
+n AS (SELECT city_code, arg_min(other, (km, other)) AS bank_city_code, min(km) AS distance_km
+  FROM p GROUP BY city_code)
+SELECT city_code, state, city, bank_city_code, distance_km FROM c LEFT JOIN n USING (city_code) WHERE NOT bank
+"""
+
 DUPLICATE_CITY_ROWS_SQL = """
 SELECT city_code, reference_year, delivered_at, source_file, copies FROM (
   SELECT *, count(*) AS copies FROM city_stats GROUP BY ALL) WHERE copies >= 2

@@ -10,6 +10,8 @@ group and task is shuffled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,15 +160,16 @@ def approx_distinct_reader_titles(spark: SparkSession, base: str, lg_config_k: i
 
 
 def approx_title_counts(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
-    """Titles holding at least ``share`` of all rows, with their counts.
+    """Titles holding at least ``share`` of all rows, with approximate counts.
 
-    The per-title counts are exact (a partial hash aggregation, so the hot
-    title costs one row per map task); the total is a scalar subquery.
+    One frequent-items sketch per task is merged, so distinct titles are never shuffled.
+    A count exceeds the exact one by at most about ``share / 28`` of all rows, and is never below it.
     """
-    ratings = book_ratings(spark, base)
-    total = ratings.select(F.count("*")).scalar()
-    per_title = ratings.groupBy("title").agg(F.count("*").alias("count_approx"))
-    return per_title.filter(F.col("count_approx") >= total * F.lit(share))
+    most, tracked = math.ceil(1.1 / share), math.ceil(100 / share)
+    totals = book_ratings(spark, base).agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k(title, {most}, {tracked})").alias("top"))
+    return (totals.select("rows", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("rows") * F.lit(share))
+            .select(F.col("t.item").alias("title"), F.col("t.count").alias("count_approx")))
 
 
 def ratings_by_year_lang_cube(spark: SparkSession, base: str) -> DataFrame:

@@ -23,7 +23,7 @@ from reportkit.operators.relational import (
     leading_value, preview, sum_by, top_k, top_k_each, union_all, zero_fill,
 )
 from reportkit.operators.reuse import Reuse, across_policies, materialize, pin
-from reportkit.sources.tables import city_stats
+from reportkit.sources.tables import CITY_STATS_SCHEMA, city_stats
 
 # Raw columns the profile reads (plus the ordering columns of the current-row rule).
 PROFILE_INPUTS = [
@@ -52,6 +52,26 @@ def clean_cities(cities: DataFrame, dtype: str = "decimal(18,2)") -> DataFrame:
     return zero_fill(parsed, ["walmart", "mcdonalds"])
 
 
+# Headers of the municipal extract and the columns that they fill.
+EXTRACT_HEADERS = {
+    "CITY": "city", "STATE": "state", "CAPITAL": "is_capital", "IBGE_RES_POP_BRAS": "pop_national",
+    "IBGE_RES_POP_ESTR": "pop_foreign", "IBGE_PLANTED_AREA": "planted_ha", "IBGE_CROP_PRODUCTION_$": "crop_value",
+    "AREA": "area_text", "GDP": "gdp_text", "POP_GDP": "pop_gdp", "HOTELS": "hotels", "BEDS": "beds",
+    "Cars": "cars", "Motorcycles": "motorcycles", "MAC": "mcdonalds", "WAL-MART": "walmart",
+    "POST_OFFICES": "post_offices",
+}
+
+
+def cities_of_extract(extract: DataFrame) -> DataFrame:
+    """The profile's inputs from an extract scanned as text or with inferred types.
+
+    Further columns are ignored. An extract has no city code: each record is a city of its own.
+    """
+    types = {f.name: f.dataType for f in CITY_STATS_SCHEMA.fields}
+    return extract.select(F.lit(None).cast("long").alias("city_code"), *[
+        F.col(f"`{header}`").try_cast(types[name]).alias(name) for header, name in EXTRACT_HEADERS.items()])
+
+
 # Profile sums: output column -> city column.
 PROFILE_SUMS = {
     "pop_brazil": "pop_national", "pop_foreign": "pop_foreign", "pop_2016": "pop_gdp", "gdp_2016": "gdp",
@@ -236,6 +256,17 @@ def profile_preview(profile: DataFrame, n: int = 5) -> DataFrame:
 
 def region_reports_long(cities: DataFrame, policy: Reuse | str = Reuse.CACHE,
                         reports: list[str] | None = None) -> DataFrame:
+    """The standard reports of raw city deliveries; see ``profile_reports_long``."""
+    return profile_reports_long(region_profile(cities), policy, reports)
+
+
+def extract_reports_long(extract: DataFrame, policy: Reuse | str = Reuse.CACHE) -> DataFrame:
+    """The standard reports of a municipal extract; see ``profile_reports_long``."""
+    return profile_reports_long(aggregate_states(clean_cities(cities_of_extract(extract))), policy)
+
+
+def profile_reports_long(profile: DataFrame, policy: Reuse | str = Reuse.CACHE,
+                         reports: list[str] | None = None) -> DataFrame:
     """The standard reports as ``report, rank, state, capital, metric``.
 
     The profile is materialized once under ``policy``; every report over it is
@@ -247,7 +278,7 @@ def region_reports_long(cities: DataFrame, policy: Reuse | str = Reuse.CACHE,
     on_profile = {n: m for n, m in profile_metrics().items() if n in reports}
     on_rates = {n: m for n, m in rate_metrics().items() if n in reports}
     keep = ["state", "capital"]
-    with materialize(region_profile(cities), policy) as profile:
+    with materialize(profile, policy) as profile:
         parts = [top_k_each(profile, on_profile, keep)] if on_profile else []
         with materialize(post_office_rates(profile), policy) as rates:
             if on_rates:

@@ -32,14 +32,19 @@ def read_delimited(
     schema: T.StructType | str | None = None,
     header: bool = True,
     timestamp_format: str | None = None,
+    quoted: bool = False,
 ) -> DataFrame:
     """Scan delimited text with a header.
 
     ``infer`` asks Spark to infer column types; ``schema`` declares them and
     wins over ``infer``. Without either, every column is a string. ``null`` is
-    the token read as NULL (an empty field is NULL in any case).
+    the token read as NULL (an empty field is NULL in any case). ``quoted``
+    reads text that ``write_delimited`` wrote so: fields may hold separators,
+    doubled quotes and line breaks, and a file is then read by one task.
     """
     reader = spark.read.option("header", header).option("sep", sep)
+    if quoted:
+        reader = reader.option("escape", '"').option("multiLine", True).option("lineSep", "\n")
     if timestamp_format is not None:
         reader = reader.option("timestampFormat", timestamp_format)
     if null is not None:
@@ -59,15 +64,19 @@ def write_delimited(
     header: bool = True,
     mode: str = "errorifexists",
     timestamp_format: str = MICROSECOND_TIMESTAMPS,
+    quoted: bool = False,
 ) -> None:
     """Write ``df`` as delimited text with a header, one file per partition.
 
     Text is written exactly (no white space is trimmed) and timestamps keep
-    their microseconds, so a scan with the same options reads the rows back.
+    their microseconds, so a scan with the same options reads the rows back. ``quoted`` puts quotes
+    around every field, for text that holds separators, quotes or line breaks.
     """
     writer = (df.write.mode(mode).option("header", header).option("sep", sep)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampFormat", timestamp_format))
+    if quoted:
+        writer = writer.option("quoteAll", True).option("escape", '"')
     if null is not None:
         writer = writer.option("nullValue", null)
     writer.csv(path)

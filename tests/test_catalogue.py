@@ -72,3 +72,28 @@ def test_ingest_quarantines_unparseable_values(spark, scratch):
     typed = {r.book_id: r for r in spark.read.parquet(f"{scratch}/table").collect()}
     assert typed[2].ratings_count == 7 and typed[2].text_reviews_count is None
     assert str(typed[3].publication_date) == "2001-12-01" and typed[3].num_pages == 0
+
+
+def test_works_equal_a_plain_union(spark):
+    """Editions by shared ISBN, by title and author in other case or spacing, and by chains of both."""
+    # Made-up records: id, title, authors, ISBN-13.
+    rows = [(9, "The  Sea ", "Ann Lee-Bo Chen", "9780000000001"), (2, "the sea", "ANN LEE ", None),
+            (5, "Other", None, " 9780000000001"), (7, "Alone", "Ann Lee", "9.78E+12"), (8, "Odd", "X", "9.78E+12"),
+            (3, " ", "Ann Lee", None), (4, "", "Ann Lee", None), (6, None, None, None), (1, "Other", "Y", "9780000000002"),
+            (10, "other", "y-Z", "123")]
+    books = spark.createDataFrame(rows, "book_id long, title string, authors string, isbn13 string")
+    work = {r[0]: r[0] for r in rows}
+
+    def keys(row):
+        title, author = (" ".join((t or "").lower().split()) for t in (row[1], (row[2] or "").split("-")[0]))
+        isbn = (row[3] or "").strip()
+        return ({isbn} if len(isbn) == 13 and isbn.isdigit() else set()) | (
+            {(title, author)} if title and author else set())
+
+    for _ in rows:
+        for a, b in itertools.product(rows, rows):
+            if keys(a) & keys(b):
+                work[a[0]] = work[b[0]] = min(work[a[0]], work[b[0]])
+    sizes = Counter(work.values())
+    got = {r["book_id"]: (r["work_id"], r["editions"]) for r in catalogue.group_editions(books).collect()}
+    assert got == {k: (w, sizes[w]) for k, w in work.items()}

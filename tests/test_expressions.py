@@ -81,3 +81,11 @@ def test_truncated_rate_keeps_the_order_of_operations(spark):
 def test_truncate_is_toward_zero(spark):
     df = spark.createDataFrame([(2.7,), (-2.7,), (None,)], "x double")
     assert [r[0] for r in df.select(truncate("x")).collect()] == [2, -2, None]
+
+
+def test_distance_to_an_unknown_place_is_null(spark):
+    from reportkit.plans.cities import great_circle_km
+
+    rows = spark.createDataFrame([(0.0, 0.0, 0.0, 180.0), (0.0, 0.0, None, 1.0)], "a double, b double, c double, d double")
+    far, unknown = [r[0] for r in rows.select(great_circle_km(*map(rows.__getitem__, "abcd"))).collect()]
+    assert abs(far - 20015.0868) < 1e-3 and unknown is None

@@ -21,7 +21,7 @@ JOBS = {
              "gdp_scale_anomalies", "city_null_profile", "duplicate_city_rows", "national_rollup",
              "state_sector_mix", "rural_urban_breakdown", "tourism_region_summary",
              "idhm_weighted_by_state", "banks_per_100k", "restatement_impact", "city_stats_ingest",
-             "city_ingest_quality"],
+             "city_ingest_quality", "state_gdp_repaired", "city_stats_history", "nearest_bank_branch"],
     ratings: ["rating_breakdown", "rating_breakdown_all_policies", "top_rated_count_by_lang",
               "top_rated_count_by_year", "top_rated_share_by_lang", "rating_distribution_by_lang",
               "title_average_rating", "top_titles_by_ratings", "reader_activity",
@@ -36,7 +36,8 @@ ORDERED = {"rating_breakdown", "top_rated_count_by_lang", "top_rated_count_by_ye
 # On the odd rows some cities have different rows that tie on reference year,
 # delivery time and file; which of them is current is left open, and these
 # jobs read a column in which the tied rows differ.
-OPEN_TIES_ON_ODD = {"capital_distance", "idhm_weighted_by_state", "rural_urban_breakdown"}
+OPEN_TIES_ON_ODD = {"capital_distance", "idhm_weighted_by_state", "rural_urban_breakdown",
+                    "city_stats_history", "nearest_bank_branch"}
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
 
 
