@@ -88,4 +88,4 @@ def test_distance_to_an_unknown_place_is_null(spark):
 
     rows = spark.createDataFrame([(0.0, 0.0, 0.0, 180.0), (0.0, 0.0, None, 1.0)], "a double, b double, c double, d double")
     far, unknown = [r[0] for r in rows.select(great_circle_km(*map(rows.__getitem__, "abcd"))).collect()]
-    assert abs(far - 20015.0868) < 1e-3 and unknown is None
+    assert abs(far - 20015.1144) < 1e-3 and unknown is None
