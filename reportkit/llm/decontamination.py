@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.llm.storage import row_key, stored, table
+from reportkit.llm.storage import row_key, table
+from reportkit.operators.reuse import stored
 
 WINDOW = 10
 WINDOWS_AT_ONCE = 100_000

@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.llm.storage import shuffle_width, stored, table
+from reportkit.llm.storage import shuffle_width, table
+from reportkit.operators.reuse import stored
 
 ORDER = 5
 CONTEXTS = 40_000

@@ -28,9 +28,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.llm.components import components
-from reportkit.llm.storage import row_key, shuffle_width, stored, table
+from reportkit.llm.storage import row_key, shuffle_width, table
 from reportkit.llm.tiles import tile_pairs
+from reportkit.operators.graph import components
+from reportkit.operators.reuse import stored
 
 SHINGLE = 5
 PERCENT = 75

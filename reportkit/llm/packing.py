@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reportkit.llm.storage import shuffle_width, stored, table
+from reportkit.llm.storage import shuffle_width, table
 from reportkit.llm.tokens import encoded_rows, tokenizer_file
+from reportkit.operators.reuse import stored
 
 CAPACITY = 2048
 RANK_BITS = 44

@@ -1,11 +1,10 @@
-"""Intermediate tables on the storage that the driver and all executors share."""
+"""Input tables, and what operators share to deal out and recognise their rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.operators.reuse import scratch_path
 from reportkit.sources.tables import table_path
 
 
@@ -14,16 +13,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
-
-    The table cuts the lineage: a lost executor costs a reread, not the work before it.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shuffle_width(df: DataFrame) -> int:
     """The session's number of shuffle partitions, which follows the size of the input."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
