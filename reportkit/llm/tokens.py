@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,9 @@ class WordEncoder:
         words = set().union(*split)
         new = [w for w in words if w not in self._known]
         if len(self._known) + len(new) > self._words_kept:
-            self._known, new = {}, list(words)
+            # The words met first are the frequent ones.
+            self._known = dict(islice(self._known.items(), self._words_kept // 2))
+            new = [w for w in words if w not in self._known]
         # A word that is empty or ends in white space may belong to a longer run of it.
         safe = [w for w in new if w == "\n" or (w and not w[-1].isspace())]
         self._known.update(dict.fromkeys(new))
