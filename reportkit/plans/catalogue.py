@@ -17,7 +17,7 @@ from reportkit.functions.parsing import (
 from reportkit.functions.rates import first_token
 from reportkit.operators.dedup import distinct_books
 from reportkit.operators.graph import components
-from reportkit.operators.reuse import Reuse, materialize, scratch_path, stored
+from reportkit.operators.reuse import scratch_path, stored
 from reportkit.sources.tables import BOOK_CATALOGUE_SCHEMA, book_catalogue
 
 
@@ -196,15 +196,15 @@ def catalogue_parse_quality(spark: SparkSession, base: str) -> DataFrame:
 def ingest_catalogue(spark: SparkSession, source: str, table: str, quarantine: str) -> dict[str, int]:
     """Type the catalogue at ``source`` into ``table``; unparseable values go to ``quarantine``.
 
-    Both outputs come from one cached pass over the distinct books and must not
-    exist yet. Returns the number of books written and of values quarantined.
+    The typed books are written once with their rejected values, and both outputs
+    are cut from that table; neither may exist yet. Returns the number of books written and of values quarantined.
     """
     raw = spark.read.schema(BOOK_CATALOGUE_SCHEMA).parquet(source)
-    with materialize(type_catalogue(raw), Reuse.CACHE) as typed:
-        typed.drop("rejects").write.parquet(table)
-        (typed.select("book_id", F.explode("rejects").alias("r"))
-         .select("book_id", "r.column_name", "r.value")
-         .write.parquet(quarantine))
+    typed = stored(type_catalogue(raw), "typed-catalogue")
+    typed.drop("rejects").write.parquet(table)
+    (typed.select("book_id", F.explode("rejects").alias("r"))
+     .select("book_id", "r.column_name", "r.value")
+     .write.parquet(quarantine))
     return {"books": spark.read.parquet(table).count(),
             "quarantined": spark.read.parquet(quarantine).count()}
 

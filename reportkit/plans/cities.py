@@ -20,7 +20,7 @@ from reportkit.functions.parsing import is_blank, parse_decimal_comma, parse_gro
 from reportkit.functions.rates import ratio
 from reportkit.operators.dedup import current_city_rows, pick_per_key
 from reportkit.operators.relational import flag_order, top_k_per_group, zero_fill
-from reportkit.operators.reuse import Reuse, materialize, scratch_path, stored
+from reportkit.operators.reuse import scratch_path, stored
 from reportkit.sources.tables import CITY_STATS_SCHEMA, city_stats
 
 EARTH_RADIUS_KM = 6371.0088
@@ -376,14 +376,14 @@ def ingest_cities(spark: SparkSession, source: str, table: str, quarantine: str)
 
     Clean rows keep every delivered column unchanged plus ``gdp`` and
     ``area_km2``; quarantined rows keep every delivered column plus
-    ``failing_column``. Both outputs come from one cached pass and must not
-    exist yet. Returns both row counts; together they equal the input rows.
+    ``failing_column``. Neither output may exist yet. Parsing is cheap, so each
+    output scans the input itself. Returns both row counts; together they equal
+    the input rows.
     """
-    raw = spark.read.schema(CITY_STATS_SCHEMA).parquet(source)
-    with materialize(split_parseable(raw), Reuse.CACHE) as split:
-        split.filter(F.col("failing").isNull()).drop("failing").write.parquet(table)
-        (split.filter(F.col("failing").isNotNull()).drop("gdp", "area_km2")
-         .withColumnRenamed("failing", "failing_column").write.parquet(quarantine))
+    split = split_parseable(spark.read.schema(CITY_STATS_SCHEMA).parquet(source))
+    split.filter(F.col("failing").isNull()).drop("failing").write.parquet(table)
+    (split.filter(F.col("failing").isNotNull()).drop("gdp", "area_km2")
+     .withColumnRenamed("failing", "failing_column").write.parquet(quarantine))
     return {"clean": spark.read.parquet(table).count(),
             "quarantined": spark.read.parquet(quarantine).count()}
 

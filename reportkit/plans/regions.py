@@ -312,85 +312,90 @@ def _pinned_profile(cities: DataFrame, policy: Reuse) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables.
 
-def state_profile(spark: SparkSession, base: str) -> DataFrame:
-    """The state profile of the city deliveries in ``base``."""
+def _profile(spark: SparkSession, base: str) -> DataFrame:
+    """The plan of the state profile, for a job that is its only reader."""
     return region_profile(city_stats(spark, base))
 
 
+def state_profile(spark: SparkSession, base: str) -> DataFrame:
+    """The state profile of the city deliveries in ``base``, computed once for all reports that read it."""
+    return pin(_profile(spark, base))
+
+
 def report_population(spark: SparkSession, base: str) -> DataFrame:
     """The population report over the state profile of ``base``."""
-    return population_ranking(state_profile(spark, base))
+    return population_ranking(_profile(spark, base))
 
 
 def report_area(spark: SparkSession, base: str) -> DataFrame:
     """The area report over the state profile of ``base``."""
-    return area_ranking(state_profile(spark, base))
+    return area_ranking(_profile(spark, base))
 
 
 def report_mcdonalds_density(spark: SparkSession, base: str) -> DataFrame:
     """The fast-food density report over the state profile of ``base``."""
-    return mcdonalds_density(state_profile(spark, base))
+    return mcdonalds_density(_profile(spark, base))
 
 
 def report_walmart_density(spark: SparkSession, base: str) -> DataFrame:
     """The supermarket density report over the state profile of ``base``."""
-    return walmart_density(state_profile(spark, base))
+    return walmart_density(_profile(spark, base))
 
 
 def report_gdp_per_capita(spark: SparkSession, base: str) -> DataFrame:
     """The GDP-per-inhabitant report over the state profile of ``base``."""
-    return gdp_per_capita_ranking(state_profile(spark, base))
+    return gdp_per_capita_ranking(_profile(spark, base))
 
 
 def report_vehicles(spark: SparkSession, base: str) -> DataFrame:
     """The vehicles report over the state profile of ``base``."""
-    return vehicles_ranking(state_profile(spark, base))
+    return vehicles_ranking(_profile(spark, base))
 
 
 def report_agriculture(spark: SparkSession, base: str) -> DataFrame:
     """The planted-share report over the state profile of ``base``."""
-    return agriculture_ranking(state_profile(spark, base))
+    return agriculture_ranking(_profile(spark, base))
 
 
 def report_hotel_beds(spark: SparkSession, base: str) -> DataFrame:
     """The hotel-beds report over the state profile of ``base``."""
-    return hotel_beds_ranking(state_profile(spark, base))
+    return hotel_beds_ranking(_profile(spark, base))
 
 
 def report_foreign_share(spark: SparkSession, base: str) -> DataFrame:
     """The foreign-residents report over the state profile of ``base``."""
-    return foreign_share_ranking(state_profile(spark, base))
+    return foreign_share_ranking(_profile(spark, base))
 
 
 def report_crop_value_per_ha(spark: SparkSession, base: str) -> DataFrame:
     """The crop-value report over the state profile of ``base``."""
-    return crop_value_per_ha_ranking(state_profile(spark, base))
+    return crop_value_per_ha_ranking(_profile(spark, base))
 
 
 def state_gdp_share(spark: SparkSession, base: str) -> DataFrame:
     """Each state's share of the national GDP, over the state profile of ``base``."""
-    return gdp_share(state_profile(spark, base))
+    return gdp_share(_profile(spark, base))
 
 
 def state_profile_preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The first ``n`` profile rows in state order."""
-    return profile_preview(state_profile(spark, base), n)
+    return profile_preview(_profile(spark, base), n)
 
 
 def post_office_rates_job(spark: SparkSession, base: str) -> DataFrame:
     """Both rates for every state, from a profile materialized for the two reports."""
-    with materialize(state_profile(spark, base), Reuse.CACHE) as profile:
+    with materialize(_profile(spark, base), Reuse.CACHE) as profile:
         return pin(post_office_rates(profile))
 
 
 def report_post_offices_per_capita(spark: SparkSession, base: str) -> DataFrame:
     """The post-offices-per-inhabitant report over the rates of ``base``."""
-    return post_offices_per_capita(post_office_rates(state_profile(spark, base)))
+    return post_offices_per_capita(post_office_rates(_profile(spark, base)))
 
 
 def report_post_offices_per_area(spark: SparkSession, base: str) -> DataFrame:
     """The post-offices-per-area report over the rates of ``base``."""
-    return post_offices_per_area(post_office_rates(state_profile(spark, base)))
+    return post_offices_per_area(post_office_rates(_profile(spark, base)))
 
 
 def region_reports_job(spark: SparkSession, base: str) -> DataFrame:

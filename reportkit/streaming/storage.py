@@ -15,8 +15,8 @@ exactly-once with ``foreachBatch`` on plain Parquet:
 * ``PartitionedVersionedTable`` -- the same split into hash partitions with a
   versioned manifest, so a batch rewrites only the partitions it touches.
 
-``RunningTotals`` keeps additive totals per key on top of two batch-partitioned
-tables: the changes of each batch and the updated totals it emitted.
+``RunningTotals`` keeps additive totals per key as a versioned table, beside the
+updated totals that each batch emitted.
 
 All live in folders the caller names (under the shared checkpoint folder on a
 cluster), never on one machine's local disk.
@@ -90,15 +90,14 @@ class BatchPartitionedTable:
         self.log.commit(batch_id, attempt)
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         schema = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType()),
                                                     T.StructField(ATTEMPT_COLUMN, T.StringType())])
         df = self.spark.read.schema(schema).parquet(self.path).filter(F.col(BATCH_COLUMN) > _INIT_BATCH)
         if before is not None:
             df = df.filter(F.col(BATCH_COLUMN) < before)
         live = self.log.live().select(F.col("entry").alias(BATCH_COLUMN), ATTEMPT_COLUMN)
-        df = df.join(live, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
-        return df if with_batch else df.drop(BATCH_COLUMN)
+        return df.join(live, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
 class VersionedTable:
@@ -136,9 +135,10 @@ class VersionedTable:
 class PartitionedVersionedTable:
     """A keyed table split into hash partitions, rewritten only where a batch lands.
 
-    A row's partition is a hash of its key, so it never moves. Rows live in ``v=N/attempt=A/part=P`` folders; a manifest (one row per
-    partition: ``part, folder``) says which folder holds each partition's
-    current rows, and is itself a versioned table. ``merge`` reads the
+    A row's partition is a hash of its key, so it never moves. Rows live in
+    ``v=N/attempt=A/part=P`` folders; a manifest (one row per partition:
+    ``part, folder``) says which folder holds each partition's current rows,
+    and is itself a versioned table. ``merge`` reads the
     partitions a batch touches, combines them with the batch, writes only
     those partitions and commits a new manifest; untouched partitions keep
     their files.
@@ -199,31 +199,27 @@ class PartitionedVersionedTable:
 class RunningTotals:
     """Additive totals per key, updated by micro-batches and emitted after each one.
 
-    Each batch writes its changes (per key, additive measures) and the updated
-    totals of the keys it touched; a replayed batch supersedes its earlier
-    attempt rather than adding to it. ``totals()`` gives the totals after every
-    batch so far.
+    Each batch adds its changes (per key, additive measures) to the totals before it and
+    writes the updated totals of the keys it touched, so its cost follows the number of keys
+    and not that of earlier batches. A replayed batch starts from the same totals again.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
         self.keys = keys
-        self.changes = BatchPartitionedTable(spark, f"{path}/changes", schema)
-        self.updates = BatchPartitionedTable(spark, f"{path}/updates", schema)
         self.measures = [f for f in schema.fieldNames() if f not in keys]
+        self.versions = VersionedTable(spark, f"{path}/totals", schema, self._sum)
+        self.updates = BatchPartitionedTable(spark, f"{path}/updates", schema)
 
     def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store this batch's changes; emit and return the updated totals of the keys it touched."""
-        written = self.changes.write(changes, batch_id)
-        touched = written.select(*self.keys).distinct().alias("t")
-        so_far = self.changes.read(with_batch=True).filter(F.col(BATCH_COLUMN) <= batch_id).alias("s")
+        """Add this batch's changes; emit and return the updated totals of the keys it touched."""
+        totals = self.versions.merge(changes, batch_id).alias("s")
+        touched = changes.select(*self.keys).distinct().alias("t")
         # Keys match null-safely: a NULL key is a group of its own.
         same_key = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in self.keys]
-        updated = self._sum(so_far.join(touched, same_key, "left_semi"))
-        self.updates.write(updated, batch_id)
-        return updated
+        return self.updates.write(totals.join(touched, same_key, "left_semi"), batch_id)
 
     def totals(self) -> DataFrame:
-        return self._sum(self.changes.read())
+        return self.versions.read()
 
     def _sum(self, df: DataFrame) -> DataFrame:
         return df.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])

@@ -7,16 +7,18 @@ import re
 
 import pytest
 
+from reportkit.operators.relational import top_k_each
 from reportkit.plans import catalogue, cities, ratings, regions
+from reportkit.sources.tables import city_stats
 
 # Jobs that only build a plan (no writes, no eager steps inside).
 LAZY_JOBS = {
-    regions: ["state_profile", "report_population", "report_area", "report_mcdonalds_density",
+    regions: ["report_population", "report_area", "report_mcdonalds_density",
               "report_walmart_density", "report_gdp_per_capita", "report_post_offices_per_capita",
               "report_post_offices_per_area", "report_vehicles", "report_agriculture",
               "report_hotel_beds", "report_foreign_share", "report_crop_value_per_ha",
               "state_gdp_share", "state_profile_preview"],
-    cities: ["city_stats_current", "state_capital", "city_gdp_parsed", "city_area_parsed",
+    cities: ["state_capital", "city_gdp_parsed", "city_area_parsed",
              "store_counts_zero_filled", "capital_distance", "top_cities_per_state",
              "gdp_scale_anomalies", "city_null_profile", "duplicate_city_rows", "national_rollup",
              "state_sector_mix", "rural_urban_breakdown", "tourism_region_summary",
@@ -54,24 +56,30 @@ def test_no_pair_joins_or_python_rows(spark, base, module, name):
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_every_shuffled_aggregation_is_partial_first(spark, base, module, name):
-    plan = _physical(getattr(module, name)(spark, base))
-    finals = len(re.findall(r"(?:Hash|SortAggregate|ObjectHashAggregate)\(keys=\[[^\]]+\], functions=\[(?!partial_)", plan))
-    partials = len(re.findall(r"functions=\[partial_", plan))
-    assert partials >= finals - plan.count("merge_"), plan
+    nodes = [n for n in _physical(getattr(module, name)(spark, base)).splitlines() if " Sort [" not in n]
+    for above, node, below in zip(nodes, nodes[1:], nodes[2:]):
+        if "Exchange hashpartitioning" in node and "Aggregate(" in above:
+            assert "Aggregate(" in below, (above, node, below)
 
 
 def test_profile_reads_only_needed_columns(spark, base):
-    plan = _physical(regions.state_profile(spark, base))
+    plan = _physical(regions.region_profile(city_stats(spark, base)))
     scan = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
     assert "idhm" not in scan and "gva_main" not in scan and "pop_gdp" in scan
     assert plan.count("Exchange hashpartitioning") == 2
 
 
 def test_rankings_limit_before_the_shuffle(spark, base):
+    profile = regions.region_profile(city_stats(spark, base))
     for df in (cities.top_cities_per_state(spark, base),
-               regions.region_reports_long(regions.city_stats(spark, base), "none")):
-        plan = df._jdf.queryExecution().optimizedPlan().toString() + _physical(df)
-        assert "WindowGroupLimit" in plan or "ExistingRDD" in plan
+               top_k_each(profile, regions.profile_metrics(), ["state", "capital"])):
+        assert "WindowGroupLimit" in _physical(df)
+
+
+def test_reports_read_one_stored_profile(spark, base):
+    profile = regions.state_profile(spark, base)
+    for report in (regions.population_ranking(profile), regions.post_offices_per_area(regions.post_office_rates(profile))):
+        assert "FileScan" not in _physical(report)
 
 
 def test_ratings_are_reduced_per_title_before_the_join(spark, base):

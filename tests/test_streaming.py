@@ -27,7 +27,7 @@ def _stage(df: DataFrame, order_col: str, files: int, folder: str) -> list[str]:
 def _deliver(parts: list[str], landing: str, start: int = 0) -> None:
     """Move staged files into the landing folder, oldest first, with increasing times."""
     os.makedirs(landing, exist_ok=True)
-    now = time.time()
+    now = time.time() + start
     for i, part in enumerate(parts):
         target = os.path.join(landing, f"part-{start + i:05d}.parquet")
         shutil.copyfile(part, target)
@@ -96,6 +96,19 @@ def test_watermark_windows_never_exceed_the_full_counts(spark, base, scratch):
     assert rows and all(r.ratings <= full[r.window_start] for r in rows)
 
 
+def test_watermark_drops_a_row_of_a_closed_window(spark, scratch):
+    import datetime as dt
+
+    # Ratings made up for this test: (id, hour rated, hour received); the fourth comes twelve hours late.
+    feed = [(1, 0, 0), (2, 10, 10), (3, 11, 11), (4, 0, 12), (5, 20, 20)]
+    for at, (rating_id, rated, received) in enumerate(feed):
+        row = (rating_id, "n", "t", 5, 2020, "en", dt.datetime(2026, 1, 1, rated, 30), dt.datetime(2026, 1, 1, received, 31))
+        _deliver(_stage(spark.createDataFrame([row], BOOK_RATINGS_SCHEMA), "received_at", 1, f"{scratch}/{at}"),
+                 f"{scratch}/landing", start=at)
+    got = ratings_feed.watermarked_hourly_counts(spark, f"{scratch}/landing", f"{scratch}/wm")
+    assert sorted((r.window_start.hour, r.ratings) for r in got.collect()) == [(0, 1), (10, 1), (11, 1)]
+
+
 def test_replayed_batch_does_not_double(spark, scratch):
     table = BatchPartitionedTable(spark, f"{scratch}/t", BOOK_RATINGS_SCHEMA)
     batch = spark.createDataFrame([(1, "n", "t", 5, 2020, "en", None, None)], BOOK_RATINGS_SCHEMA)
