@@ -3,14 +3,15 @@
 The model counts which byte follows each context of up to ``ORDER`` bytes in all
 training text. A byte that a context has not seen costs an escape, whose chance grows
 with the number of different bytes seen there, and is predicted by the next shorter
-context, in which the bytes of the longer one are excluded. The trie keeps the most
-frequent contexts, ``CONTEXTS`` at most; a longer one that it lacks backs off in the
-same way. As the trained model is fixed, all of this is worked out once into a table
-of costs and next states, and a batch of texts is scored a column of bytes at a time.
-
-Word counts of the corpus give a baseline score. Documents are dealt into blocks; a
-block sends its distinct words to the global counts and gets these back, so no row a
-token is ever shuffled.
+context, in which the bytes of the longer one are excluded. Every context is kept, so
+the model grows with the training text.
+
+Documents are dealt into blocks. A block sends the distinct grams of its texts, a gram
+being a byte with the context before it, to the counts of the whole corpus and gets
+back what each of them costs. Grams that agree in the bytes next to the last one meet
+in one task, which so has all that their longer contexts need; the counts of shorter
+contexts are few and go to every task. Word counts of the corpus give a baseline score
+and travel in the same way, so no row a token is ever shuffled.
 """
 
 from __future__ import annotations
@@ -28,11 +29,12 @@ from reportkit.llm.storage import shuffle_width, table
 from reportkit.operators.reuse import stored
 
 ORDER = 5
-CONTEXTS = 40_000
-LANE = 512
+SHARED = 3  # orders 0, 1 and 2, which every task has
+PARTS = 1024
+BATCH = 512
 ESCAPE = 0.6  # taken from the count of each byte seen, for those not seen
 END = b"\n"
-COUNTED = "block int, word binary, gram long, n long"
+COUNTED = "block int, word binary, short long, n long, part int, grams binary, counts binary"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -40,130 +42,126 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the ``ORDER`` bytes before it as one number, and how often each occurs."""
-    stream = np.frombuffer(END * ORDER + (END * (ORDER - 1)).join(texts), dtype=np.uint8).astype(np.int64)
+def grams_of(texts: list[bytes]) -> np.ndarray:
+    """A number for each byte of ``texts``: the ``ORDER`` bytes before it, the nearest highest, then the byte."""
+    stream = np.frombuffer(b"".join(END * ORDER + t for t in texts), dtype=np.uint8).astype(np.int64)
     grams = np.zeros(len(stream) - ORDER, dtype=np.int64)
-    for k in range(ORDER + 1):
-        grams = grams << 8 | stream[k:len(stream) - ORDER + k]
-    return np.unique(grams, return_counts=True)
+    for k in (*range(ORDER - 1, -1, -1), ORDER):
+        grams = grams << 8 | stream[k:len(grams) + k]
+    sizes = np.array([[len(t), ORDER] for t in texts]).ravel()
+    return grams[np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)[:len(grams)]]
+
+
+def shorter(grams: np.ndarray, by: int = 1) -> np.ndarray:
+    """The grams without the ``by`` farthest bytes of their contexts."""
+    return grams >> 8 * (by + 1) << 8 | grams & 255
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones, and so on: small numbers compress well in this order."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
 def _count(group: pa.Table) -> pa.Table:
-    """A block's words with their training counts (0 for others), and its training grams."""
+    """A block's words and grams with their training counts (0 for others), the grams packed by part."""
     seen: Counter[bytes] = Counter()
     known: Counter[bytes] = Counter()
-    texts, grams = [], []
-    train = group.column("train").to_pylist()
-    for k, text in enumerate(group.column("text").to_pylist()):
-        words = [*words_of(text), END]
-        (known if train[k] else seen).update(words)
-        if train[k]:
-            texts.append(b" ".join(words[:-1]) + END)
-        if texts and (len(texts) == 512 or k == len(train) - 1):
-            grams.append(_grams(texts))
-            texts = []
-    if texts:
-        grams.append(_grams(texts))
+    found = []
+    for at in range(0, len(group), BATCH):
+        rows = group.slice(at, BATCH)
+        texts: tuple[list[bytes], list[bytes]] = ([], [])
+        for text, train in zip(rows.column("text").to_pylist(), rows.column("train").to_pylist(), strict=True):
+            words = words_of(text)
+            (known if train else seen).update([*words, END])
+            texts[train].append(b" ".join(words) + END)
+        for train, own in enumerate(texts):
+            if own:
+                grams, n = np.unique(grams_of(own), return_counts=True)
+                found.append(pa.table({"gram": grams, "n": n * train}))
     words = {**dict.fromkeys(seen, 0), **known}
-    out = [pa.table({"word": pa.array(words.keys(), pa.binary()), "n": pa.array(words.values(), pa.int64())})]
-    if grams:
-        both = pa.table({"gram": np.concatenate([g for g, _ in grams]), "n": np.concatenate([n for _, n in grams])})
-        out.append(both.group_by("gram").aggregate([("n", "sum")]).rename_columns(["gram", "n"]))
-    merged = pa.concat_tables(out, promote_options="default")
-    if "gram" not in merged.column_names:
-        merged = merged.append_column("gram", pa.nulls(len(merged), pa.int64()))
+    summed = pa.concat_tables(found).group_by("gram").aggregate([("n", "sum")])
+    grams, n = summed.column("gram").to_numpy(), summed.column("n_sum").to_numpy()
+    part = ((grams >> 8 * (ORDER + 1 - SHARED)) * 0x9E3779B1 >> 16) % PARTS
+    order = np.lexsort((grams, part))
+    grams, n, part = grams[order], n[order], part[order]
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    short, to = np.unique(shorter(grams[n > 0], ORDER + 1 - SHARED), return_inverse=True)
+    merged = pa.concat_tables([
+        pa.table({"word": pa.array(words.keys(), pa.binary()), "n": pa.array(words.values(), pa.int64())}),
+        pa.table({"short": short, "n": np.bincount(to, n[n > 0]).astype(np.int64)}),
+        pa.table({"part": part[first].astype(np.int32),
+                  "grams": pa.array([pack(np.diff(g, prepend=0)) for g in np.split(grams, first[1:])], pa.binary()),
+                  "counts": pa.array([pack(c) for c in np.split(n, first[1:])], pa.binary())}),
+    ], promote_options="default")
     block = pa.array(np.full(len(merged), group.column("block")[0].as_py(), dtype=np.int32))
-    return merged.append_column("block", block).select(["block", "word", "gram", "n"])
+    return merged.append_column("block", block).select(["block", "word", "short", "n", "part", "grams", "counts"])
+
+
+@dataclass
+class Level:
+    """Contexts of one length: the chance of each gram seen, and by context what an escape multiplies by."""
+
+    grams: np.ndarray
+    chance: np.ndarray
+    contexts: np.ndarray
+    escape: np.ndarray
 
 
 @dataclass
 class ByteModel:
-    """Cost in log10 and next state, by state and class of byte; both tables are flat."""
-
-    classes: np.ndarray
-    cost: np.ndarray
-    step: np.ndarray
-    width: int
-
-    @classmethod
-    def fit(cls, counts: pd.DataFrame) -> ByteModel:
-        """``counts``: ``order``, ``gram`` (a context and the next byte) and ``n`` for all contexts of the trie."""
-        if counts.empty:  # every byte is as likely as any other
-            return cls(np.zeros(256, np.int32), np.full(1, -np.log10(256), np.float32), np.zeros(1, np.int32), 1)
-        seen = np.unique(counts["gram"].to_numpy() & 255)
-        width, unseen = len(seen) + 1, 256 - len(seen)
-        classes = np.full(256, width - 1, dtype=np.int32)  # the last class is any byte that training lacks
-        classes[seen] = np.arange(width - 1)
-        levels = [own for _, own in counts.groupby("order")]
-        contexts = [np.unique(own["gram"].to_numpy() >> 8) for own in levels]
-        first = np.cumsum([0, *map(len, contexts)])
-
-        lower = np.append(np.ones(width - 1), max(unseen, 1e-9))[None, :].astype(np.float32) / 256
-        chances, steps, to = [], [], np.zeros((1, width), dtype=np.int32)
-        for order, (own, keys) in enumerate(zip(levels, contexts, strict=True)):
-            shorter = np.zeros(len(keys), dtype=np.int64)
-            if order:
-                shorter = np.searchsorted(contexts[order - 1], keys & ((1 << 8 * (order - 1)) - 1))
-            n = np.zeros((len(keys), width), dtype=np.float32)
-            n[np.searchsorted(keys, own["gram"].to_numpy() >> 8), classes[own["gram"].to_numpy() & 255]] = own["n"]
-            kinds = (n > 0).sum(axis=1, keepdims=True).astype(np.float32)
-            free = np.where(n > 0, 0, lower[shorter])
-            lower = np.where(n > 0, n - ESCAPE, ESCAPE * kinds * free / free.sum(axis=1, keepdims=True))
-            lower /= n.sum(axis=1, keepdims=True)
-            to = to[shorter]
-            if order + 1 < len(levels):
-                longer = contexts[order + 1]
-                to[np.searchsorted(keys, longer >> 8), classes[longer & 255]] = first[order + 1] + np.arange(len(longer))
-            chances.append(lower)
-            steps.append(to)
-        cost = np.log10(np.concatenate(chances))
-        cost[:, -1] -= np.log10(max(unseen, 1))
-        return cls(classes, cost.ravel(), np.concatenate(steps).ravel() * np.int32(width), width)
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """The log10 probability of each text, in lanes that begin with the ``ORDER`` bytes before them."""
-        lanes = []
-        for k, text in enumerate(texts):
-            padded = self.classes[np.frombuffer(END * ORDER + text, dtype=np.uint8)]
-            lanes += [(k, padded[at:at + ORDER + LANE]) for at in range(0, len(text), LANE)]
-        lanes.sort(key=lambda lane: -len(lane[1]))
-        columns = np.zeros((ORDER + LANE, len(lanes)), dtype=np.int32)
-        for k, (_, lane) in enumerate(lanes):
-            columns[: len(lane), k] = lane
-        lengths = np.array([len(lane) for _, lane in lanes])
-        running = np.searchsorted(-lengths, -np.arange(ORDER + LANE), "left").tolist()
-        state, total = np.zeros(len(lanes), dtype=np.int32), np.zeros(len(lanes))
-        for at, n in enumerate(running):
-            if not n:
-                break
-            place = state[:n] + columns[at, :n]
-            if at >= ORDER:
-                total[:n] += self.cost[place]
-            state[:n] = self.step[place]
-        return np.bincount([k for k, _ in lanes], total, len(texts))
-
-
-def fit_bytes(grams: DataFrame) -> ByteModel:
-    """Build the trie from counted ``gram`` and ``n``; shorter contexts are sums over longer ones."""
-    levels = [stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams")]
-    for order in range(ORDER - 1, -1, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
-        levels.append(stored(levels[-1].groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")), "grams"))
-    every = levels[0].withColumn("order", F.lit(ORDER))
-    for order, level in zip(range(ORDER - 1, -1, -1), levels[1:], strict=True):
-        every = every.unionByName(level.withColumn("order", F.lit(order)))
-    every = every.withColumn("context", F.shiftright("gram", 8))
-    # A context is at least as frequent as any that contains it, so a bound on the count keeps a whole trie.
-    totals = every.groupBy("order", "context").agg(F.floor(16 * F.log2(F.sum("n"))).alias("level"))
-    room, bound = CONTEXTS, 0
-    for row in sorted(totals.groupBy("level").count().collect(), reverse=True):
-        room -= row["count"]
-        if room < 0:
-            bound = row["level"] + 1
-            break
-    kept = every.join(totals.where((F.col("level") >= bound) | (F.col("order") == 0)), ["order", "context"])
-    return ByteModel.fit(kept.select("order", "gram", "n").toPandas())
+    """Chances of a byte after its context; the level at ``k`` has the contexts of ``k`` bytes."""
+
+    levels: list[Level]
+
+    def chance(self, grams: np.ndarray) -> np.ndarray:
+        """The chance of each gram's byte; its context is as long as those of the last level."""
+        chance, left = np.full(len(grams), 1.0), np.arange(len(grams))
+        for level in reversed(self.levels):
+            if len(level.grams):
+                at = np.minimum(np.searchsorted(level.grams, grams), len(level.grams) - 1)
+                seen = level.grams[at] == grams
+                chance[left[seen]] *= level.chance[at[seen]]
+                left, grams = left[~seen], grams[~seen]
+                at = np.minimum(np.searchsorted(level.contexts, grams >> 8), len(level.contexts) - 1)
+                chance[left] *= np.where(level.contexts[at] == grams >> 8, level.escape[at], 1)
+            grams = shorter(grams)
+        chance[left] /= 256
+        return chance
+
+    def extended(self, grams: np.ndarray, counts: np.ndarray, levels: int) -> ByteModel:
+        """The model with ``levels`` more of them, from the sorted grams of the longest contexts."""
+        if not levels:
+            return self
+        less, to = np.unique(shorter(grams), return_inverse=True)
+        below = self.extended(less, np.bincount(to, counts), levels - 1)
+        contexts, at, kinds = np.unique(grams >> 8, return_inverse=True, return_counts=True)
+        total = np.bincount(at, counts)
+        free = np.maximum(1 - np.bincount(at, below.chance(shorter(grams))), 1e-15)  # 0 if all 256 bytes are seen
+        return ByteModel([*below.levels, Level(grams, (counts - ESCAPE) / total[at], contexts, ESCAPE * kinds / total / free)])
+
+
+def gram_costs(counted: DataFrame) -> DataFrame:
+    """Per ``block``, its ``grams`` and their ``costs``, the log10 of their chances in the whole training text."""
+    short = counted.where("short is not null").groupBy("short").agg(F.sum("n").alias("n")).orderBy("short").toPandas()
+    shared = counted.sparkSession.sparkContext.broadcast(
+        ByteModel([]).extended(short["short"].to_numpy(np.int64), short["n"].to_numpy(np.float64), SHARED))
+
+    def cost(rows: pa.Table) -> pa.Table:
+        own = [np.cumsum(unpack(g)) for g in rows.column("grams").to_pylist()]
+        grams, at = np.unique(np.concatenate(own), return_inverse=True)
+        n = np.bincount(at, np.concatenate([unpack(c) for c in rows.column("counts").to_pylist()]))
+        model = shared.value.extended(grams[n > 0], n[n > 0], ORDER + 1 - SHARED)
+        costs = np.log10(model.chance(grams)).astype("<f4")[at]
+        ends = np.cumsum([len(g) for g in own])
+        return pa.table({"block": rows.column("block"), "grams": rows.column("grams"),
+                         "costs": pa.array([c.tobytes() for c in np.split(costs, ends[:-1])], pa.binary())})
+
+    parts = counted.where("part is not null").select("block", "part", "grams", "counts")
+    return parts.groupBy("part").applyInArrow(cost, "block int, grams binary, costs binary")
 
 
 def score_documents(docs: DataFrame, train: Column) -> DataFrame:
@@ -179,27 +177,31 @@ def score_documents(docs: DataFrame, train: Column) -> DataFrame:
     words = counted.where("word is not null")
     known = stored(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("count")), "words")
     total, kinds = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    grams = counted.where("gram is not null").select("gram", "n")
-    model = docs.sparkSession.sparkContext.broadcast(fit_bytes(grams))
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         known = dict(zip(counts.column("word").to_pylist(), counts.column("count").to_pylist(), strict=True))
+        packed = counts.filter(counts.column("grams").is_valid())
+        places = pd.Index(np.concatenate([np.empty(0, np.int64), *(
+            np.cumsum(unpack(g)) for g in packed.column("grams").to_pylist())]))
+        costs = np.frombuffer(b"".join(packed.column("costs").to_pylist()), dtype="<f4")
         scores, bases, sizes, found = [], [], [], []
-        for at in range(0, len(texts), 512):
-            rows = [words_of(t) for t in texts.column("text").slice(at, 512).to_pylist()]
+        for at in range(0, len(texts), BATCH):
+            rows = [words_of(t) for t in texts.column("text").slice(at, BATCH).to_pylist()]
             for words in rows:
                 n = np.fromiter((known.get(w, 0) for w in (*words, END)), dtype=np.float64, count=len(words) + 1)
                 bases.append(float(np.log10((n + 1) / (total + kinds + 1)).sum()))
                 sizes.append(len(n))
                 found.append(int(np.count_nonzero(n)))
-            scores.append(model.value.score([b" ".join(words) + END for words in rows]))
+            lines = [b" ".join(words) + END for words in rows]
+            first = np.cumsum([0, *map(len, lines[:-1])])
+            scores.append(np.add.reduceat(costs[places.get_indexer(grams_of(lines))], first, dtype=np.float64))
         return pa.table({
             "doc_id": texts.column("doc_id"), "n_tokens": pa.array(sizes, pa.int64()),
             "n_known": pa.array(found, pa.int64()), "train_tokens": pa.array([total] * len(sizes), pa.int64()),
             "base_score": pa.array(bases, pa.float64()),
             "score": np.concatenate([np.empty(0), *scores])})
 
-    counts = words.select("block", "word").join(known, "word")
+    counts = words.select("block", "word").join(known, "word").unionByName(gram_costs(counted), allowMissingColumns=True)
     return dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

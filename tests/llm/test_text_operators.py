@@ -8,7 +8,6 @@ import re
 import zlib
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,16 +116,41 @@ def test_languages_of_held_out_texts(spark, sf01):
 
 
 def test_byte_model_is_a_distribution_and_beats_uniform():
-    counts = collections.Counter()
-    for order in range(3):
-        text = b"\n\n" + b"abracadabra" * 5
-        for k in range(2, len(text)):
-            counts[order, int.from_bytes(text[k - order:k + 1], "big")] += 1
-    frame = pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["order", "gram", "n"])
-    model = language_model.ByteModel.fit(frame)
-    chance = 10.0 ** model.cost.reshape(-1, model.width)
-    assert np.allclose(chance[:, :-1].sum(axis=1) + chance[:, -1] * (257 - model.width), 1, atol=1e-4)
-    assert model.score([b"abra"])[0] > model.score([b"zzzz"])[0]
+    grams, counts = np.unique(language_model.grams_of([b"abracadabra" * 5]), return_counts=True)
+    model = language_model.ByteModel([]).extended(grams, counts, language_model.ORDER + 1)
+    contexts = np.append(np.unique(grams >> 8), int.from_bytes(b"rbzzz", "big"))
+    chance = model.chance((contexts[:, None] << 8 | np.arange(256)).ravel()).reshape(-1, 256)
+    assert np.allclose(chance.sum(axis=1), 1, atol=1e-9) and chance.min() > 0
+    one, two = (np.log10(model.chance(language_model.grams_of([t]))).sum() for t in (b"abra", b"zzzz"))
+    assert one > two
+
+
+def test_scores_use_every_context_of_the_training_text(spark):
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(list("abcdefghijklmnop é"), 3000)) for _ in range(30)]
+    texts += [texts[3][500:700], texts[8][:90] + " Zebra", "", None]
+    lines = [b" ".join((t or "").encode().lower().split()) + b"\n" for t in texts]
+    after = collections.defaultdict(collections.Counter)
+    for line in lines[:30]:
+        for k, byte in enumerate(line, 5):
+            for order in range(6):
+                after[(b"\n" * 5 + line)[k - order:k]][byte] += 1
+    assert len(after) > 80_000
+
+    def chances(context):
+        lower = chances(context[1:]) if context else np.full(256, 1 / 256)
+        if context not in after:
+            return lower
+        n = np.array([after[context][b] for b in range(256)])
+        free = np.where(n > 0, 0, lower)
+        return np.where(n > 0, n - 0.6, 0.6 * np.count_nonzero(n) * free / free.sum()) / n.sum()
+
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_documents(frame, F.col("doc_id") < 30).collect()}
+    for k in range(30, len(texts)):
+        padded = b"\n" * 5 + lines[k]
+        plain = sum(math.log10(chances(padded[at - 5:at])[padded[at]]) for at in range(5, len(padded)))
+        assert found[k] == pytest.approx(plain, rel=1e-5)
 
 
 def test_scores_count_words_like_a_plain_count(docs):
