@@ -29,6 +29,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track".split())
 UNREAD = frozenset("button head iframe noscript object script select style svg template textarea title".split())
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 RAW = frozenset("iframe noscript script style textarea title".split())
 CLOSED_BY_BLOCK = frozenset(["p"])
 CLOSED_BY_OWN = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
@@ -89,6 +90,8 @@ def parse(text: str) -> Page:
 
     def add(piece: str) -> None:
         nonlocal fresh
+        if stack[-1][0] == "head" and piece.strip():
+            close(len(stack) - 1)
         if not unread and piece:
             node = stack[-1][1]
             size = len(piece.strip())
@@ -110,6 +113,8 @@ def parse(text: str) -> Page:
             if depth:
                 close(depth)
             continue
+        if stack[-1][0] == "head" and tag not in IN_HEAD:  # its end tag may be left out
+            close(len(stack) - 1)
         if tag == "br":
             add(" ")
         if tag in EMPTY:

@@ -258,6 +258,14 @@ def test_main_text_keeps_the_article_alone():
     assert [model.main_text(t) for t in (None, "", "<", "<p", "<article><p>" + "x " * 50_000)][:4] == [""] * 4
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<img src=x>", "<body class=a><div>"])
+def test_a_head_without_end_tag_ends_where_the_body_begins(start):
+    model = page_text.PageModel.fit(page_text.LABELLED_PAGES)
+    page = f"""<html><head><meta charset=utf-8><title>T</title><template><p>No</p></template><style>p{{}}</style>
+    {start}<article><h1>Tides</h1><p>The sea comes and goes twice a day.</p></article>"""
+    assert model.main_text(page) == "Tides\n\nThe sea comes and goes twice a day."
+
+
 def test_empty_tables_give_empty_results(nothing, spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     rules = spark.createDataFrame([*url_filter.RULES], "verdict string, host string, path string")
