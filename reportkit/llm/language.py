@@ -5,8 +5,8 @@ text of a language. A suffix automaton of the sample finds each phrase in one st
 a letter. The language whose sample needs the fewest phrases wins, where a phrase
 costs the logarithm of the sample's size, so samples of unequal size compare.
 
-The automata are held as tables, and a batch of texts is parsed a column of
-letters at a time. Long texts are parsed in blocks of ``BLOCK`` letters, each of
+The automata are held as sparse tables, whose size does not depend on the number of
+different letters, and a batch of texts is parsed a column of letters at a time. Long texts are parsed in blocks of ``BLOCK`` letters, each of
 which begins a phrase.
 """
 
@@ -28,7 +28,7 @@ DOCUMENTS_PER_LANGUAGE = 64
 LETTERS_PER_DOCUMENT = 400
 UNDETERMINED = "und"
 GAP, UNSEEN = 0, 1
-BREAK = 1 << 30
+LAST_POINT = 0x10FFFF
 
 
 def suffix_automaton(text: list[int]) -> tuple[list[dict[int, int]], int]:
@@ -60,39 +60,64 @@ def suffix_automaton(text: list[int]) -> tuple[list[dict[int, int]], int]:
     return moves, len(moves)
 
 
+@dataclass
+class Steps:
+    """Transitions in one row: that of a state by a letter lies at the state's place plus the letter.
+
+    ``owner`` has the place of the state that a cell belongs to, ``to`` the place of the next one, and
+    ``start`` the place that each letter leads to from the root.
+    """
+
+    owner: np.ndarray
+    to: np.ndarray
+    start: np.ndarray
+    root: int
+
+    @classmethod
+    def lay_out(cls, moves: list[dict[int, int]], width: int) -> Steps:
+        room = 1 << (4 * sum(map(len, moves)) + len(moves)).bit_length()
+        places, taken, filled, place = [0] * len(moves), set(), set(), 0
+        for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+            while place in taken or any(place + letter in filled for letter in moves[state]):
+                place = (place + 0x9E3779B1) % room  # odd, so every place comes up
+            taken.add(place)
+            filled.update(place + letter for letter in moves[state])
+            places[state] = place
+        owner, to = np.full(room + width, -1, dtype=np.int32), np.zeros(room + width, dtype=np.int32)
+        for place, out in zip(places, moves, strict=True):
+            for letter, state in out.items():
+                owner[place + letter], to[place + letter] = place, places[state]
+        start = np.array([places[moves[0].get(letter, 0)] for letter in range(width)], dtype=np.int32)
+        return cls(owner, to, start, places[0])
+
+
 @dataclass
 class LanguageModel:
-    """Letter classes by code point, and per language a table of steps and the cost of a phrase."""
+    """Letter classes by code point, and per language the steps and the cost of a phrase."""
 
     letters: np.ndarray
     languages: list[str]
-    steps: list[np.ndarray]
+    steps: list[Steps]
     cost: list[float]
 
     @classmethod
     def fit(cls, samples: dict[str, list[str]]) -> LanguageModel:
-        letters = np.full(1 << 16, UNSEEN, dtype=np.uint8)
+        letters = np.full(LAST_POINT + 1, UNSEEN, dtype=np.int32)
         known = sorted({c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha()})
-        letters[[c for c in range(1 << 16) if not chr(c).isalpha()]] = GAP
-        for k, c in enumerate(known[:253]):
-            letters[min(ord(c), 0xFFFF)] = k + 2
-        model, width = cls(letters, sorted(samples), [], []), min(len(known), 253) + 2
+        letters[[c for c in range(LAST_POINT + 1) if not chr(c).isalpha()]] = GAP
+        letters[[ord(c) for c in known]] = np.arange(len(known)) + 2
+        model = cls(letters, sorted(samples), [], [])
         for language in model.languages:
             text = model.classes(" ".join(samples[language])).tolist()
-            moves, states = suffix_automaton([c for c in text if c != UNSEEN])
-            # A step that the sample lacks ends the phrase and begins the next with this letter.
-            start = np.array([moves[0].get(c, 0) * width for c in range(width)], dtype=np.int32)
-            steps = np.tile(start | BREAK, (states, 1))
-            for state, out in enumerate(moves):
-                steps[state, list(out)] = np.array(list(out.values()), dtype=np.int32) * width
-            model.steps.append(steps.ravel())
+            moves, _ = suffix_automaton([c for c in text if c != UNSEEN])
+            model.steps.append(Steps.lay_out(moves, len(known) + 2))
             model.cost.append(math.log2(max(2, len(text))))
         return model
 
     def classes(self, text: str) -> np.ndarray:
         """Letter classes, with each run of other characters as one gap."""
         points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype="<u4")
-        found = self.letters[np.minimum(points, 0xFFFF)]
+        found = self.letters[points]
         keep = found != GAP
         keep[1:] |= found[:-1] != GAP
         return found[keep]
@@ -112,13 +137,15 @@ class LanguageModel:
             columns[: len(block), k] = block
         open_blocks = np.searchsorted(-sizes, -np.arange(BLOCK), "left")
         for language, steps in enumerate(self.steps):
-            state, ended = np.zeros(len(blocks), dtype=np.int32), np.ones(len(blocks), dtype=np.int32)
+            state, ended = np.full(len(blocks), steps.root, dtype=np.int32), np.ones(len(blocks), dtype=np.int32)
             for column, n in zip(columns, open_blocks.tolist(), strict=True):
                 if not n:
                     break
-                to = steps[state[:n] + column[:n]]
-                ended[:n] += to >> 30
-                state[:n] = to & (BREAK - 1)
+                # A step that the sample lacks ends the phrase and begins the next with this letter.
+                at = state[:n] + column[:n]
+                lacks = steps.owner[at] != state[:n]
+                ended[:n] += lacks
+                state[:n] = np.where(lacks, steps.start[column[:n]], steps.to[at])
             counts[:, language] = np.bincount([k for k, _ in blocks], ended, len(texts))
         return counts, letters
 

@@ -109,6 +109,20 @@ def test_suffix_automaton_accepts_exactly_the_substrings():
             assert (state is not None) == (word in inside)
 
 
+def test_every_letter_of_the_sample_counts():
+    rng = np.random.default_rng(6)
+    # Made up for this test: random letters of three scripts, the last beyond U+FFFF.
+    scripts = {"hani": 0x4E00, "hang": 0xAC00, "ext": 0x20000}
+    texts = {name: ["".join(map(chr, first + rng.integers(0, 600, 300))) for _ in range(12)]
+             for name, first in scripts.items()}
+    model = language.LanguageModel.fit({name: own[:10] for name, own in texts.items()})
+    for name, own in texts.items():
+        found, score = model.predict(own[10:])
+        assert found == [name] * 2 and score.min() > 0.9
+    assert model.predict(["\U00010400", "\U0001F600"])[1].tolist()[1] == 0
+    assert model.predict(["\U00010400"])[0] != [language.UNDETERMINED]
+
+
 def test_languages_of_held_out_texts(spark, sf01):
     found = language.document_languages(spark, sf01).where("held_out").join(
         spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang"), "doc_id")
