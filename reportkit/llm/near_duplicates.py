@@ -10,11 +10,10 @@ The aim is groups, not pairs, so links within a group that is already connected
 skipped: documents of a list are first compared with one centre of it, and only
 those that stay apart from the list's largest group are compared with the others.
 No link between groups is lost by this. Texts of equal shingle sets count as one.
-The second comparison reads samples of the shingle sets, their ``SKETCH`` smallest
-hashes, in tiles of bounded size, and returns only pairs that may be similar.
+The second comparison reads the signatures in tiles of bounded size.
 
-At a similarity of 0.75 a signature misses ``MATCHES``, or a sample its bound, with a
-chance of a few in 100,000; the chance falls fast above it.
+At a similarity of 0.75 a signature misses ``MATCHES`` with a chance of a few in
+100,000; the chance falls fast above it.
 """
 
 from __future__ import annotations
@@ -37,8 +36,6 @@ SHINGLE = 5
 PERCENT = 75
 COORDINATES = 32
 MATCHES = 14
-SKETCH = 256
-DEVIATIONS = 4.1
 TILE = 1024
 CENTRE_ROUNDS = 2
 WORDS_KEPT = 300_000
@@ -106,29 +103,8 @@ def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest hashes of each shingle set, as whole numbers of 32 bits."""
-    for batch in batches:
-        least = [(shingles(t)[:SKETCH] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                 for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in SKETCHED[:3]), pa.array(least, pa.list_(pa.int32()))], SKETCHED)
-
-
-SKETCHED = ["node", "n_shingles", "tokens", "sketch"]
-
-
-def may_be_similar(one: tuple[int, set, np.ndarray], two: tuple[int, set, np.ndarray]) -> bool:
-    """Compare two sets (size, sample, sorted sample) by what both samples cover; exact for small sets."""
-    reach = min(s[2][-1] if s[0] > SKETCH else np.uint32(0xFFFFFFFF) for s in (one, two))
-    common = len(one[1] & two[1])
-    union = sum(int(np.searchsorted(s[2], reach, "right")) for s in (one, two)) - common
-    slack = 0.02 if max(one[0], two[0]) <= SKETCH else DEVIATIONS * (0.1875 / union) ** 0.5
-    return common >= (PERCENT / 100 - slack) * union
-
-
 def _compare_lists(rows: pa.Table) -> pa.Table:
-    """Pairs of different groups that may be similar, each from the first posting list that both are in."""
+    """Pairs of different groups that share ``MATCHES``, each from the first posting list that both are in."""
     rows = rows.sort_by([("token", "ascending"), ("low", "ascending"), ("high", "ascending"), ("tile", "ascending")])
     token, low, high, tile, prefix, size = (rows.column(c).to_numpy() for c in (
         "token", "low", "high", "tile", "prefix", "n_shingles"))
@@ -136,20 +112,11 @@ def _compare_lists(rows: pa.Table) -> pa.Table:
     apart = rows.column("apart").to_numpy(zero_copy_only=False)
     tokens = rows.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
     posted = (prefix[:, None] >> np.arange(COORDINATES)) & 1 == 1
-    sketches, nodes = rows.column("sketch"), rows.column("node")
-    known: dict[int, tuple] = {}
-
-    def sample(k: int) -> tuple[int, set, np.ndarray]:
-        if k not in known:
-            least = np.array(sketches[k].values).view(np.uint32)
-            known[k] = int(size[k]), set(least.tolist()), least
-        return known[k]
-
+    nodes = rows.column("node")
     pairs: list[tuple[int, int]] = []
     changes = (np.diff(token) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)
     bounds = np.concatenate([[0], np.flatnonzero(changes) + 1, [len(token)]])
     for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        known.clear()
         same, split = low[begin] == high[begin], begin + int(np.searchsorted(tile[begin:end], low[begin], "right"))
         coordinate = int(token[begin]) & (COORDINATES - 1)
         for i in range(begin, split):
@@ -160,7 +127,7 @@ def _compare_lists(rows: pa.Table) -> pa.Table:
                 equal = tokens[others] == tokens[i]
                 first = (equal & posted[others] & posted[i]).argmax(axis=1)
                 others = others[(first == coordinate) & (equal.sum(axis=1) >= MATCHES)]
-                pairs += [(i, j) for j in others.tolist() if may_be_similar(sample(i), sample(j))]
+                pairs += [(i, j) for j in others.tolist()]
     a, b = (pa.array(x, pa.int64()) for x in (zip(*pairs, strict=True) if pairs else ((), ())))
     return pa.table({"a": nodes.take(a), "b": nodes.take(b)})
 
@@ -225,9 +192,7 @@ def similar_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
     mixed = stored(members.join(largest, "token").select(
         "token", "node", "prefix", "component", (F.col("component") != F.col("main")).alias("apart")), "mixed-lists")
-    sketches = signed.join(mixed.select("node").distinct(), "node", "left_semi").mapInArrow(
-        _sketch, "node binary, n_shingles long, tokens array<long>, sketch array<int>")
-    tiles = tile_pairs(mixed, ["token"], "node", TILE).join(sketches, "node")
+    tiles = tile_pairs(mixed, ["token"], "node", TILE).join(narrow, "node")
     task = F.pmod(F.xxhash64("token", "low", "high"), F.lit(4 * shuffle_width(mixed)))
     rest = tiles.groupBy(task.alias("task")).applyInArrow(_compare_lists, "a binary, b binary")
     return components(links.unionByName(confirmed(rest)))

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -225,6 +226,16 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
         k: (len(s), root[k]) for k, s in enumerate(sets)}
 
 
+def test_all_pairs_with_enough_matches_are_compared_in_full():
+    width, matches = near_duplicates.COORDINATES, near_duplicates.MATCHES
+    one = np.arange(width)
+    rows = [one, np.where(one < matches, one, one + width), np.where(one < matches - 1, one, one + 2 * width)]
+    table = pa.table({
+        "token": [0] * 3, "low": [0] * 3, "high": [0] * 3, "tile": [0] * 3, "prefix": [1] * 3, "n_shingles": [1000] * 3,
+        "component": [b"a", b"b", b"c"], "node": [b"a", b"b", b"c"], "apart": [True] * 3, "tokens": [r.tolist() for r in rows]})
+    assert near_duplicates._compare_lists(table).to_pylist() == [{"a": b"a", "b": b"b"}]
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
