@@ -209,11 +209,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         _sign, "doc_id long, text_hash long, n_shingles long, node binary, tokens array<long>"), "signatures")
     first = F.min(F.struct("doc_id", "text_hash"))
     classes = signed.where("n_shingles > 0").groupBy("node").agg(
-        first.alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
-    classes = stored(classes.select("node", "first.*", "n_shingles", "tokens"), "classes")
-    groups = classes.select("node", "doc_id").join(similar_classes(classes, rows), "node", "left")
+        first.alias("first"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
+    classes = stored(classes.select("node", "first.*", "least_id", "n_shingles", "tokens"), "classes")
+    groups = classes.select("node", "least_id").join(similar_classes(classes, rows), "node", "left")
     groups = groups.withColumn("component", F.coalesce("component", "node"))
-    least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = groups.join(least, "component").select("node", "component_id")
     return signed.drop("tokens").join(named, "node", "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(

@@ -226,6 +226,12 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
         k: (len(s), root[k]) for k, s in enumerate(sets)}
 
 
+def test_copies_with_a_null_id_are_one_group(spark):
+    frame = spark.createDataFrame([(None, STORY), (8, STORY), (5, STORY.upper())], "doc_id long, text string")
+    rows = near_duplicates.near_duplicate_groups(frame).collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in rows} == {(None, 5, False), (8, 5, False), (5, 5, True)}
+
+
 def test_all_pairs_with_enough_matches_are_compared_in_full():
     width, matches = near_duplicates.COORDINATES, near_duplicates.MATCHES
     one = np.arange(width)
