@@ -205,15 +205,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the labelled languages, with their columns."""
+    """The rows of ``docs`` whose text is in one of the labelled languages, with their columns.
+
+    If no row has both a label and a text, there is no language to tell apart, and every text with a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(fit_languages(docs))
 
     def known(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = batch.slice(at, 512)
-                names, _ = shared.value.predict([t or "" for t in rows.column("text").to_pylist()])
-                yield rows.filter(pa.array([n != UNDETERMINED for n in names], pa.bool_()))
+                texts = [t or "" for t in rows.column("text").to_pylist()]
+                if shared.value.languages:
+                    keep = [n != UNDETERMINED for n in shared.value.predict(texts)[0]]
+                else:
+                    keep = shared.value.phrases(texts)[1] > 0
+                yield rows.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(known, docs.schema)
 

@@ -110,6 +110,11 @@ def test_suffix_automaton_accepts_exactly_the_substrings():
             assert (state is not None) == (word in inside)
 
 
+def test_without_labels_every_text_with_a_letter_stays(docs):
+    kept = language.with_known_language(docs.withColumn("lang", F.lit(None).cast("string"))).collect()
+    assert sorted(r.text for r in kept) == sorted([*(t for t in TEXTS if t and re.search("[A-Za-z]", t)), STORY, STORY])
+
+
 def test_every_letter_of_the_sample_counts():
     rng = np.random.default_rng(6)
     # Made up for this test: random letters of three scripts, the last beyond U+FFFF.
