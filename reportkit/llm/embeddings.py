@@ -77,8 +77,10 @@ def compare_tiles(threshold: float):
         a, b = rep[first], rep[first] if same else rep[~first]
         linked = one.links(two, threshold)
         if same:
-            np.fill_diagonal(linked, False)
+            np.fill_diagonal(linked, True)  # a row and its own column are one vector
         rows, columns = local_roots(linked)
+        if same:
+            np.fill_diagonal(linked, False)
         sides = [(a, linked @ copies[first if same else ~first], rows)]
         if not same:
             sides.append((b, copies[first] @ linked, np.minimum(columns, len(a) - 1)))

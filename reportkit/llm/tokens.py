@@ -50,8 +50,8 @@ class WordEncoder:
             # The words met first are the frequent ones.
             self._known = dict(islice(self._known.items(), self._words_kept // 2))
             new = [w for w in words if w not in self._known]
-        # A word that is empty or ends in white space may belong to a longer run of it.
-        safe = [w for w in new if w == "\n" or (w and not w[-1].isspace())]
+        # A word that begins or ends in white space, but for its own space, may belong to a longer run of it.
+        safe = [w for w in new if w == "\n" or (w and not w[-1].isspace() and not w.removeprefix(" ")[0].isspace())]
         self._known.update(dict.fromkeys(new))
         self._known.update(zip(safe, self._ids(safe), strict=True))
         out: list[bytes] = []

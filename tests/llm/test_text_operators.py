@@ -48,7 +48,11 @@ def nothing(spark):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_word_by_word_ids_equal_those_of_whole_texts(name):
     encoder = WordEncoder(tokenizer_file(name), words_kept=50)
-    texts = [t or "" for t in TEXTS]
+    rng = np.random.default_rng(8)
+    # Made up for this test: words between runs of every kind of white space.
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()] + [" ", "\n"] * 8
+    texts = [t or "" for t in TEXTS] + [
+        "".join(rng.choice([*spaces, "a", "Ab", "7", "."], rng.integers(1, 12))) for _ in range(3000)]
     whole = encoder._tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)] == [e.ids for e in whole]
 
@@ -272,6 +276,21 @@ def test_similar_vectors_equal_all_pairs(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (counts[i], root[i]) for i, _, _ in rows}
 
 
+@pytest.mark.parametrize("tile", [5, 1024])
+def test_sparse_links_join_whole_groups(spark, tile):
+    angles = {"pair": [0, 20], "path": [0, 20, 40, 60, 80], "ring": list(range(0, 360, 20))}
+    shapes = {name: [[math.cos(math.radians(a)), math.sin(math.radians(a)), 0, 0, 0, 0] for a in own]
+              for name, own in angles.items()}
+    shapes["star"] = [[1.0, 0, 0, 0, 0, 0], *([1.0, *(0.36 * (k == leaf) for k in range(5))] for leaf in range(5))]
+    rows = [(k, v, label) for label, own in enumerate(shapes.values()) for k, v in enumerate(own, 100 * label)]
+    frame = spark.createDataFrame([(k, [float(x) for x in v], label) for k, v, label in rows],
+                                  "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embeddings.similar_vectors(frame, tile=tile).collect()}
+    links = {"pair": [1, 1], "path": [1, 2, 2, 2, 1], "ring": [2] * 18, "star": [5, 1, 1, 1, 1, 1]}
+    assert found == {100 * label + k: (n, 100 * label, k == 0)
+                     for label, name in enumerate(shapes) for k, n in enumerate(links[name])}
+
+
 @pytest.mark.parametrize(("url", "host", "path", "rule", "verdict"), [
     ("http://WWW.Example.com/en/1?x=/de/", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
     ("https://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
