@@ -85,6 +85,11 @@ def parse_month_day_year(c: ColumnOrName) -> Column:
                   F.try_to_date(F.regexp_extract(text, MONTH_DAY_YEAR, 1), "M/d/yyyy"))
 
 
+def utc_day(timestamp: ColumnOrName) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / F.lit(86_400_000_000)).cast("int"))
+
+
 def title_match_form(c: ColumnOrName) -> Column:
     """Normalise a title for matching: trimmed, white-space runs made one space, lower case."""
     return F.lower(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))

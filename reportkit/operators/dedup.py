@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reportkit.sources.tables import CITY_STATS_SCHEMA
+
 _ROW = "__row"
 _ORDER = "__order"
 
@@ -39,6 +41,11 @@ def pick_per_key(
     return df.groupBy(*keys).agg(chosen).select(*keys, f"{_ROW}.*").drop(_ORDER)
 
 
+def current_city_order() -> list[Column]:
+    """Order in which a city's current row comes first: highest reference year, latest delivery, file name."""
+    return [-F.col("reference_year").cast("long"), -F.unix_micros("delivered_at"), F.col("source_file")]
+
+
 def current_city_rows(cities: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The current row of each ``city_code``.
 
@@ -46,9 +53,7 @@ def current_city_rows(cities: DataFrame, columns: Sequence[str] | None = None) -
     smallest ``source_file``: an older reference year never replaces a newer
     one, even when delivered later. Exact repeats collapse to one row.
     """
-    order = [-F.col("reference_year").cast("long"), -F.unix_micros("delivered_at"),
-             F.col("source_file")]
-    return pick_per_key(cities, ["city_code"], order, columns)
+    return pick_per_key(cities, ["city_code"], current_city_order(), columns)
 
 
 def first_city_rows(cities: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -80,3 +85,13 @@ def distinct_books(catalogue: DataFrame, columns: Sequence[str] | None = None) -
     """Each ``book_id`` once; records sharing a ``book_id`` are identical copies."""
     keep = ["book_id"] + [c for c in (columns or catalogue.columns) if c != "book_id"]
     return catalogue.select(*keep).dropDuplicates(["book_id"])
+
+
+# DuckDB statement of the current city rows; rows that tie in the order above go by all their columns.
+CURRENT_CITIES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_code
+    ORDER BY reference_year DESC, delivered_at DESC, source_file ASC,
+      {", ".join(f"{c} ASC NULLS FIRST" for c in CITY_STATS_SCHEMA.fieldNames())}) AS rn
+  FROM city_stats) WHERE rn = 1
+"""

@@ -17,6 +17,7 @@ from reportkit.functions.parsing import (
 from reportkit.functions.rates import first_token
 from reportkit.operators.dedup import distinct_books
 from reportkit.operators.graph import components
+from reportkit.operators.relational import flag_order
 from reportkit.operators.reuse import scratch_path, stored
 from reportkit.sources.tables import BOOK_CATALOGUE_SCHEMA, book_catalogue
 
@@ -101,6 +102,28 @@ def catalogue_works(spark: SparkSession, base: str) -> DataFrame:
     return group_editions(stored(books, "books")).select("book_id", "title", "work_id", "editions")
 
 
+def merge_editions(books: DataFrame) -> DataFrame:
+    """One row per work of typed ``books`` with their ``work_id`` and ``editions``.
+
+    Title, authors and publisher come from the edition with the most ratings, then the smallest id.
+    """
+    rated = F.col("ratings_count").isNotNull() & F.col("average_rating").isNotNull()
+    first = F.min_by(F.struct("title", "authors", "publisher"), flag_order("ratings_count", "book_id"))
+    return books.groupBy("work_id").agg(
+        first.alias("shown"), F.first("editions").alias("editions"),
+        F.array_size(F.collect_set("language_code")).cast("long").alias("languages"),
+        F.min("publication_date").alias("first_published"), F.sum("ratings_count").alias("ratings"),
+        F.try_divide(F.sum(F.when(rated, F.col("average_rating") * F.col("ratings_count"))),
+                     F.sum(F.when(rated, F.col("ratings_count"))).cast("double")).alias("avg_rating"),
+    ).select("work_id", "shown.*", "editions", "languages", "first_published", "ratings", "avg_rating")
+
+
+def work_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """The whole catalogue job: type the records, merge the editions of each work and write the works as a table."""
+    typed = stored(type_catalogue(book_catalogue(spark, base)).drop("rejects"), "books")
+    return stored(merge_editions(group_editions(typed)), "works")
+
+
 def catalogue_duplicate_isbns(spark: SparkSession, base: str) -> DataFrame:
     """ISBN-13 values (trimmed) shared by two or more books, with how many and the id range."""
     books = distinct_books(book_catalogue(spark, base), ["isbn13"])

@@ -18,12 +18,12 @@ from pyspark.sql import types as T
 
 from reportkit.functions.parsing import is_blank, parse_decimal_comma, parse_grouped_number
 from reportkit.functions.rates import ratio
-from reportkit.operators.dedup import current_city_rows, pick_per_key
+from reportkit.operators.dedup import CURRENT_CITIES_SQL, current_city_rows, pick_per_key
+from reportkit.operators.nearby import EARTH_RADIUS_KM, great_circle_km, sphere_axes
 from reportkit.operators.relational import flag_order, top_k_per_group, zero_fill
 from reportkit.operators.reuse import scratch_path, stored
 from reportkit.sources.tables import CITY_STATS_SCHEMA, city_stats
 
-EARTH_RADIUS_KM = 6371.0088
 CURRENT_ORDER_COLUMNS = ["reference_year", "delivered_at", "source_file"]
 
 
@@ -91,15 +91,6 @@ def store_counts_zero_filled(spark: SparkSession, base: str) -> DataFrame:
     return zero_fill(current, ["mcdonalds", "walmart"]).select("city_code", "state", "mcdonalds", "walmart", "hotels")
 
 
-def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
-                    radius: float = EARTH_RADIUS_KM) -> Column:
-    """Haversine distance in km between two points given in degrees; null if a coordinate is."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp, dl = F.radians(lat2 - lat1), F.radians(lon2 - lon1)
-    h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * radius) * F.asin(F.sqrt(F.when(h > 1, F.lit(1.0)).otherwise(h)))
-
-
 def capital_distance(spark: SparkSession, base: str) -> DataFrame:
     """Distance from every current city to its state's capital.
 
@@ -194,8 +185,7 @@ def nearest_places(places: DataFrame, targets: DataFrame, key: str) -> DataFrame
     no further than a cube's side is surely the nearest; places without one go on to larger cubes.
     Targets at one point are compared once, as the smallest ``key``.
     """
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    axes = sphere_axes()
     points = targets.groupBy("latitude", "longitude").agg(F.min(key).alias("target")).withColumns(axes).select(
         "target", F.col("latitude").alias("to_lat"), F.col("longitude").alias("to_lon"), *axes)
     left, found = places.select(key, "latitude", "longitude").withColumns(axes), None
@@ -409,12 +399,6 @@ def city_ingest_quality(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the jobs above return.
 
-CURRENT_CITIES_SQL = """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY city_code
-    ORDER BY reference_year DESC, delivered_at DESC, source_file ASC) AS rn
-  FROM city_stats) WHERE rn = 1
-"""
 _DEC = r"'^\s*([+-]?(\d+(\.\d*)?|\.\d+))\s*$'"
 
 

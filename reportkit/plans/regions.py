@@ -13,12 +13,14 @@ doubles, so the sums do not depend on partitioning or summation order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.functions.parsing import numeric_or_parsed, parse_decimal_comma, parse_grouped_number
 from reportkit.functions.rates import hectares_to_km2, ratio, truncate, truncated_rate
-from reportkit.operators.dedup import current_city_rows
+from reportkit.operators.dedup import CURRENT_CITIES_SQL, current_city_rows
 from reportkit.operators.relational import (
     leading_value, preview, sum_by, top_k, top_k_each, union_all, zero_fill,
 )
@@ -39,7 +41,11 @@ PROFILE_COLUMNS = [
 ]
 
 
-def clean_cities(cities: DataFrame, dtype: str = "decimal(18,2)") -> DataFrame:
+# Holds every digit of GDP and area texts, so that rows aren't rounded before they are summed.
+EXACT = "decimal(28,8)"
+
+
+def clean_cities(cities: DataFrame, dtype: str = EXACT) -> DataFrame:
     """Parse GDP (decimal comma) and area (thousands commas); zero-fill the store counts.
 
     ``dtype="float"`` reproduces single-precision parsing; the default is exact.
@@ -81,12 +87,12 @@ PROFILE_SUMS = {
 }
 
 
-def aggregate_states(clean: DataFrame) -> DataFrame:
-    """One profile row per state from cleaned current city rows, in one aggregation."""
-    summed = sum_by(clean, "state", PROFILE_SUMS,
+def aggregate_states(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One profile row per state, and per further ``keys``, from cleaned current city rows, in one aggregation."""
+    summed = sum_by(clean, [*keys, "state"], PROFILE_SUMS,
                     leading_value("city", "is_capital", "city_code").alias("capital"))
     return summed.select(
-        "state", "capital", "pop_brazil", "pop_foreign", "pop_2016",
+        *keys, "state", "capital", "pop_brazil", "pop_foreign", "pop_2016",
         F.col("gdp_2016").cast("double").alias("gdp_2016"),
         "post_offices_ct", "wal_mart_ct", "mc_donalds_ct", "cars_ct", "moto_ct",
         F.col("area").cast("double").alias("area"),
@@ -95,7 +101,7 @@ def aggregate_states(clean: DataFrame) -> DataFrame:
         ratio(F.col("gdp_2016").cast("double"), "pop_2016", 1000.0).alias("gdp_capita"))
 
 
-def region_profile(cities: DataFrame, dtype: str = "decimal(18,2)") -> DataFrame:
+def region_profile(cities: DataFrame, dtype: str = EXACT) -> DataFrame:
     """The state profile of raw city deliveries: current rows, cleaned, summed per state."""
     order_cols = ["reference_year", "delivered_at", "source_file"]
     current = current_city_rows(cities.select(*PROFILE_INPUTS, *order_cols), PROFILE_INPUTS)
@@ -426,12 +432,6 @@ def state_profile_all_policies(spark: SparkSession, base: str) -> DataFrame:
 # DuckDB statements stating what the jobs above return, over views named as
 # the tables.
 
-CURRENT_CITIES_SQL = """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY city_code
-    ORDER BY reference_year DESC, delivered_at DESC, source_file ASC) AS rn
-  FROM city_stats) WHERE rn = 1
-"""
 
 PLAIN_DECIMAL_SQL = r"'^\s*([+-]?(\d+(\.\d*)?|\.\d+))\s*$'"
 
@@ -440,9 +440,9 @@ WITH cur AS ({CURRENT_CITIES_SQL}),
 clean AS (
   SELECT *,
     CAST(CASE WHEN regexp_matches(replace(gdp_text, ',', '.'), {PLAIN_DECIMAL_SQL})
-         THEN regexp_extract(replace(gdp_text, ',', '.'), {PLAIN_DECIMAL_SQL}, 1) END AS DECIMAL(18,2)) AS gdp,
+         THEN regexp_extract(replace(gdp_text, ',', '.'), {PLAIN_DECIMAL_SQL}, 1) END AS DECIMAL(28,8)) AS gdp,
     CAST(CASE WHEN regexp_matches(replace(area_text, ',', ''), {PLAIN_DECIMAL_SQL})
-         THEN regexp_extract(replace(area_text, ',', ''), {PLAIN_DECIMAL_SQL}, 1) END AS DECIMAL(18,2)) AS area
+         THEN regexp_extract(replace(area_text, ',', ''), {PLAIN_DECIMAL_SQL}, 1) END AS DECIMAL(28,8)) AS area
   FROM cur)
 SELECT state,
   arg_min(city, (is_capital IS NULL, -CAST(is_capital AS BIGINT), city, city_code)) AS capital,

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import assert_matches
-from reportkit.plans import catalogue, cities, ratings, regions
+from reportkit.plans import catalogue, cities, profile_history, ratings, regions
 
 JOBS = {
     regions: ["state_profile", "state_profile_preview", "report_population", "report_area",
@@ -30,14 +30,14 @@ JOBS = {
     catalogue: ["main_author", "books_per_main_author", "author_book_counts", "coauthor_pairs",
                 "catalogue_duplicate_isbns", "books_by_publication_year", "publisher_rating_summary",
                 "language_code_summary", "book_catalogue_ingest", "catalogue_parse_quality"],
+    profile_history: ["state_profile_as_of"],
 }
 JOB_FUNCTIONS = {"post_office_rates": "post_office_rates_job", "region_reports_all_policies": "region_reports_all_policies"}
 ORDERED = {"rating_breakdown", "top_rated_count_by_lang", "top_rated_count_by_year", "state_profile_preview"}
 # On the odd rows some cities have different rows that tie on reference year,
 # delivery time and file; which of them is current is left open, and these
 # jobs read a column in which the tied rows differ.
-OPEN_TIES_ON_ODD = {"capital_distance", "idhm_weighted_by_state", "rural_urban_breakdown",
-                    "city_stats_history", "nearest_bank_branch"}
+OPEN_TIES_ON_ODD = {"idhm_weighted_by_state", "rural_urban_breakdown", "nearest_bank_branch"}
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
 
 

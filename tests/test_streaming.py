@@ -14,7 +14,7 @@ from oracle import duckdb_rows
 from reportkit.operators.dedup import current_city_rows
 from reportkit.plans import ratings, regions
 from reportkit.sources.tables import BOOK_RATINGS_SCHEMA, book_ratings, city_stats
-from reportkit.streaming import city_feed, ratings_feed
+from reportkit.streaming import city_feed, ratings_feed, sessions
 from reportkit.streaming.storage import BatchPartitionedTable
 
 
@@ -186,3 +186,22 @@ def test_merged_deliveries_all_survive_and_replays_change_nothing(spark, sf001,
     codes = rows.select("city_code").distinct().count()
     assert both.count() == codes
     assert city_feed.merge_deliveries(spark, f"{scratch}/cities", second, version=1).count() == codes
+
+
+def test_sessions_merge_over_batches_and_restarts(spark, scratch):
+    # Made-up ratings, delivered out of order: minutes of the day, and the time at which the row is received.
+    minutes = [0, 60, 30, 1430, 1460, 200, 231, 90, 90]
+    rows = [(k, "Ann Lee", f"T{k % 4}", 3 + k % 3, 2020, "en", m, k) for k, m in enumerate(minutes)]
+    rows += [(50, "Bo Chen", "T1", 5, 2020, "en", 10, 4), (0, "Ann Lee", "T9", 3, 2020, "en", 700, 8)]
+    at = [F.timestamp_seconds(F.col(c) * 60).alias(c) for c in ("rated_at", "received_at")]
+    frame = spark.createDataFrame(rows, "rating_id long, name string, title string, rating int, year int, lang string, "
+                                        "rated_at long, received_at long")
+    parts = _stage(frame.select("rating_id", "name", "title", "rating", "year", "lang", *at), "received_at", 4, f"{scratch}/staged")
+    landing, root = f"{scratch}/landing", f"{scratch}/sessions"
+    _deliver(parts[:2], landing)
+    sessions.reader_sessions(spark, landing, root, partitions=2)
+    _deliver(parts[2:], landing, start=2)
+    found = sessions.reader_sessions(spark, landing, root, partitions=2).select(
+        "name", F.unix_seconds("started_at") / 60, F.unix_seconds("ended_at") / 60, "ratings", "titles", "avg_rating")
+    assert _rows(found) == [("Ann Lee", 0.0, 90.0, 5, 4, 4.2), ("Ann Lee", 1430.0, 1460.0, 2, 2, 3.5),
+                            ("Ann Lee", 200.0, 200.0, 1, 1, 5.0), ("Ann Lee", 231.0, 231.0, 1, 1, 3.0), ("Bo Chen", 10.0, 10.0, 1, 1, 5.0)]
