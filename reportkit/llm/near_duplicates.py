@@ -10,7 +10,8 @@ The aim is groups, not pairs, so links within a group that is already connected
 skipped: documents of a list are first compared with one centre of it, and only
 those that stay apart from the list's largest group are compared with the others.
 No link between groups is lost by this. Texts of equal shingle sets count as one.
-The second comparison reads the signatures in tiles of bounded size.
+The second comparison reads signatures and full sets in tiles of bounded size, and
+returns fewer links than it reads documents.
 
 At a similarity of 0.75 a signature misses ``MATCHES`` with a chance of a few in
 100,000; the chance falls fast above it.
@@ -103,17 +104,32 @@ def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _compare_lists(rows: pa.Table) -> pa.Table:
-    """Pairs of different groups that share ``MATCHES``, each from the first posting list that both are in."""
+def _with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [shingles(t).view(np.int64) for t in batch.column("text").to_pylist()]
+        ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
+        full = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *sets])))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("tokens"), full], ["node", "tokens", "shingles"])
+
+
+def _link_lists(rows: pa.Table) -> pa.Table:
+    """Links between documents of different groups that share ``MATCHES`` and have similar full sets.
+
+    A pair is compared in the first posting list that both are in, unless links found before connect
+    it already. There are thus fewer links than documents, however large a group is.
+    """
     rows = rows.sort_by([("token", "ascending"), ("low", "ascending"), ("high", "ascending"), ("tile", "ascending")])
-    token, low, high, tile, prefix, size = (rows.column(c).to_numpy() for c in (
-        "token", "low", "high", "tile", "prefix", "n_shingles"))
-    group = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+    token, low, high, tile, prefix = (rows.column(c).to_numpy() for c in ("token", "low", "high", "tile", "prefix"))
+    group = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy().copy()
     apart = rows.column("apart").to_numpy(zero_copy_only=False)
     tokens = rows.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    sets = rows.column("shingles").combine_chunks()
+    size = sets.value_lengths().to_numpy().astype(np.int64)
+    ends = size.cumsum()
+    known, members = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    marked = np.zeros(len(known), dtype=bool)
     posted = (prefix[:, None] >> np.arange(COORDINATES)) & 1 == 1
-    nodes = rows.column("node")
-    pairs: list[tuple[int, int]] = []
+    links: list[tuple[int, int]] = []
     changes = (np.diff(token) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)
     bounds = np.concatenate([[0], np.flatnonzero(changes) + 1, [len(token)]])
     for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
@@ -123,12 +139,22 @@ def _compare_lists(rows: pa.Table) -> pa.Table:
             others = np.arange(i + 1 if same else split, end)
             others = others[(group[others] != group[i]) & (apart[others] | apart[i])
                             & (100 * size[others] >= PERCENT * size[i]) & (100 * size[i] >= PERCENT * size[others])]
-            if len(others):
-                equal = tokens[others] == tokens[i]
-                first = (equal & posted[others] & posted[i]).argmax(axis=1)
-                others = others[(first == coordinate) & (equal.sum(axis=1) >= MATCHES)]
-                pairs += [(i, j) for j in others.tolist()]
-    a, b = (pa.array(x, pa.int64()) for x in (zip(*pairs, strict=True) if pairs else ((), ())))
+            if not len(others):
+                continue
+            equal = tokens[others] == tokens[i]
+            first = (equal & posted[others] & posted[i]).argmax(axis=1)
+            others = others[(first == coordinate) & (equal.sum(axis=1) >= MATCHES)]
+            own = members[ends[i] - size[i]:ends[i]]
+            marked[own] = True
+            for j in others.tolist():
+                if group[j] != group[i]:
+                    common = int(np.count_nonzero(marked[members[ends[j] - size[j]:ends[j]]]))
+                    if 100 * common >= PERCENT * (size[i] + size[j] - common):
+                        links.append((i, j))
+                        group[group == group[j]] = group[i]
+            marked[own] = False
+    a, b = (pa.array(x, pa.int64()) for x in (zip(*links, strict=True) if links else ((), ())))
+    nodes = rows.column("node")
     return pa.table({"a": nodes.take(a), "b": nodes.take(b)})
 
 
@@ -192,10 +218,12 @@ def similar_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
     mixed = stored(members.join(largest, "token").select(
         "token", "node", "prefix", "component", (F.col("component") != F.col("main")).alias("apart")), "mixed-lists")
-    tiles = tile_pairs(mixed, ["token"], "node", TILE).join(narrow, "node")
+    sets = signed.join(mixed.select("node").distinct(), "node", "left_semi").select("node", "tokens", "text").mapInArrow(
+        _with_sets, "node binary, tokens array<long>, shingles array<long>")
+    tiles = tile_pairs(mixed, ["token"], "node", TILE).join(sets, "node")
     task = F.pmod(F.xxhash64("token", "low", "high"), F.lit(4 * shuffle_width(mixed)))
-    rest = tiles.groupBy(task.alias("task")).applyInArrow(_compare_lists, "a binary, b binary")
-    return components(links.unionByName(confirmed(rest)))
+    rest = tiles.groupBy(task.alias("task")).applyInArrow(_link_lists, "a binary, b binary")
+    return components(links.unionByName(stored(rest, "rest")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

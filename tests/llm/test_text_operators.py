@@ -246,9 +246,9 @@ def test_all_pairs_with_enough_matches_are_compared_in_full():
     one = np.arange(width)
     rows = [one, np.where(one < matches, one, one + width), np.where(one < matches - 1, one, one + 2 * width)]
     table = pa.table({
-        "token": [0] * 3, "low": [0] * 3, "high": [0] * 3, "tile": [0] * 3, "prefix": [1] * 3, "n_shingles": [1000] * 3,
+        "token": [0] * 3, "low": [0] * 3, "high": [0] * 3, "tile": [0] * 3, "prefix": [1] * 3, "shingles": [[5, 6, 7]] * 3,
         "component": [b"a", b"b", b"c"], "node": [b"a", b"b", b"c"], "apart": [True] * 3, "tokens": [r.tolist() for r in rows]})
-    assert near_duplicates._compare_lists(table).to_pylist() == [{"a": b"a", "b": b"b"}]
+    assert near_duplicates._link_lists(table).to_pylist() == [{"a": b"a", "b": b"b"}]
 
 
 def test_components_of_a_path_and_a_star(spark):
