@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.llm.storage import row_key, shuffle_width, table
+from reportkit.llm.storage import row_key, shuffle_width, slices, table
 from reportkit.llm.tiles import tile_pairs
 from reportkit.operators.graph import components
 from reportkit.operators.reuse import stored
@@ -79,7 +79,7 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = [shingles(t) for t in batch.column("text").to_pylist()]
         tokens = np.concatenate([np.empty(0, np.int64), *(signature(s) for s in sets)])
         ends = np.arange(len(sets) + 1, dtype=np.int32) * COORDINATES
@@ -93,7 +93,7 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets are similar enough."""
     last: tuple = (None, None)
-    for batch in batches:
+    for batch in slices(batches):
         keep = []
         for node, text, other in zip(*(batch.column(c).to_pylist() for c in ("b", "text_b", "text_a")), strict=True):
             if last[0] != node:
@@ -105,7 +105,7 @@ def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = [shingles(t).view(np.int64) for t in batch.column("text").to_pylist()]
         ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
         full = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *sets])))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,3 +24,10 @@ def shuffle_width(df: DataFrame) -> int:
 def row_key() -> tuple[Column, Column]:
     """Hashes of text and id that tell rows apart and are never null."""
     return F.col("text_hash").alias("_text"), F.xxhash64("doc_id").alias("_id")
+
+
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """Deal batches out in smaller ones, so that a task holds what it makes of ``rows`` texts at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

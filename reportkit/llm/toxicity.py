@@ -15,6 +15,7 @@ their id; every document is scored on its whole text.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -108,7 +109,8 @@ class ToxicityModel:
     @classmethod
     def fit(cls, texts: list[str], toxic: list[int]) -> ToxicityModel:
         """Without a labelled row of either kind, the score is the smoothed share of toxic rows."""
-        words, label = [WORD.findall(t.lower()) for t in texts], np.array(toxic, dtype=int)
+        # Equal words are kept once.
+        words, label = [list(map(sys.intern, WORD.findall(t.lower()))) for t in texts], np.array(toxic, dtype=int)
         voters = find_voters(words, label) if 0 < label.sum() < len(label) else []
         model = cls({u: k for k, u in enumerate(voters)}, np.zeros(2 * len(voters)), 0.0)
         inputs = np.zeros((len(texts), 2 * len(voters)))
@@ -126,8 +128,13 @@ class ToxicityModel:
             step = np.linalg.solve(bend, slope)
             weights = weights - step * min(1.0, 2 / np.abs(step).max())  # a bounded step can't overshoot far
         model.weights, model.bias = weights[:-1], float(weights[-1])
+        model.forget()
         return model
 
+    def forget(self) -> None:
+        """Free the words met so far; a worker keeps its models beyond the stage that uses them."""
+        self._cache.clear()
+
     def score(self, text: str | None) -> float:
         at, value = self._features(WORD.findall((text or "").lower()))
         return float(sigmoid(self.bias + self.weights[at] @ value))
@@ -156,6 +163,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores = [shared.value.score(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              [*batch.schema.names, "score"])
+        shared.value.forget()
 
     return docs.mapInArrow(score, docs.select("*", F.lit(0.0).alias("score")).schema)
 
@@ -168,6 +176,7 @@ def without_toxic_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             scores = (shared.value.score(t.as_py()) for t in batch.column("text"))
             yield batch.filter(pa.array([s < TOXIC_FROM for s in scores], pa.bool_()))
+        shared.value.forget()
 
     return docs.mapInArrow(clean, docs.schema)
 
