@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.llm.storage import row_key, table
+from reportkit.llm.storage import row_key, table, with_row_key
 from reportkit.operators.reuse import stored
 
 WINDOW = 10
@@ -90,10 +90,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no window of any item, with their columns."""
+    """The rows of ``docs`` that hold no window of any item, with their columns; texts that are null or have no word stay."""
     hit = stored(benchmark_hits(docs, benchmark).where("n_hit > 0").select(*row_key()).distinct(), "contaminated")
-    return docs.withColumns({"_text": F.xxhash64("text"), "_id": F.xxhash64("doc_id")}).join(
-        hit, ["_text", "_id"], "left_anti").select(*docs.columns)
+    return with_row_key(docs).join(hit, ["_text", "_id"], "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

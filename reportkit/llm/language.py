@@ -6,8 +6,9 @@ a letter. The language whose sample needs the fewest phrases wins, where a phras
 costs the logarithm of the sample's size, so samples of unequal size compare.
 
 The automata are held as sparse tables, whose size does not depend on the number of
-different letters, and a batch of texts is parsed a column of letters at a time. Long texts are parsed in blocks of ``BLOCK`` letters, each of
-which begins a phrase.
+different letters, and a batch of texts is parsed a column of letters at a time. Long
+texts are parsed in blocks side by side. Each is parsed again from the state that the
+block before it ends in, until all agree, so a phrase may span blocks.
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportkit.llm.storage import table
 
 BLOCK = 256
 DOCUMENTS_PER_LANGUAGE = 64
-LETTERS_PER_DOCUMENT = 400
+LETTERS_PER_LANGUAGE = 40_000
+TURNS_TOGETHER = 4
 UNDETERMINED = "und"
 GAP, UNSEEN = 0, 1
 LAST_POINT = 0x10FFFF
@@ -90,6 +92,19 @@ class Steps:
         start = np.array([places[moves[0].get(letter, 0)] for letter in range(width)], dtype=np.int32)
         return cls(owner, to, start, places[0])
 
+    def parse(self, columns: np.ndarray, sizes: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each block, longest first, leads to from its state, and how many phrases end within it."""
+        state, ended = state.copy(), np.zeros(len(state), dtype=np.int64)
+        for column, n in zip(columns, np.searchsorted(-sizes, -np.arange(len(columns)), "left").tolist(), strict=True):
+            if not n:
+                break
+            # A step that the sample lacks ends the phrase and begins the next with this letter.
+            at = state[:n] + column[:n]
+            lacks = self.owner[at] != state[:n]
+            ended[:n] += lacks
+            state[:n] = np.where(lacks, self.start[column[:n]], self.to[at])
+        return state, ended
+
 
 @dataclass
 class LanguageModel:
@@ -126,27 +141,32 @@ class LanguageModel:
         """Phrases of each text by language, and the number of its letters."""
         parsed = [self.classes(t) for t in texts]
         letters = np.array([np.count_nonzero(p != GAP) for p in parsed])
-        blocks = [(k, p[at:at + BLOCK]) for k, p in enumerate(parsed) for at in range(0, len(p), BLOCK)]
+        blocks = [(k, at, p[at:at + BLOCK]) for k, p in enumerate(parsed) for at in range(0, len(p), BLOCK)]
         counts = np.zeros((len(texts), len(self.languages)))
         if not blocks:
             return counts, letters
-        blocks.sort(key=lambda b: -len(b[1]))
-        sizes = np.array([len(b) for _, b in blocks])
+        blocks.sort(key=lambda b: -len(b[2]))  # blocks of one text stay in order
+        places = {(k, at): place for place, (k, at, _) in enumerate(blocks)}
+        before = np.array([places.get((k, at - BLOCK), -1) for k, at, _ in blocks])
+        owner, sizes = np.array([k for k, _, _ in blocks]), np.array([len(b) for _, _, b in blocks])
         columns = np.zeros((BLOCK, len(blocks)), dtype=np.int32)
-        for k, (_, block) in enumerate(blocks):
-            columns[: len(block), k] = block
-        open_blocks = np.searchsorted(-sizes, -np.arange(BLOCK), "left")
+        for place, (_, _, block) in enumerate(blocks):
+            columns[: len(block), place] = block
         for language, steps in enumerate(self.steps):
-            state, ended = np.full(len(blocks), steps.root, dtype=np.int32), np.ones(len(blocks), dtype=np.int32)
-            for column, n in zip(columns, open_blocks.tolist(), strict=True):
-                if not n:
+            begin = np.full(len(blocks), steps.root, dtype=np.int32)
+            end, ended = steps.parse(columns, sizes, begin)
+            turn = 0
+            while True:
+                follows = np.where(before >= 0, end[before], steps.root)
+                wrong = np.flatnonzero(follows != begin)
+                if not len(wrong):
                     break
-                # A step that the sample lacks ends the phrase and begins the next with this letter.
-                at = state[:n] + column[:n]
-                lacks = steps.owner[at] != state[:n]
-                ended[:n] += lacks
-                state[:n] = np.where(lacks, steps.start[column[:n]], steps.to[at])
-            counts[:, language] = np.bincount([k for k, _ in blocks], ended, len(texts))
+                if turn >= TURNS_TOGETHER:  # a text that repeats itself: go on in order, so that the work stays linear
+                    wrong = wrong[np.unique(owner[wrong], return_index=True)[1]]
+                begin[wrong] = follows[wrong]
+                end[wrong], ended[wrong] = steps.parse(columns[:, wrong], sizes[wrong], begin[wrong])
+                turn += 1
+            counts[:, language] = np.bincount(owner, ended + (before < 0), len(texts))
         return counts, letters
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
@@ -162,11 +182,11 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, documents: int = DOCUMENTS_PER_LANGUAGE,
-                  letters: int = LETTERS_PER_DOCUMENT) -> LanguageModel:
-    """Learn from a passage of ``letters`` characters of about ``documents`` texts a language.
+                  letters: int = LETTERS_PER_LANGUAGE) -> LanguageModel:
+    """Learn from whole texts: of about ``documents`` a language the shortest, up to ``letters`` characters in all.
 
-    Documents are picked by a hash of their id, the passage's place by another, so the sample
-    is spread over the table; its size does not grow with it.
+    Documents are picked by a hash of their id, so the sample is spread over the table and doesn't grow
+    with it. At least one text a language is learned, however long.
     """
     rows = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -174,12 +194,14 @@ def fit_languages(labelled: DataFrame, documents: int = DOCUMENTS_PER_LANGUAGE,
         return LanguageModel.fit({})
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, documents / n))])
     luck = F.pmod(F.xxhash64("doc_id", F.lit("pick")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    room = F.greatest(F.length("text") - letters, F.lit(0)) + 1
-    passage = F.substring("text", (F.pmod(F.xxhash64("doc_id", F.lit("place")), room) + 1).cast("int"), F.lit(letters))
-    samples: dict[str, list[str]] = {lang: [] for lang in counts}
-    for row in rows.where(luck < share[F.col("lang")]).select("lang", passage.alias("text")).collect():
-        samples[row["lang"]].append(row["text"])
-    return LanguageModel.fit({lang: sorted(set(texts)) for lang, texts in samples.items() if texts})
+    picked = rows.where(luck < share[F.col("lang")]).select("lang", "text").distinct()
+    order = Window.partitionBy("lang").orderBy(F.length("text"), "text")
+    sample = picked.select("lang", "text", F.row_number().over(order).alias("place"), F.sum(F.length("text")).over(
+        order.rowsBetween(Window.unboundedPreceding, 0)).alias("total"))
+    samples: dict[str, list[str]] = {}
+    for row in sample.where((F.col("total") <= letters) | (F.col("place") == 1)).collect():
+        samples.setdefault(row["lang"], []).append(row["text"])
+    return LanguageModel.fit({lang: sorted(texts) for lang, texts in samples.items()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.llm.storage import row_key, shuffle_width, slices, table
+from reportkit.llm.storage import row_key, shuffle_width, slices, table, with_row_key
 from reportkit.llm.tiles import tile_pairs
 from reportkit.operators.graph import components
 from reportkit.operators.reuse import stored
@@ -251,8 +251,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The kept document of each group of near duplicates, with the columns of ``docs``; repeated rows stay once."""
     kept = stored(near_duplicate_groups(docs).where("kept").select(*row_key()).distinct(), "kept")
-    return docs.withColumns({"_text": F.xxhash64("text"), "_id": F.xxhash64("doc_id")}).join(
-        kept, ["_text", "_id"], "left_semi").dropDuplicates(["_text", "_id"]).select(*docs.columns)
+    return with_row_key(docs).join(kept, ["_text", "_id"], "left_semi").dropDuplicates(["_text", "_id"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,12 @@ def row_key() -> tuple[Column, Column]:
     return F.col("text_hash").alias("_text"), F.xxhash64("doc_id").alias("_id")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whole, as ``row``, beside their key; so no column of theirs can clash with it."""
+    text, doc_id = F.xxhash64("text").alias("_text"), F.xxhash64("doc_id").alias("_id")
+    return docs.select(F.struct("*").alias("row"), text, doc_id)
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """Deal batches out in smaller ones, so that a task holds what it makes of ``rows`` texts at once."""
     for batch in batches:

@@ -169,7 +169,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that score below ``TOXIC_FROM``, with their columns."""
+    """The rows of ``docs`` that score below ``TOXIC_FROM``, with their columns; a null text scores as an empty one."""
     shared = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, labels))
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
