@@ -1,11 +1,13 @@
 """Main text of web pages, by a graphical model over the page's tree.
 
-Every block element is main text or not. The model has a chance for an element to be
-so given its parent, and chances for what it shows: its tag, the words of its class, id
-and role, and the length of its own text with the share that is links. They are
-counted on labelled pages. Messages passed up the tree and down again give each
-element's exact marginal, so a short paragraph follows its article and a long one in a
-comment section follows that. Text inside a block keeps its links and emphasis.
+Every block element is main text, beside it (menus, notices, comments), or a frame that
+holds both. Each pair of parent and child has a potential: the chance of the child's kind
+given its parent's, and of what the child shows where its kind begins or goes on: its tag,
+the words of its class, id and role, and the length of its own text with the share that is
+links. They are counted on labelled pages. Messages passed up the
+tree and down again give each element's exact marginals, so a short paragraph follows its
+article and a long one in a comment section follows that. Text inside a block keeps its
+links and emphasis.
 """
 
 from __future__ import annotations
@@ -13,18 +15,23 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from reportkit.llm.labelled_pages import labelled_pages
 from reportkit.llm.storage import table
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
-NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-LABEL = re.compile(r'data-main="(yes|no)"')
+# A quote begins a value only after an equals sign, so an apostrophe elsewhere doesn't hide the tag's end.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+|(?=>|\Z))|[^>=]++)*+"""
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)", re.DOTALL)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|([^\s>]+))""")
+NAMING = frozenset(["class", "id", "role"])
+WORD = re.compile(r"\w")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track".split())
@@ -34,34 +41,11 @@ RAW = frozenset("iframe noscript script style textarea title".split())
 CLOSED_BY_BLOCK = frozenset(["p"])
 CLOSED_BY_OWN = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 
-# Written for this purpose: pages whose elements say whether they are main text, as do all within them.
-LABELLED_PAGES = (
-    """<body data-main="no"><header><a href="/">Daily</a><p>News since 1990</p></header><nav class="menu"><ul><li>
-    <a href="/a">World</a></li><li><a href="/b">Sport</a></li></ul></nav><div class="ad">Buy two lamps for the price
-    of one this week.</div><article data-main="yes"><h1>Bridge reopens</h1><p>The old bridge opened again on Monday
-    after two years of work, and the first trams crossed it at noon.</p><p>It took long.</p><h2>Costs</h2><ul><li>
-    Steel for the northern span</li><li>Paint</li></ul><blockquote>We are glad that it holds.</blockquote></article>
-    <section class="comments" id="comments"><h3>Comments</h3><div class="comment"><p>I crossed the bridge on the first
-    day and it was wonderful to see the river from there again.</p></div><div class="comment"><p>Finally!</p></div>
-    </section><aside class="sidebar"><h3>Most read</h3><ul><li><a href="/c">Rain in the south</a></li></ul></aside>
-    <footer><p>All rights reserved.</p><a href="/i">Imprint</a></footer></body>""",
-    """<body data-main="no"><div id="cookie-notice" class="notice banner"><p>This site stores cookies to remember your
-    settings. By staying here you agree to that.</p></div><div id="header"><h2>Garden letters</h2></div><div id="nav"
-    class="navigation"><ul><li><a href="/1">Start</a></li><li><a href="/2">Archive</a></li></ul></div><div id="content"
-    class="post content main" data-main="yes"><h1>Growing beans</h1><p>Beans like warm soil, so wait until the nights
-    stay mild before you put them into the ground.</p><p>Water them well.</p><table><tr><td>May</td><td>Sow</td></tr>
-    </table></div><div class="related"><h4>Read next</h4><p><a href="/3">Peas in pots and other small harvests</a></p>
-    </div><form class="newsletter"><p>Get our letter every month.</p><label>Mail</label></form><div id="respond"
-    class="comments"><p>Ana: my beans froze in April, what a pity after all the digging that I had done.</p></div>
-    <div id="footer" class="footer"><p>Written with love by gardeners.</p></div></body>""",
-    """<body data-main="no"><nav><ul><li><a href="/x">Home</a></li><li><a href="/y">About</a></li></ul></nav><main
-    role="main"><div class="promo advert sponsored"><p>Our sponsor sells the best boots you can find.</p></div>
-    <article class="story article" data-main="yes"><h1>A walk</h1><p>We set out before sunrise with bread, cheese and a
-    map that turned out to be older than the road.</p><p>Nobody spoke.</p><p>At noon the fog lifted and the whole
-    valley lay below us, green and quiet.</p><pre>km 12</pre><figure><figcaption>The valley</figcaption></figure>
-    <div class="share social" data-main="no"><a href="/s">Share</a></div></article></main><aside><p>Subscribe to read
-    more stories like this one every week of the year.</p></aside><footer>&copy; walkers</footer></body>""",
-)
+FRAME, BESIDE, MAIN = range(3)
+SIZE_STEPS, SIZES = (60, 150), ("short", "long", "passage")
+UNSEEN = 0.05  # how often a sign counts that a kind of element never showed
+LABELS = {"no": BESIDE, "yes": MAIN}
+LABELLED_PAGES = tuple(labelled_pages())
 
 
 @dataclass
@@ -69,7 +53,7 @@ class Page:
     """Block elements in page order, and the runs of text that lie directly in them."""
 
     parents: list[int] = field(default_factory=lambda: [-1])
-    seen: list[tuple[str, str]] = field(default_factory=lambda: [("", "")])
+    seen: list[tuple[str, str]] = field(default_factory=lambda: [("body", "")])
     letters: list[int] = field(default_factory=lambda: [0])
     linked: list[int] = field(default_factory=lambda: [0])
     runs: list[tuple[int, list[str]]] = field(default_factory=list)
@@ -78,11 +62,13 @@ class Page:
 def parse(text: str) -> Page:
     page, at, unread, links = Page(), 0, 0, 0
     stack: list[tuple[str, int]] = [("", 0)]  # open elements with their nearest block
+    opened: Counter[str] = Counter()  # spares the search for an element that isn't open
     fresh = True
 
     def close(depth: int) -> None:
         nonlocal unread, links, fresh
         for tag, _ in stack[depth:]:
+            opened[tag] -= 1
             unread -= tag in UNREAD
             links -= tag == "a"
             fresh |= tag not in INLINE
@@ -94,7 +80,7 @@ def parse(text: str) -> Page:
             close(len(stack) - 1)
         if not unread and piece:
             node = stack[-1][1]
-            size = len(piece.strip())
+            size = len(piece.strip()) if WORD.search(piece) else 0
             page.letters[node] += size
             page.linked[node] += size if links else 0
             if fresh or not page.runs:
@@ -109,9 +95,8 @@ def parse(text: str) -> Page:
             continue
         tag = found[2].lower()
         if found[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth:
-                close(depth)
+            if opened[tag] > 0:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
             continue
         if stack[-1][0] == "head" and tag not in IN_HEAD:  # its end tag may be left out
             close(len(stack) - 1)
@@ -121,9 +106,9 @@ def parse(text: str) -> Page:
             fresh |= tag == "hr"
             continue
         if tag not in INLINE:
-            ends = CLOSED_BY_OWN.get(tag, "").split() or CLOSED_BY_BLOCK
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] in ends or stack[k][0] in CLOSED_BY_BLOCK:
+            ends = CLOSED_BY_BLOCK.union(CLOSED_BY_OWN.get(tag, "").split())
+            for k in range(len(stack) - 1, 0, -1) if any(opened[e] > 0 for e in ends) else ():
+                if stack[k][0] in ends:
                     close(k)
                     break
                 if stack[k][0] not in INLINE:
@@ -134,6 +119,7 @@ def parse(text: str) -> Page:
             page.linked.append(0)
             fresh = True
         stack.append((tag, stack[-1][1] if tag in INLINE else len(page.parents) - 1))
+        opened[tag] += 1
         unread += tag in UNREAD
         links += tag == "a"
         if tag in RAW:
@@ -143,70 +129,95 @@ def parse(text: str) -> Page:
     return page
 
 
-def signs(seen: tuple[str, str], letters: int, linked: int) -> list[str]:
-    """What an element shows: tag, names, and size and links of its own text."""
-    names = {n.lower() for m in NAMES.finditer(seen[1]) for n in re.split(r"[\W_]+", m[1] or m[2] or m[3] or "") if n}
-    size = "no text" if not letters else "links" if linked > letters / 2 else "long" if letters > 60 else "short"
-    return [f"<{seen[0]}>", size, *(f".{n}" for n in names)]
+def attributes(written: str) -> dict[str, str]:
+    """An element's attributes by lower-case name; of repeated ones the first holds."""
+    found: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(written):
+        found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+    return found
+
+
+def signs(seen: tuple[str, str], letters: int, linked: int, known: Container[str] | None = None) -> list[str]:
+    """What an element shows: tag, names or, for a ``div``, their lack, and size and links of its own text.
+
+    Names whose sign isn't ``known`` are passed over.
+    """
+    given = attributes(seen[1]) if "=" in seen[1] else {}
+    names = {f".{n.lower()}" for a in NAMING & given.keys() for n in re.split(r"[\W_]+", given[a]) if n}
+    told = sorted(n for n in names if known is None or n in known)
+    size = "no text" if not letters else "links" if linked > letters / 2 else SIZES[bisect(SIZE_STEPS, letters)]
+    return [f"<{seen[0]}>", size, *(told or ["unnamed"] * (seen[0] == "div"))]
 
 
 @dataclass
 class PageModel:
-    """Log odds of signs for main text, and the chance of main text below main text and below other elements."""
+    """Log chances of signs by kind of element, where that kind goes on and where it begins, and of the kinds of children."""
 
-    odds: dict[str, float]
-    below: tuple[float, float]
-    _cache: dict[tuple, float] = field(default_factory=dict)
+    chances: dict[str, tuple[float, ...]]
+    below: list[list[float]]
+    _cache: dict[tuple, list[list[float]]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, pages: Iterable[str]) -> PageModel:
         """Count on pages whose elements carry ``data-main``; those without it follow their parent."""
-        counts: tuple[Counter, Counter] = (Counter(), Counter())
-        children, totals = [[1.0, 1.0], [1.0, 1.0]], [0, 0]
+        counts: list[Counter[str]] = [Counter() for _ in range(6)]
+        children, totals = [[0.1] * 3 for _ in range(3)], [0] * 6
         for text in pages:
-            page, labels = parse(text), [0]
+            page, kinds = parse(text), [FRAME]
             for k in range(1, len(page.parents)):
-                given = LABEL.search(page.seen[k][1])
-                above = labels[page.parents[k]]
-                labels.append(int(given[1] == "yes") if given else above)
-                children[above][labels[k]] += 1
-                totals[labels[k]] += 1
-                counts[labels[k]].update(signs(page.seen[k], page.letters[k], page.linked[k]))
-        odds = {s: math.log((counts[1][s] + 0.5) / (totals[1] + 1)) - math.log((counts[0][s] + 0.5) / (totals[0] + 1))
-                for s in counts[0] | counts[1]}
-        return cls(odds, (children[0][1] / sum(children[0]), children[1][1] / sum(children[1])))
-
-    def _evidence(self, page: Page, k: int) -> float:
-        """The likelihood ratio of an element's signs."""
+                above = kinds[page.parents[k]]
+                kind = LABELS.get(attributes(page.seen[k][1]).get("data-main", ""), above)
+                kinds.append(kind)
+                children[above][kind] += 1
+                place = kind if kind == above else kind + 3
+                totals[place] += 1
+                counts[place].update(signs(page.seen[k], page.letters[k], page.linked[k]))
+        chances = {s: tuple(math.log((own[s] + UNSEEN) / (n + 1)) for own, n in zip(counts, totals, strict=True))
+                   for s in set().union(*counts)}
+        return cls(chances, [[n / sum(row) for n in row] for row in children])
+
+    def potentials(self, page: Page, k: int) -> list[list[float]]:
+        """By kind of the parent and of element ``k``, up to a common factor; unknown signs tell nothing."""
         letters = page.letters[k]
-        key = (page.seen[k], letters > 0, letters > 60, page.linked[k] > letters / 2)
-        if key not in self._cache:
+        key = (page.seen[k], letters > 0, bisect(SIZE_STEPS, letters), page.linked[k] > letters / 2)
+        if key in self._cache:
+            return self._cache[key]
+        own = signs(page.seen[k], letters, page.linked[k], self.chances)
+        known = [self.chances[s] for s in own if s in self.chances]
+        logs = [sum(kind) for kind in zip(*known, strict=True)] or [0.0] * 6
+        shown = [max(math.exp(x - max(logs)), 1e-30) for x in logs]
+        found = [[chance * shown[kind if kind == above else kind + 3] for kind, chance in enumerate(row)]
+                 for above, row in enumerate(self.below)]
+        if len(page.seen[k][1]) < 200:
             if len(self._cache) > 50_000:
                 self._cache.clear()
-            found = signs(page.seen[k], letters, page.linked[k])
-            self._cache[key] = math.exp(sum(self.odds.get(s, 0.0) for s in found))
-        return self._cache[key]
-
-    def marginals(self, page: Page) -> list[float]:
-        """The chance of each element to be main text, by sum-product over the tree."""
-        size, (out_in, in_in) = len(page.parents), self.below
-        ratio = [1e-6, *(self._evidence(page, k) for k in range(1, size))]
-        message = [1.0] * size
+            self._cache[key] = found
+        return found
+
+    def marginals(self, page: Page) -> list[list[float]]:
+        """The chances of each element's kinds, by sum-product over the tree; the root counts as a frame's child."""
+        size = len(page.parents)
+        edges = [self.potentials(page, k) for k in range(size)]
+        belief, message = [[1.0] * 3 for _ in range(size)], [[1.0] * 3 for _ in range(size)]
         for k in range(size - 1, 0, -1):  # children come after their parents
-            message[k] = (in_in * ratio[k] + 1 - in_in) / (out_in * ratio[k] + 1 - out_in)
-            parent = page.parents[k]
-            ratio[parent] = min(max(ratio[parent] * message[k], 1e-100), 1e100)
-        chance = [ratio[0] / (1 + ratio[0])]
-        for k in range(1, size):
-            above = chance[page.parents[k]]
-            chance.append(above * in_in * ratio[k] / (in_in * ratio[k] + 1 - in_in)
-                          + (1 - above) * out_in * ratio[k] / (out_in * ratio[k] + 1 - out_in))
+            a, b, c = belief[k]
+            up = [row[0] * a + row[1] * b + row[2] * c for row in edges[k]]
+            most = max(up)
+            x, y, z = message[k] = [max(m / most, 1e-30) for m in up]
+            above = belief[page.parents[k]]
+            most = max(above[0] * x, above[1] * y, above[2] * z)
+            above[0], above[1], above[2] = above[0] * x / most, above[1] * y / most, above[2] * z / most
+        chance: list[list[float]] = []
+        for k, (own, edge) in enumerate(zip(belief, edges, strict=True)):
+            a, b, c = [p / m for p, m in zip(chance[page.parents[k]], message[k], strict=True)] if k else (1.0, 0.0, 0.0)
+            both = [own[j] * (a * edge[0][j] + b * edge[1][j] + c * edge[2][j]) for j in range(3)]
+            chance.append([x / sum(both) for x in both])
         return chance
 
     def main_text(self, text: str | None) -> str:
         page = parse(text or "")
         chance = self.marginals(page)
-        blocks = (" ".join(html.unescape("".join(run)).split()) for node, run in page.runs if chance[node] >= 0.5)
+        blocks = (" ".join(html.unescape("".join(run)).split()) for node, run in page.runs if chance[node][MAIN] >= 0.5)
         return "\n\n".join(b for b in blocks if b)
 
 
@@ -214,6 +225,7 @@ def extract_text(pages: DataFrame, model: PageModel | None = None) -> DataFrame:
     """Per row: ``page_id``, ``url``, the main ``text`` and its length ``n_chars``.
 
     Blocks are separated by an empty line. Null html, and pages without main text, give an empty one.
+    Repeated rows each give their own; further columns are left out.
     """
     model = model or PageModel.fit(LABELLED_PAGES)
 
