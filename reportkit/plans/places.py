@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.operators.dedup import current_city_rows
 from reportkit.operators.graph import components
-from reportkit.operators.nearby import great_circle_km, near_pairs, with_cube
+from reportkit.operators.nearby import (
+    cube_sums,
+    great_circle_km,
+    near_cubes,
+    near_pairs,
+    near_sums,
+    nearest_places,
+    with_cube,
+)
 from reportkit.operators.reuse import stored
 from reportkit.sources.tables import city_stats
 
 NEAR_KM = 50.0
 URBAN_RESIDENTS = 500_000
 SITES = 20
+SITES_SCHEMA = "site struct<lat double, lon double>, earlier array<struct<lat double, lon double>>"
 
 
 def placed_cities(cities: DataFrame, km: float) -> DataFrame:
@@ -29,30 +38,37 @@ def areas_of(cities: DataFrame, km: float = NEAR_KM, residents: int = URBAN_RESI
 
     A core city and the cities within ``km`` of it have at least ``residents`` people. Core cities near
     each other share an area, named after its smallest core city. Others join their nearest core city's.
-    Core cities of one cube are all near each other, so areas are linked by cube and not by city.
+    Where many people live, the cubes around a city tell that it is a core city, and areas are linked
+    by cube. Only cities that this leaves open, and those at the borders of areas, are compared.
     """
     place = ["city_code", "latitude", "longitude", "cube"]
-    own = cities.groupBy("cube").agg(F.sum("residents").alias("own"))
-    beyond = near_pairs(cities.select(place), cities.select(*place, "residents"), "city_code", km).groupBy("city_code").agg(
-        F.sum("residents").alias("beyond"))
-    reached = cities.select(place).join(own, "cube").join(beyond, "city_code", "left").withColumn(
-        "is_core", F.col("own") + F.coalesce("beyond", F.lit(0)) >= residents)
-    reached = stored(reached.select(*place, "is_core"), "reached")
+    peopled = cities.where("residents != 0")
+    crowded = stored(cube_sums(cities, peopled, "residents").where(F.col("sum") >= residents).select("cube"), "crowded-cubes")
+    unsure = near_sums(cities.join(crowded, "cube", "left_anti").select(place), peopled, "city_code", "residents", km)
+    reached = stored(cities.join(crowded, "cube", "left_semi").select(*place, F.lit(True).alias("is_core")).unionByName(
+        unsure.select(*place, (F.col("sum") >= residents).alias("is_core"))), "reached")
     core, others = reached.where("is_core").select(place), reached.where("NOT is_core").select(place)
-    links = near_pairs(core, core.withColumn("b", F.col("cube")), "city_code", km).join(
-        core.select("city_code", F.col("cube").alias("a")), "city_code").select("a", "b").distinct()
-    groups = components(links).select(F.col("node").alias("cube"), "component")
-    grouped = core.join(groups, "cube", "left").withColumn("component", F.coalesce("component", "cube"))
-    names = grouped.groupBy("component").agg(F.min("city_code").alias("area_id"))
-    named = stored(grouped.join(names, "component").select(*place, "area_id"), "core-cities")
-    target = F.struct("distance_km", "other", "area_id")
-    inside = others.join(named.select(F.col("city_code").alias("other"), F.col("latitude").alias("lat"),
-                                      F.col("longitude").alias("lon"), "cube", "area_id"), "cube").withColumn(
-        "distance_km", great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")))
-    outside = near_pairs(others, named, "city_code", km)
-    joined = inside.select("city_code", target.alias("t")).unionByName(outside.select("city_code", target.alias("t")))
+
+    def grouped(part: DataFrame, links: DataFrame) -> DataFrame:
+        """``part`` with the smallest of its values of ``area`` that ``links`` (``a``, ``b``) join."""
+        groups = components(links).select(F.col("node").alias("area"), "component")
+        return stored(part.join(groups, "area", "left").withColumn("area", F.coalesce("component", "area")).drop("component"), "areas")
+
+    parts = grouped(core.select("cube", F.col("cube").alias("area")).distinct(),
+                    near_cubes(core, core, whole=True).toDF("a", "b"))
+    # Cubes that may hold near cities only matter if they aren't in one area yet.
+    borders = near_cubes(core, core, whole=False).join(parts.select(F.col("cube").alias("from_cube"), F.col("area").alias("a")), "from_cube").join(
+        parts.withColumnRenamed("area", "b"), "cube").where("a < b")
+    met = near_pairs(core, core.join(parts, "cube"), "city_code", km, stored(borders.select("from_cube", "cube"), "borders"))
+    links = met.select("city_code", F.col("area").alias("b")).distinct().join(
+        core.join(parts, "cube").select("city_code", F.col("area").alias("a")), "city_code").select("a", "b").distinct()
+    placed = core.join(grouped(parts, links), "cube")
+    names = placed.groupBy("area").agg(F.min("city_code").alias("area_id"))
+    named = stored(placed.join(names, "area").select("city_code", "latitude", "longitude", "area_id"), "core-cities")
+    joined = nearest_places(others, named, "city_code", km).join(
+        named.select(F.col("city_code").alias("target"), "area_id"), "target")
     return named.select("city_code", "area_id", F.lit(True).alias("is_core")).unionByName(
-        joined.groupBy("city_code").agg(F.min("t").alias("t")).select("city_code", "t.area_id", F.lit(False).alias("is_core")))
+        joined.select("city_code", "area_id", F.lit(False).alias("is_core")))
 
 
 def urban_areas(spark: SparkSession, base: str) -> DataFrame:
@@ -68,30 +84,37 @@ def plan_sites(cities: DataFrame, sites: int = SITES, km: float = NEAR_KM) -> Da
 
     A city is served if it or one within ``km`` has a store. Each site is the city that newly serves
     most residents, given the stores and sites before it; ties go to the smallest code. Choosing ends
-    when nobody would be served any more. Only pairs with a city that isn't served yet are kept.
+    when nobody would be served any more. What each city would serve is kept as one number; a new site
+    lowers it for the cities around.
     """
-    place = ["city_code", "latitude", "longitude", "cube"]
-    stores = cities.where("store").select(place)
-    served = stores.select("cube").distinct().join(cities, "cube").select("city_code").unionByName(
-        near_pairs(stores, cities.select(place), "city_code", km).select(F.col("other").alias("city_code"))).distinct()
-    open_cities = stored(cities.join(served, "city_code", "left_anti"), "unserved")
-    total, unserved = (df.agg(F.coalesce(F.sum("residents"), F.lit(0))).first()[0] for df in (cities, open_cities))
-    within = cities.select("city_code", "cube").join(
-        open_cities.select("cube", F.col("city_code").alias("other"), "residents"), "cube")
-    reach = stored(within.select("city_code", "other", "residents").unionByName(near_pairs(
-        cities.select(place), open_cities.select(*place, "residents"), "city_code", km).select(
-        "city_code", "other", "residents")), "reach")
+    spark, place = cities.sparkSession, ["city_code", "latitude", "longitude", "cube"]
+    served = nearest_places(cities.select(place), cities.where("store"), "city_code", km)
+    unserved = stored(cities.where("residents != 0").join(served, "city_code", "left_anti").select(*place, "residents"), "unserved")
+    total, left = (df.agg(F.coalesce(F.sum("residents"), F.lit(0))).first()[0] for df in (cities, unserved))
+    gains = stored(near_sums(cities.select(place), unserved, "city_code", "residents", km).where("sum > 0"), "gains")
     chosen: list[tuple[int, int, int, int]] = []
-    reached = total - unserved
+    earlier: list[tuple[float, float]] = []
+    reached = total - left
+
+    def away(site: Column) -> Column:
+        return great_circle_km(site["lat"], site["lon"], F.col("latitude"), F.col("longitude"))
+
     for rank in range(1, sites + 1):
-        best = reach.groupBy("city_code").agg(F.sum("residents").alias("new")).orderBy(F.desc("new"), "city_code").first()
-        if best is None or best.new <= 0:
+        best = gains.orderBy(F.desc("sum"), "city_code").first()
+        if best is None:
             break
-        reached += best.new
-        chosen.append((rank, best.city_code, best.new, reached))
-        now = reach.where(F.col("city_code") == best.city_code).select("other")
-        reach = stored(reach.join(now, "other", "left_anti"), "reach")
-    return cities.sparkSession.createDataFrame(
+        reached += best["sum"]
+        chosen.append((rank, best.city_code, best["sum"], reached))
+        site = spark.createDataFrame([((best.latitude, best.longitude), earlier)], SITES_SCHEMA)
+        earlier = [*earlier, (best.latitude, best.longitude)]
+        now = unserved.join(F.broadcast(site)).where((away(F.col("site")) <= km) & ~F.exists("earlier", lambda s: away(s) <= km))
+        served_now = now.select(F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("city"), "residents")
+        around = gains.join(F.broadcast(site)).where(away(F.col("site")) <= 2.001 * km).select(place)
+        lost = around.join(F.broadcast(served_now), away(F.col("city")) <= km).groupBy("city_code").agg(
+            F.sum("residents").alias("lost"))
+        gains = stored(gains.join(lost, "city_code", "left").withColumn(
+            "sum", F.col("sum") - F.coalesce("lost", F.lit(0))).where("sum > 0").drop("lost"), "gains")
+    return spark.createDataFrame(
         chosen, "rank int, city_code long, new_residents long, served_residents long")
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from reportkit.operators import nearby
 from reportkit.operators.nearby import EARTH_RADIUS_KM
+from reportkit.operators.reuse import stored
 from reportkit.plans import places, segments
 from reportkit.sources.tables import CITY_STATS_SCHEMA
 
@@ -91,3 +93,33 @@ def test_segments_are_as_good_as_many_random_starts(spark, sf01):
 def test_rows_without_known_values_have_no_segment(spark):
     rows = spark.createDataFrame([(1, None, 2.0), (2, float("nan"), 1.0)], "id long, a double, b double")
     assert [tuple(r) for r in segments.segmented(rows, "id", ["a", "b"]).orderBy("id").collect()] == [(1, None, None), (2, None, None)]
+
+
+def test_what_is_stored_grows_with_the_cities_and_not_with_their_pairs(spark, monkeypatch):
+    # A made-up crowded region: each of 1,500 cities is within 50 km of hundreds of others.
+    rng, rows = np.random.default_rng(3), []
+    for k, (lat, lon) in enumerate((rng.random((1500, 2)) * 0.8).tolist()):
+        rows.append((k, lat, lon, 1000, False))
+    cities = nearby.with_cube(spark.createDataFrame(
+        rows, "city_code long, latitude double, longitude double, residents long, store boolean"), 50.0)
+    sizes = []
+
+    def counted(df, name):
+        kept = stored(df, name)
+        sizes.append(kept.count())
+        return kept
+
+    for module in (places, nearby):
+        monkeypatch.setattr(module, "stored", counted)
+    assert places.plan_sites(cities, sites=2).count() == 2
+    assert max(sizes) <= len(rows)
+
+
+def test_close_targets_are_sought_in_small_cubes(spark):
+    def first(spread: float) -> float:
+        rng = np.random.default_rng(4)
+        points = spark.createDataFrame((rng.random((2000, 2)) * spread).tolist(), "latitude double, longitude double")
+        return nearby.SEARCH_SIDES[nearby._first_side(points.withColumns(nearby.sphere_axes()))]
+
+    # The same number of targets in a larger region lies further apart.
+    assert first(0.5) < first(8.0) <= first(60.0)
