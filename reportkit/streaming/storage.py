@@ -34,6 +34,8 @@ from pyspark.sql import types as T
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 _INIT_BATCH = -1
+# So many tasks may share the writing of one hash partition.
+WRITERS = 16
 
 
 class CommitLog:
@@ -188,7 +190,9 @@ class PartitionedVersionedTable:
         touched = {r[0] for r in batch.select(self._part()).distinct().collect()}
         merged = self.combine(self._read(manifest, touched).unionByName(batch))
         folder = f"{self.path}/v={version}/{ATTEMPT_COLUMN}={_new_attempt()}"
-        merged.withColumn("part", self._part()).repartition("part").write.partitionBy("part").parquet(folder)
+        # Several tasks write a large partition; Spark joins small ones into one task again.
+        share = F.pmod(F.xxhash64(*self.schema.fieldNames()), F.lit(WRITERS))
+        merged.withColumn("part", self._part()).repartition("part", share).write.partitionBy("part").parquet(folder)
         written = {r[0] for r in self.spark.read.parquet(folder).select("part").distinct().collect()}
         kept = {p: f for p, f in manifest.items() if p not in touched}
         kept.update({p: folder for p in written})

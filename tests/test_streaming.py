@@ -9,13 +9,14 @@ import time
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from oracle import duckdb_rows
 from reportkit.operators.dedup import current_city_rows
 from reportkit.plans import ratings, regions
 from reportkit.sources.tables import BOOK_RATINGS_SCHEMA, book_ratings, city_stats
 from reportkit.streaming import city_feed, ratings_feed, sessions
-from reportkit.streaming.storage import BatchPartitionedTable
+from reportkit.streaming.storage import BatchPartitionedTable, PartitionedVersionedTable
 
 
 def _stage(df: DataFrame, order_col: str, files: int, folder: str) -> list[str]:
@@ -205,3 +206,15 @@ def test_sessions_merge_over_batches_and_restarts(spark, scratch):
         "name", F.unix_seconds("started_at") / 60, F.unix_seconds("ended_at") / 60, "ratings", "titles", "avg_rating")
     assert _rows(found) == [("Ann Lee", 0.0, 90.0, 5, 4, 4.2), ("Ann Lee", 1430.0, 1460.0, 2, 2, 3.5),
                             ("Ann Lee", 200.0, 200.0, 1, 1, 5.0), ("Ann Lee", 231.0, 231.0, 1, 1, 3.0), ("Bo Chen", 10.0, 10.0, 1, 1, 5.0)]
+
+
+def test_several_tasks_write_a_large_partition(spark, scratch):
+    table = PartitionedVersionedTable(spark, f"{scratch}/t", T.StructType([T.StructField("k", T.LongType())]), "k",
+                                      lambda df: df, partitions=1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if every share were large
+    try:
+        kept = table.merge(spark.range(5000).withColumnRenamed("id", "k"))
+        assert len(kept.inputFiles()) > 1
+        assert kept.distinct().count() == kept.count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
