@@ -123,3 +123,21 @@ def test_close_targets_are_sought_in_small_cubes(spark):
 
     # The same number of targets in a larger region lies further apart.
     assert first(0.5) < first(8.0) <= first(60.0)
+
+
+def test_crowded_urban_areas_need_few_comparisons(spark, monkeypatch):
+    # A made-up crowded region: each of 1,500 cities is within 50 km of hundreds of others.
+    rows = [(k, *spot, 10_000) for k, spot in enumerate((np.random.default_rng(5).random((1500, 2)) * 0.8).tolist())]
+    cities = nearby.with_cube(spark.createDataFrame(
+        rows, "city_code long, latitude double, longitude double, residents long"), 50.0)
+    compared, near_pairs = [], nearby.near_pairs
+
+    def counted(*args):
+        pairs = near_pairs(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    for module in (places, nearby):
+        monkeypatch.setattr(module, "near_pairs", counted)
+    assert {tuple(r) for r in places.areas_of(cities).collect()} == {(k, 0, True) for k in range(1500)}
+    assert sum(compared) <= 10 * len(rows)
