@@ -57,6 +57,19 @@ def test_word_by_word_ids_equal_those_of_whole_texts(name):
     assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)] == [e.ids for e in whole]
 
 
+def test_each_word_of_a_group_of_texts_is_looked_up_once():
+    class Lookups(dict):
+        def get(self, word):
+            words.append(word)
+            return super().get(word)
+
+    words: list[str] = []
+    encoder = WordEncoder(tokenizer_file("byte_bpe_50k.json"))
+    encoder._known = Lookups()
+    encoder.encode(["the cat and the dog and the bird"] * 100)
+    assert sorted(words) == [" and", " bird", " cat", " dog", " the", "the"]
+
+
 def test_best_fit_runs_equal_best_fit_piece_by_piece():
     rng = np.random.default_rng(1)
     lengths = sorted(rng.integers(1, 65, 500).tolist(), reverse=True)
