@@ -33,7 +33,12 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """Deal batches out in smaller ones, so that a task holds what it makes of ``rows`` texts at once."""
+    """Deal batches out in smaller ones, so that a task holds what it makes of ``rows`` texts at once.
+
+    Memory that Arrow has freed but keeps is given back after each batch; workers live on between tasks.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+        del batch
+        pa.default_memory_pool().release_unused()

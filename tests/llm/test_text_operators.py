@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import collections
 import math
+import os
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from reportkit.llm import (
     toxicity,
     url_filter,
 )
+from reportkit.llm.storage import slices
 from reportkit.operators.graph import components
 from reportkit.llm.tokens import WordEncoder, tokenizer_file
 
@@ -70,6 +73,17 @@ def test_each_word_of_a_group_of_texts_is_looked_up_once():
     assert sorted(words) == [" and", " bird", " cat", " dog", " the", "the"]
 
 
+def test_a_task_gives_freed_memory_back():
+    def resident() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") // 2**20
+
+    batch, before = pa.RecordBatch.from_pydict({"n": range(64)}), resident()
+    for part in slices([batch], 64):
+        made = [pa.array(range(part.num_rows * 40)) for _ in range(15_000)]
+        del made
+    assert resident() - before < 100
+
+
 def test_best_fit_runs_equal_best_fit_piece_by_piece():
     rng = np.random.default_rng(1)
     lengths = sorted(rng.integers(1, 65, 500).tolist(), reverse=True)
